@@ -319,3 +319,11 @@ def journal_summary_incremental(spark: SparkSession, source_dir: str,
     return medallion.refresh_summary_incremental(
         spark, raw.journal_entry_update, raw.posting_type, raw.cost_centre,
         facts_namespace=chosen.bronze, gold_namespace=chosen.gold)
+
+
+# Reference query (DuckDB dialect) for the preview: the first rows under the same order.
+JOURNAL_PREVIEW_SQL = """
+SELECT journal_entry_id, journal_date, posting_type_id, cost_centre_id, amount, currency_code, description,
+       created_date, modified_date
+FROM journal_entry ORDER BY journal_entry_id, modified_date NULLS FIRST LIMIT 20
+"""

@@ -108,6 +108,10 @@ def lookup(fact: DataFrame, dim: DataFrame, key: str, columns: Sequence[str], *,
     if fits_broadcast(side, broadcast_limit_bytes):
         joined = fact.join(F.broadcast(side), key, "left")
         return joined.select(*fact.columns, *columns)
+    if fact.isStreaming:
+        # A stream cannot be pre-counted for hot keys; a stream-static shuffle
+        # join keeps each micro-batch's work proportional to the batch.
+        return fact.join(side, key, "left").select(*fact.columns, *columns)
     return salted_left_join(fact, side, key, rows_per_task=rows_per_task)
 
 

@@ -81,3 +81,48 @@ MERGED_JOURNAL_SQL = _latest_sql(
     "SELECT journal_entry_id, journal_date, posting_type_id, cost_centre_id, amount, currency_code, "
     "description, created_date, modified_date, source_system FROM journal_entry_update",
     "journal_entry_id")
+
+JOURNAL_SUMMARY_DEDUPLICATED_SQL = f"""
+WITH je AS ({JOURNAL_ENTRY_LATEST_SQL}),
+k AS (SELECT * FROM je WHERE amount IS NOT NULL),
+pt AS (SELECT * FROM posting_type WHERE is_active),
+cc AS (SELECT * FROM cost_centre WHERE is_active)
+SELECT cc.department, pt.posting_type_code, pt.posting_type_description, k.currency_code, k.journal_date,
+       COUNT(*)::BIGINT AS entry_count, SUM(k.amount) AS total_amount, AVG(k.amount) AS avg_amount,
+       MIN(k.amount) AS min_amount, MAX(k.amount) AS max_amount
+FROM k LEFT JOIN pt ON k.posting_type_id = pt.posting_type_id
+       LEFT JOIN cc ON k.cost_centre_id = cc.cost_centre_id
+GROUP BY ALL
+"""
+
+
+def _summary_over(facts_sql: str) -> str:
+    return f"""
+SELECT cc.department, pt.posting_type_code, pt.posting_type_description, k.currency_code, k.journal_date,
+       COUNT(*)::BIGINT AS entry_count, SUM(k.amount) AS total_amount, AVG(k.amount) AS avg_amount,
+       MIN(k.amount) AS min_amount, MAX(k.amount) AS max_amount
+FROM (SELECT * FROM ({facts_sql}) f WHERE amount IS NOT NULL) k
+LEFT JOIN (SELECT * FROM posting_type WHERE is_active) pt ON k.posting_type_id = pt.posting_type_id
+LEFT JOIN (SELECT * FROM cost_centre WHERE is_active) cc ON k.cost_centre_id = cc.cost_centre_id
+GROUP BY ALL
+"""
+
+
+# Gold over the merged journal (the later extract applied by entry id).
+MERGED_JOURNAL_SUMMARY_SQL = _summary_over(MERGED_JOURNAL_SQL)
+
+JOURNAL_SUMMARY_CHANGE_SQL = f"""
+WITH b AS ({_summary_over("SELECT * FROM journal_entry")}),
+a AS ({MERGED_JOURNAL_SUMMARY_SQL}),
+t AS (SELECT department, posting_type_code, posting_type_description, currency_code, journal_date,
+             entry_count, total_amount, 0 AS side FROM b
+      UNION ALL
+      SELECT department, posting_type_code, posting_type_description, currency_code, journal_date,
+             entry_count, total_amount, 1 AS side FROM a)
+SELECT department, posting_type_code, posting_type_description, currency_code, journal_date,
+       COALESCE(SUM(CASE WHEN side = 0 THEN entry_count END), 0)::BIGINT AS count_before,
+       COALESCE(SUM(CASE WHEN side = 1 THEN entry_count END), 0)::BIGINT AS count_after,
+       SUM(CASE WHEN side = 0 THEN total_amount END) AS total_before,
+       SUM(CASE WHEN side = 1 THEN total_amount END) AS total_after
+FROM t GROUP BY department, posting_type_code, posting_type_description, currency_code, journal_date
+"""

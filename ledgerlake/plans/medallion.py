@@ -169,7 +169,7 @@ def changed_dates(before: DataFrame, after: DataFrame, columns=tuple(JOURNAL_COL
 def _restrict(df: DataFrame, keys: DataFrame, key: str, how: str) -> DataFrame:
     """Semi or anti join on ``key``, broadcasting ``keys`` only when measured small."""
     side = F.broadcast(keys) if fits_broadcast(keys) else keys
-    return df.join(side, key, how)
+    return df.join(side, key, how).select(*df.columns)
 
 
 def refresh_summary_incremental(spark: SparkSession, changes: DataFrame, posting_type: DataFrame,
@@ -218,3 +218,40 @@ def upsert_journal(spark: SparkSession, changes: DataFrame, namespace: str,
     target = read_table(spark, namespace, table)
     typed = conform(changes, schemas.JOURNAL_ENTRY, "journal_entry", keep_extra=True)
     return overwrite_table(spark, merge_journal(target, typed), namespace, table)
+
+
+# Reference queries (DuckDB dialect) over views named after the raw tables:
+# what each stored table must hold after its job.
+BRONZE_POSTING_TYPE_SQL = """
+SELECT posting_type_id, posting_type_code, posting_type_description, is_active, created_date, modified_date
+FROM posting_type
+"""
+
+BRONZE_COST_CENTRE_SQL = """
+SELECT cost_centre_id, cost_centre_code, cost_centre_name, department, is_active, created_date, modified_date
+FROM cost_centre
+"""
+
+BRONZE_JOURNAL_ENTRY_SQL = """
+SELECT journal_entry_id, journal_date, posting_type_id, cost_centre_id, amount, currency_code, description,
+       created_date, modified_date
+FROM journal_entry
+"""
+
+BRONZE_INVENTORY_SQL = """
+SELECT 'posting_type' AS table_name, COUNT(*)::BIGINT AS row_count FROM posting_type
+UNION ALL SELECT 'cost_centre', COUNT(*) FROM cost_centre
+UNION ALL SELECT 'journal_entry', COUNT(*) FROM journal_entry
+"""
+
+RELOADED_JOURNAL_SQL = """
+SELECT journal_entry_id, journal_date, posting_type_id, cost_centre_id, amount, currency_code, description,
+       created_date, modified_date, source_system
+FROM journal_entry_update
+"""
+
+JOURNAL_BY_MONTH_SQL = """
+SELECT journal_entry_id, journal_date, posting_type_id, cost_centre_id, amount, currency_code, description,
+       created_date, modified_date, CAST(date_trunc('month', journal_date) AS DATE) AS journal_month
+FROM journal_entry
+"""
