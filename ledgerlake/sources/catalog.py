@@ -102,7 +102,7 @@ def promote_staging(spark: SparkSession, namespace: str, staging: str, table: st
     target = qualified(namespace, table)
     spark.sql(f"DROP TABLE IF EXISTS {target}")
     spark.sql(f"ALTER TABLE {qualified(namespace, staging)} RENAME TO {target}")
-    if any(c.isPartition for c in spark.catalog.listColumns(table, namespace)):
+    if any(c.isPartition for c in spark.catalog.listColumns(qualified(namespace, table))):
         # The rename moves the folder, but partition entries keep the staging
         # paths; re-register the partitions from the new location.
         spark.catalog.recoverPartitions(f"{namespace}.{table}")
