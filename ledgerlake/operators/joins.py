@@ -80,14 +80,20 @@ def hot_keys(fact: DataFrame, key: str, rows_per_task: int) -> DataFrame:
 
 def salted_left_join(fact: DataFrame, dim: DataFrame, key: str, *,
                      rows_per_task: int = DEFAULT_ROWS_PER_TASK,
-                     null_spread: int = NULL_KEY_SPREAD) -> DataFrame:
-    """Shuffle left join on ``key`` with hot keys and NULL keys spread out."""
-    hot = F.broadcast(hot_keys(fact, key, rows_per_task))
+                     null_spread: int = NULL_KEY_SPREAD,
+                     hot: DataFrame | None = None) -> DataFrame:
+    """Shuffle left join on ``key`` with hot keys and NULL keys spread out.
+
+    ``hot`` is the output of ``hot_keys``; pass it when ``fact`` is itself the
+    result of earlier joins, so that keys are counted on the original rows
+    instead of recomputing those joins.
+    """
+    hot = F.broadcast(hot if hot is not None else hot_keys(fact, key, rows_per_task))
     row_hash = F.xxhash64(*[F.col(c) for c in fact.columns])
     salt = (F.when(F.col(key).isNull(), F.pmod(row_hash, F.lit(null_spread)))
             .when(F.col(_SALTS).isNotNull(), F.pmod(row_hash, F.col(_SALTS)))
             .otherwise(F.lit(0)).cast("int"))
-    fact_salted = (fact.join(hot, key, "left").withColumn(_SALT, salt).drop(_SALTS))
+    fact_salted = fact.join(hot, key, "left").withColumn(_SALT, salt).drop(_SALTS)
     dim_salted = (dim.join(hot, key, "left")
                   .withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.coalesce(F.col(_SALTS), F.lit(1)) - 1)))
                   .drop(_SALTS))
@@ -97,12 +103,15 @@ def salted_left_join(fact: DataFrame, dim: DataFrame, key: str, *,
 
 def lookup(fact: DataFrame, dim: DataFrame, key: str, columns: Sequence[str], *,
            broadcast_limit_bytes: int = DEFAULT_BROADCAST_LIMIT_BYTES,
-           rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
+           rows_per_task: int = DEFAULT_ROWS_PER_TASK,
+           key_source: DataFrame | None = None) -> DataFrame:
     """Left outer equi-join of ``fact`` to ``dim`` on ``key``, adding ``columns``.
 
     Every fact row is kept; facts with no match (NULL, unknown or filtered-out
     keys) get NULL attributes, and several matching dimension rows repeat the
-    fact.  The key column in the output is the fact's.
+    fact.  The key column in the output is the fact's.  ``key_source`` holds
+    the rows to count hot keys on when ``fact`` is derived from them by joins
+    that do not change the key.
     """
     side = dim.select(key, *columns)
     if fits_broadcast(side, broadcast_limit_bytes):
@@ -112,7 +121,8 @@ def lookup(fact: DataFrame, dim: DataFrame, key: str, columns: Sequence[str], *,
         # A stream cannot be pre-counted for hot keys; a stream-static shuffle
         # join keeps each micro-batch's work proportional to the batch.
         return fact.join(side, key, "left").select(*fact.columns, *columns)
-    return salted_left_join(fact, side, key, rows_per_task=rows_per_task)
+    hot = hot_keys(key_source if key_source is not None else fact, key, rows_per_task)
+    return salted_left_join(fact, side, key, rows_per_task=rows_per_task, hot=hot)
 
 
 @dataclass(frozen=True)
@@ -129,6 +139,6 @@ def enrich(fact: DataFrame, lookups: Sequence[Lookup], *,
     """Chain left lookups from one fact to several already-filtered dimensions."""
     out = fact
     for lk in lookups:
-        out = lookup(out, lk.dim, lk.key, lk.columns,
+        out = lookup(out, lk.dim, lk.key, lk.columns, key_source=fact,
                      broadcast_limit_bytes=broadcast_limit_bytes, rows_per_task=rows_per_task)
     return out
