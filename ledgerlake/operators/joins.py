@@ -8,8 +8,8 @@ by shuffle, with two protections against skew on the fact side:
 * keys that hold more than ``rows_per_task`` fact rows are salted: their fact
   rows are spread over several join partitions by a hash of the row, and the
   matching dimension rows are copied to each of those partitions;
-* NULL keys, which never match, are spread by the same row hash instead of all
-  landing in the one partition that hashes NULL.
+* NULL keys, which never match, are counted and spread the same way instead
+  of all landing in the one partition that hashes NULL.
 
 The salt is a hash of the row's values, not a random number, so a recomputed
 task after an executor loss sends every row to the same place again.
@@ -28,14 +28,13 @@ from pyspark.sql import types as T
 DEFAULT_BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 # Fact rows per key above which a key is treated as hot and salted.
 DEFAULT_ROWS_PER_TASK = 2_000_000
-# Number of partitions NULL fact keys are spread over.
-NULL_KEY_SPREAD = 64
 # Bytes added per row on top of the values when measuring (row header, offsets).
 ROW_OVERHEAD_BYTES = 16
 
 _SALT = "__salt"
 _SALTS = "__salts"
 _HOT_ROWS = "__hot_rows"
+_HOT_KEY = "__hot_key"
 
 
 @dataclass(frozen=True)
@@ -50,57 +49,83 @@ def _value_bytes(field: T.StructField) -> Column:
     return F.lit(8).cast("long")
 
 
-def measure(df: DataFrame) -> MeasuredSize:
-    """Count the rows of ``df`` and the bytes its values take (one aggregate job)."""
+def _size_row(df: DataFrame) -> DataFrame:
     width = F.lit(ROW_OVERHEAD_BYTES).cast("long")
     for field in df.schema.fields:
         width = width + _value_bytes(field)
-    row = df.agg(F.count(F.lit(1)).alias("rows"), F.sum(width).alias("bytes")).first()
-    return MeasuredSize(int(row["rows"]), int(row["bytes"] or 0))
+    return df.agg(F.count(F.lit(1)).alias("rows"), F.sum(width).alias("bytes"))
+
+
+def measure_many(dfs: Sequence[DataFrame]) -> list[MeasuredSize]:
+    """Measure several DataFrames in one Spark job (a union of one-row aggregates)."""
+    if not dfs:
+        return []
+    parts = [_size_row(df).select(F.lit(i).alias("i"), "rows", "bytes") for i, df in enumerate(dfs)]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    found = {r["i"]: MeasuredSize(int(r["rows"]), int(r["bytes"] or 0)) for r in union.collect()}
+    return [found[i] for i in range(len(dfs))]
+
+
+def measure(df: DataFrame) -> MeasuredSize:
+    """Count the rows of ``df`` and the bytes its values take (one aggregate job)."""
+    return measure_many([df])[0]
 
 
 def fits_broadcast(df: DataFrame, limit_bytes: int = DEFAULT_BROADCAST_LIMIT_BYTES) -> bool:
     """True when the measured size of ``df`` is within ``limit_bytes``."""
-    if limit_bytes <= 0:
-        return False
-    return measure(df).bytes <= limit_bytes
+    return limit_bytes > 0 and measure(df).bytes <= limit_bytes
 
 
 def hot_keys(fact: DataFrame, key: str, rows_per_task: int) -> DataFrame:
     """Keys holding more than ``rows_per_task`` fact rows, with the number of salts each needs.
 
-    The count is pre-aggregated on the map side, so only one row per key and
-    partition is shuffled.  The result has at most ``rows / rows_per_task`` rows.
+    NULL is counted as a key of its own: NULL keys never match, but they would
+    otherwise all land in the one partition that hashes NULL.  The count is
+    pre-aggregated on the map side, so only one row per key and partition is
+    shuffled.  The result has at most ``rows / rows_per_task`` rows, which is
+    the bound that makes broadcasting it safe.
     """
-    return (fact.where(F.col(key).isNotNull())
-            .groupBy(key).agg(F.count(F.lit(1)).alias(_HOT_ROWS))
+    return (fact.groupBy(key).agg(F.count(F.lit(1)).alias(_HOT_ROWS))
             .where(F.col(_HOT_ROWS) > F.lit(rows_per_task))
             .select(key, F.ceil(F.col(_HOT_ROWS) / F.lit(rows_per_task)).cast("int").alias(_SALTS)))
 
 
 def salted_left_join(fact: DataFrame, dim: DataFrame, key: str, *,
                      rows_per_task: int = DEFAULT_ROWS_PER_TASK,
-                     null_spread: int = NULL_KEY_SPREAD,
                      hot: DataFrame | None = None) -> DataFrame:
-    """Shuffle left join on ``key`` with hot keys and NULL keys spread out.
+    """Shuffle left join on ``key`` with hot keys (NULL included) spread out.
 
     ``hot`` is the output of ``hot_keys``; pass it when ``fact`` is itself the
     result of earlier joins, so that keys are counted on the original rows
     instead of recomputing those joins.
     """
-    hot = F.broadcast(hot if hot is not None else hot_keys(fact, key, rows_per_task))
+    hot = hot if hot is not None else hot_keys(fact, key, rows_per_task)
+    hot_fact = F.broadcast(hot.withColumnRenamed(key, _HOT_KEY))
     row_hash = F.xxhash64(*[F.col(c) for c in fact.columns])
-    salt = (F.when(F.col(key).isNull(), F.pmod(row_hash, F.lit(null_spread)))
-            .when(F.col(_SALTS).isNotNull(), F.pmod(row_hash, F.col(_SALTS)))
-            .otherwise(F.lit(0)).cast("int"))
-    fact_salted = fact.join(hot, key, "left").withColumn(_SALT, salt).drop(_SALTS)
-    dim_salted = (dim.join(hot, key, "left")
+    salt = F.when(F.col(_SALTS).isNotNull(), F.pmod(row_hash, F.col(_SALTS))).otherwise(F.lit(0)).cast("int")
+    fact_salted = (fact.join(hot_fact, F.col(key).eqNullSafe(F.col(_HOT_KEY)), "left")
+                   .withColumn(_SALT, salt).drop(_SALTS, _HOT_KEY))
+    dim_salted = (dim.join(F.broadcast(hot), key, "left")
                   .withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.coalesce(F.col(_SALTS), F.lit(1)) - 1)))
                   .drop(_SALTS))
     joined = fact_salted.join(dim_salted, [key, _SALT], "left")
     return joined.select(*fact.columns, *[c for c in dim.columns if c != key])
 
 
+def _left_join(fact: DataFrame, side: DataFrame, key: str, columns: Sequence[str], *,
+               broadcastable: bool, rows_per_task: int, key_source: DataFrame | None) -> DataFrame:
+    if broadcastable:
+        return fact.join(F.broadcast(side), key, "left").select(*fact.columns, *columns)
+    if fact.isStreaming:
+        # A stream cannot be pre-counted for hot keys; a stream-static shuffle
+        # join keeps each micro-batch's work proportional to the batch.
+        return fact.join(side, key, "left").select(*fact.columns, *columns)
+    hot = hot_keys(key_source if key_source is not None else fact, key, rows_per_task)
+    return salted_left_join(fact, side, key, rows_per_task=rows_per_task, hot=hot)
+
+
 def lookup(fact: DataFrame, dim: DataFrame, key: str, columns: Sequence[str], *,
            broadcast_limit_bytes: int = DEFAULT_BROADCAST_LIMIT_BYTES,
            rows_per_task: int = DEFAULT_ROWS_PER_TASK,
@@ -114,15 +139,9 @@ def lookup(fact: DataFrame, dim: DataFrame, key: str, columns: Sequence[str], *,
     that do not change the key.
     """
     side = dim.select(key, *columns)
-    if fits_broadcast(side, broadcast_limit_bytes):
-        joined = fact.join(F.broadcast(side), key, "left")
-        return joined.select(*fact.columns, *columns)
-    if fact.isStreaming:
-        # A stream cannot be pre-counted for hot keys; a stream-static shuffle
-        # join keeps each micro-batch's work proportional to the batch.
-        return fact.join(side, key, "left").select(*fact.columns, *columns)
-    hot = hot_keys(key_source if key_source is not None else fact, key, rows_per_task)
-    return salted_left_join(fact, side, key, rows_per_task=rows_per_task, hot=hot)
+    broadcastable = broadcast_limit_bytes > 0 and measure(side).bytes <= broadcast_limit_bytes
+    return _left_join(fact, side, key, columns, broadcastable=broadcastable,
+                      rows_per_task=rows_per_task, key_source=key_source)
 
 
 @dataclass(frozen=True)
@@ -136,9 +155,17 @@ class Lookup:
 def enrich(fact: DataFrame, lookups: Sequence[Lookup], *,
            broadcast_limit_bytes: int = DEFAULT_BROADCAST_LIMIT_BYTES,
            rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
-    """Chain left lookups from one fact to several already-filtered dimensions."""
+    """Chain left lookups from one fact to several already-filtered dimensions.
+
+    All dimensions are measured together in one job; each is then broadcast or
+    joined by salted shuffle on its own size.  Hot keys are counted on the
+    original fact rows.
+    """
+    sides = [lk.dim.select(lk.key, *lk.columns) for lk in lookups]
+    sizes = measure_many(sides) if broadcast_limit_bytes > 0 else [None] * len(sides)
     out = fact
-    for lk in lookups:
-        out = lookup(out, lk.dim, lk.key, lk.columns, key_source=fact,
-                     broadcast_limit_bytes=broadcast_limit_bytes, rows_per_task=rows_per_task)
+    for lk, side, size in zip(lookups, sides, sizes):
+        out = _left_join(out, side, lk.key, lk.columns,
+                         broadcastable=size is not None and size.bytes <= broadcast_limit_bytes,
+                         rows_per_task=rows_per_task, key_source=fact)
     return out

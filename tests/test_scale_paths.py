@@ -61,6 +61,7 @@ def test_salted_join_equals_broadcast_join(raw, no_auto_broadcast):
     args = (raw.journal_entry, raw.posting_type, raw.cost_centre)
     hot = hot_keys(silver.silver_journal_entry(raw.journal_entry), "cost_centre_id", 500).collect()
     assert any(r["cost_centre_id"] == 1000 and r["__salts"] > 1 for r in hot)
+    assert any(r["cost_centre_id"] is None and r["__salts"] > 1 for r in hot)
     salted = silver.journal_entry_enriched(*args, broadcast_limit_bytes=0, rows_per_task=500)
     plan = physical_plan(salted)
     assert "SortMergeJoin" in plan and "xxhash64" in plan
