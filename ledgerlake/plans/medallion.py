@@ -25,7 +25,8 @@ from ledgerlake.operators.conform import conform
 from ledgerlake.operators.joins import fits_broadcast
 from ledgerlake.operators.preview import preview
 from ledgerlake.plans.gold import journal_summary
-from ledgerlake.plans.history import JOURNAL_COLUMNS, merge_journal
+from ledgerlake.plans.history import JOURNAL_COLUMNS
+from ledgerlake.plans.journal_store import DEFAULT_ID_BUCKETS, ID_BUCKET, merge_into_store, stage_merge
 from ledgerlake.plans.silver import journal_entry_enriched
 from ledgerlake.sources.catalog import (Layers, ensure_layers, ensure_namespace, overwrite_table,
                                         promote_staging, publish_view, qualified, read_table,
@@ -149,7 +150,11 @@ def store_journal_by_month(spark: SparkSession, journal_entry: DataFrame, namesp
     it) read only their months: Spark prunes the other folders.
     """
     typed = conform(journal_entry, schemas.JOURNAL_ENTRY, "journal_entry")
-    with_month = typed.withColumn("journal_month", month_start(F.col("journal_date")))
+    # Rebalance by month: AQE sizes the write tasks so each month is written in
+    # a few files of the advisory size, splitting large months and merging
+    # small ones, instead of one file per task and month.
+    with_month = (typed.withColumn("journal_month", month_start(F.col("journal_date")))
+                  .hint("rebalance", "journal_month"))
     return overwrite_table(spark, with_month, namespace, table, partition_by=["journal_month"])
 
 
@@ -166,8 +171,23 @@ def changed_dates(before: DataFrame, after: DataFrame, columns=tuple(JOURNAL_COL
             .where(F.col("__net") != 0).select(date_column).distinct())
 
 
+# Largest key list turned into a literal IN filter, which reaches the Parquet
+# scan and skips row groups by their statistics.
+MAX_LITERAL_KEYS = 10_000
+
+
 def _restrict(df: DataFrame, keys: DataFrame, key: str, how: str) -> DataFrame:
-    """Semi or anti join on ``key``, broadcasting ``keys`` only when measured small."""
+    """Rows of ``df`` whose ``key`` is (semi) or is not (anti) among ``keys``.
+
+    A short key list (at most ``MAX_LITERAL_KEYS``, counted first) becomes an
+    IN filter pushed into the scan; a longer one is joined, broadcast only when
+    measured small.
+    """
+    limited = keys.limit(MAX_LITERAL_KEYS + 1).collect()
+    if len(limited) <= MAX_LITERAL_KEYS:
+        values = [r[0] for r in limited]
+        inside = F.col(key).isin(values)
+        return df.where(inside if how == "left_semi" else ~inside | F.col(key).isNull())
     side = F.broadcast(keys) if fits_broadcast(keys) else keys
     return df.join(side, key, how).select(*df.columns)
 
@@ -175,49 +195,55 @@ def _restrict(df: DataFrame, keys: DataFrame, key: str, how: str) -> DataFrame:
 def refresh_summary_incremental(spark: SparkSession, changes: DataFrame, posting_type: DataFrame,
                                 cost_centre: DataFrame, *, facts_namespace: str,
                                 gold_namespace: str, facts_table: str = "journal_entry",
-                                gold_table: str = SUMMARY_TABLE) -> DataFrame:
+                                gold_table: str = SUMMARY_TABLE,
+                                buckets: int = DEFAULT_ID_BUCKETS) -> DataFrame:
     """Merge ``changes`` into the stored facts and rewrite stored Gold only for touched dates.
 
-    1. The merged facts are written to a staging table beside the facts.
-    2. The affected dates (rows added or removed by the merge) are computed
-       against the current facts and checkpointed.
-    3. Gold rows of affected dates are recomputed from the staged facts; the
-       rows of all other dates are copied from the stored Gold unchanged.
+    1. The merge is staged: only the id buckets the changes touch are read and
+       rewritten (the whole table on the first merge into raw facts).
+    2. The affected dates (rows added or removed by the merge) are computed by
+       diffing the replaced rows with the staged ones, and checkpointed.
+    3. Gold rows of affected dates are recomputed from the merged facts of those
+       dates; the rows of all other dates are copied from stored Gold unchanged.
     4. Gold is promoted before the facts, so a run stopped between the two
-       promotions recomputes the same rows when rerun.
+       recomputes the same rows when rerun.
 
-    Rerunning with the same changes finds no affected date and writes nothing.
+    Rerunning with the same changes finds no affected date and writes no Gold.
     """
-    old_facts = read_table(spark, facts_namespace, facts_table)
-    merged = merge_journal(old_facts, conform(changes, schemas.JOURNAL_ENTRY, "journal_entry",
-                                              keep_extra=True))
-    staged_facts = write_staging(spark, merged, facts_namespace, facts_table)
-    new_facts = read_table(spark, facts_namespace, staged_facts)
-    affected = changed_dates(old_facts, new_facts).checkpoint(eager=True)
-    if affected.isEmpty():
-        spark.sql(f"DROP TABLE IF EXISTS {qualified(facts_namespace, staged_facts)}")
-        return read_table(spark, gold_namespace, gold_table)
-    old_gold = read_table(spark, gold_namespace, gold_table)
-    touched_facts = _restrict(new_facts, affected, "journal_date", "left_semi")
-    recomputed = journal_summary(journal_entry_enriched(touched_facts, posting_type, cost_centre))
-    kept = _restrict(old_gold, affected, "journal_date", "left_anti")
-    staged_gold = write_staging(spark, kept.unionByName(recomputed.select(*old_gold.columns)),
-                                gold_namespace, gold_table)
-    promote_staging(spark, gold_namespace, staged_gold, gold_table)
-    promote_staging(spark, facts_namespace, staged_facts, facts_table)
+    plan = stage_merge(spark, changes, facts_namespace, facts_table, buckets=buckets)
+    affected = changed_dates(plan.old_rows, plan.new_rows).checkpoint(eager=True)
+    if not affected.isEmpty():
+        old_gold = read_table(spark, gold_namespace, gold_table)
+        facts_after = _merged_view(spark, plan)
+        touched_facts = _restrict(facts_after, affected, "journal_date", "left_semi")
+        recomputed = journal_summary(journal_entry_enriched(touched_facts, posting_type, cost_centre))
+        kept = _restrict(old_gold, affected, "journal_date", "left_anti")
+        staged_gold = write_staging(spark, kept.unionByName(recomputed.select(*old_gold.columns)),
+                                    gold_namespace, gold_table)
+        promote_staging(spark, gold_namespace, staged_gold, gold_table)
+    plan.apply()
     return read_table(spark, gold_namespace, gold_table)
 
 
+def _merged_view(spark: SparkSession, plan) -> DataFrame:
+    """The facts as they will be once ``plan`` is applied (nine journal columns)."""
+    staged = plan.new_rows.select(*JOURNAL_COLUMNS)
+    if plan.full:
+        return staged
+    untouched = (read_table(spark, plan.namespace, plan.table)
+                 .where(~F.col(ID_BUCKET).isin(plan.touched)).select(*JOURNAL_COLUMNS))
+    return untouched.unionByName(staged)
+
+
 def upsert_journal(spark: SparkSession, changes: DataFrame, namespace: str,
-                   table: str = "journal_entry") -> DataFrame:
-    """Merge ``changes`` into the stored journal table by entry id; return the stored table.
+                   table: str = "journal_entry", *, buckets: int = DEFAULT_ID_BUCKETS) -> DataFrame:
+    """Merge ``changes`` into the stored journal table by entry id; return the ten columns.
 
-    The target gains the ``source_system`` column; rerunning with the same
-    changes leaves the table as it is.
+    The target gains the ``source_system`` column and is kept bucketed by entry
+    id, so later merges rewrite only the buckets they touch; rerunning with the
+    same changes leaves the table as it is.
     """
-    target = read_table(spark, namespace, table)
-    typed = conform(changes, schemas.JOURNAL_ENTRY, "journal_entry", keep_extra=True)
-    return overwrite_table(spark, merge_journal(target, typed), namespace, table)
+    return merge_into_store(spark, changes, namespace, table, buckets=buckets)
 
 
 # Reference queries (DuckDB dialect) over views named after the raw tables:

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlake import schemas
+from ledgerlake.plans.history import MERGED_COLUMNS
 from ledgerlake.plans.medallion import load_bronze
 from ledgerlake.session import new_run_dir
 from ledgerlake.sources.catalog import Layers, ensure_layers, read_table
@@ -95,4 +96,4 @@ def journal_entry_upsert_stream(spark: SparkSession, source_dir: str, layers: La
     changes = raw_table_stream(spark, source_dir, "journal_entry_update",
                                schema=schemas.JOURNAL_ENTRY_WITH_SOURCE)
     run_to_end(journal.upsert_journal_stream(spark, changes, chosen.bronze, ckpt))
-    return read_table(spark, chosen.bronze, "journal_entry")
+    return read_table(spark, chosen.bronze, "journal_entry").select(*MERGED_COLUMNS)

@@ -20,9 +20,9 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerlake import schemas
 from ledgerlake.operators.conform import conform
 from ledgerlake.plans.gold import journal_summary
-from ledgerlake.plans.history import merge_journal
+from ledgerlake.plans.journal_store import DEFAULT_ID_BUCKETS, merge_into_store
 from ledgerlake.plans.silver import label_entries, silver_cost_centre, silver_journal_entry, silver_posting_type
-from ledgerlake.sources.catalog import overwrite_table, qualified, read_table, table_exists
+from ledgerlake.sources.catalog import overwrite_table, qualified
 
 
 def _nullable(schema: T.StructType) -> T.StructType:
@@ -129,19 +129,17 @@ def summarise_journal(spark: SparkSession, stream: DataFrame, posting_type: Data
 
 
 def upsert_journal_stream(spark: SparkSession, stream: DataFrame, namespace: str, checkpoint: str, *,
-                          table: str = "journal_entry", **trigger) -> StreamingQuery:
+                          table: str = "journal_entry", buckets: int = DEFAULT_ID_BUCKETS,
+                          **trigger) -> StreamingQuery:
     """Merge streamed corrections and new entries into the stored journal by entry id.
 
     Each micro-batch is merged under the latest-version rule, which is
     idempotent and order independent: a replayed batch, or the same rows in
-    other batch boundaries, give the same table.  A stale row never replaces a
-    newer one.
+    other batch boundaries, give the same table, and a stale row never
+    replaces a newer one.  The journal is kept bucketed by entry id, so a
+    micro-batch rewrites only the buckets its ids fall into.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
-        typed = conform(batch, schemas.JOURNAL_ENTRY, "journal_entry", keep_extra=True)
-        if not table_exists(spark, namespace, table):
-            raise ValueError(f"target table {namespace}.{table} does not exist")
-        target = read_table(spark, namespace, table)
-        overwrite_table(spark, merge_journal(target, typed), namespace, table)
+        merge_into_store(spark, batch, namespace, table, buckets=buckets)
 
     return for_each_batch(stream, merge, checkpoint, **trigger)

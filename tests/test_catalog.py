@@ -158,3 +158,31 @@ def test_partitioned_store_one_folder_per_month(spark, raw, layers):
     plan = pruned._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(journal_month" in plan
     assert pruned.count() == raw.journal_entry.where(F.trunc("journal_date", "month") == F.lit(month)).count()
+
+
+def _files_by_bucket(df) -> dict[str, set[str]]:
+    out: dict[str, set[str]] = {}
+    for path in df.inputFiles():
+        bucket = next(p for p in path.split("/") if p.startswith("id_bucket="))
+        out.setdefault(bucket, set()).add(path.rsplit("/", 1)[-1])
+    return out
+
+
+def test_second_merge_rewrites_only_touched_buckets(spark, raw, layers):
+    from ledgerlake.plans import history
+    from ledgerlake.plans.journal_store import id_bucket, merge_into_store
+    medallion.load_bronze(spark, raw.journal_entry, "journal_entry", layers)
+    updates = raw.journal_entry_update
+    few = updates.where(F.col("journal_entry_id") % 50 == 0)
+    rest = updates.where(F.col("journal_entry_id") % 50 != 0)
+    merge_into_store(spark, rest, layers.bronze)
+    before = _files_by_bucket(read_table(spark, layers.bronze, "journal_entry"))
+    touched = {f"id_bucket={r[0]}" for r in few.select(id_bucket(F.col("journal_entry_id"), 64)).distinct().collect()}
+    assert 0 < len(touched) < len(before)
+    merged = merge_into_store(spark, few, layers.bronze)
+    after = _files_by_bucket(read_table(spark, layers.bronze, "journal_entry"))
+    for bucket in set(before) - touched:
+        assert after[bucket] == before[bucket]
+    for bucket in touched & set(before):
+        assert after[bucket] != before[bucket]
+    assert_same_bags(merged.collect(), history.merge_journal(raw.journal_entry, updates).collect())

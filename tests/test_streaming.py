@@ -132,4 +132,6 @@ def test_upsert_stream_any_batching_equals_batch_merge(spark, raw):
         drop_last_commit(ckpt)
         run_to_end(journal.upsert_journal_stream(spark, stream_of(
             spark, folder, schemas.JOURNAL_ENTRY_WITH_SOURCE), layers.bronze, ckpt))
-        assert_same_bags(read_table(spark, layers.bronze, "journal_entry").collect(), expected)
+        stored = read_table(spark, layers.bronze, "journal_entry")
+        assert "id_bucket" in stored.columns
+        assert_same_bags(stored.select(*history.MERGED_COLUMNS).collect(), expected)
