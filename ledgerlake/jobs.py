@@ -184,6 +184,11 @@ def late_posted_entries(spark: SparkSession, source_dir: str, *,
     return quality.late_posted_entries(_raw(spark, source_dir).journal_entry, lag_days)
 
 
+def label_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Department and currency spellings that differ only in case, spacing or accents."""
+    return quality.label_variants(_enriched(_raw(spark, source_dir)))
+
+
 def schema_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     """Columns of the later extract that differ from the declared journal schema."""
     return quality.schema_drift(spark, _raw(spark, source_dir).journal_entry_update.schema)
@@ -202,6 +207,11 @@ def cost_centre_current(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.cost_centre_current(_raw(spark, source_dir).cost_centre)
 
 
+def posting_type_current(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Latest row(s) of each posting type."""
+    return history.posting_type_current(_raw(spark, source_dir).posting_type)
+
+
 def journal_entry_latest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Latest version(s) of each journal entry."""
     return history.journal_entry_latest(_raw(spark, source_dir).journal_entry)

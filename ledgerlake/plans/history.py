@@ -25,6 +25,16 @@ def cost_centre_current(cost_centre: DataFrame) -> DataFrame:
     return latest_versions(cost_centre.select(*cols), "cost_centre_id")
 
 
+def posting_type_current(posting_type: DataFrame) -> DataFrame:
+    """Latest row(s) of each posting type, active or not; six columns.
+
+    The lookup keeps older retired rows next to newer active ones; this is the
+    version a report should show for each code.
+    """
+    cols = schemas.column_names(schemas.POSTING_TYPE)
+    return latest_versions(posting_type.select(*cols), "posting_type_id")
+
+
 def journal_entry_latest(journal_entry: DataFrame) -> DataFrame:
     """Latest version(s) of each journal entry, NULL amounts included; nine columns."""
     return latest_versions(journal_entry.select(*JOURNAL_COLUMNS), "journal_entry_id")
@@ -70,6 +80,10 @@ COST_CENTRE_CURRENT_SQL = _latest_sql(
     "SELECT cost_centre_id, cost_centre_code, cost_centre_name, department, is_active, "
     "created_date, modified_date FROM cost_centre", "cost_centre_id")
 
+POSTING_TYPE_CURRENT_SQL = _latest_sql(
+    "SELECT posting_type_id, posting_type_code, posting_type_description, is_active, "
+    "created_date, modified_date FROM posting_type", "posting_type_id")
+
 JOURNAL_ENTRY_LATEST_SQL = _latest_sql(
     "SELECT journal_entry_id, journal_date, posting_type_id, cost_centre_id, amount, currency_code, "
     "description, created_date, modified_date FROM journal_entry", "journal_entry_id")

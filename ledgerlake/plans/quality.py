@@ -20,7 +20,7 @@ from ledgerlake.operators.filters import require_present
 from ledgerlake.operators.joins import DEFAULT_BROADCAST_LIMIT_BYTES, DEFAULT_ROWS_PER_TASK, lookup
 from ledgerlake.operators.versions import duplicate_profile
 from ledgerlake.plans.gold import JOURNAL_SUMMARY_SQL
-from ledgerlake.plans.silver import SILVER_JOURNAL_ENTRY_SQL
+from ledgerlake.plans.silver import JOURNAL_ENTRY_ENRICHED_SQL, SILVER_JOURNAL_ENTRY_SQL
 
 DEFAULT_AS_OF = dt.datetime(2026, 12, 31, tzinfo=dt.timezone.utc)
 DEFAULT_WARN_AFTER = dt.timedelta(days=30)
@@ -176,6 +176,38 @@ def late_posted_entries(journal_entry: DataFrame, lag_days: int = DEFAULT_LAG_DA
             .where(F.col("lag_days_actual") > F.lit(lag_days)))
 
 
+# Accented letters and the plain letters they fold to when comparing labels.
+ACCENTED_LETTERS = "àáâãäåçèéêëìíîïñòóôõöøùúûüýÿÀÁÂÃÄÅÇÈÉÊËÌÍÎÏÑÒÓÔÕÖØÙÚÛÜÝ"
+PLAIN_LETTERS = "aaaaaaceeeeiiiinoooooouuuuyyAAAAAACEEEEIIIINOOOOOOUUUUY"
+LABEL_KINDS = ("department", "currency_code")
+
+
+def folded_label(label: Column) -> Column:
+    """A label with accents folded, runs of white space made one space, trimmed, lower case."""
+    plain = F.translate(label, ACCENTED_LETTERS, PLAIN_LETTERS)
+    return F.lower(F.trim(F.regexp_replace(plain, r"\s+", " ")))
+
+
+def label_variants(enriched: DataFrame, kinds: tuple[str, ...] = LABEL_KINDS) -> DataFrame:
+    """Spellings of one label that differ only in case, spacing or accents.
+
+    Per label column (department, currency code) the enriched rows are first
+    reduced to one row per spelling (entry rows and amount, pre-aggregated),
+    so the rest of the job only sees distinct spellings.  Output: one row per
+    spelling whose folded form has two or more spellings.
+    """
+    parts = []
+    for kind in kinds:
+        spellings = (enriched.where(F.col(kind).isNotNull()).groupBy(kind)
+                     .agg(F.count(F.lit(1)).alias("entry_rows"), F.sum("amount").alias("total_amount"))
+                     .select(F.lit(kind).alias("label_kind"), folded_label(F.col(kind)).alias("folded_label"),
+                             F.col(kind).alias("label"), "entry_rows", "total_amount"))
+        shared = (spellings.groupBy("label_kind", "folded_label").agg(F.count(F.lit(1)).alias("n"))
+                  .where(F.col("n") >= 2).drop("n"))
+        parts.append(spellings.join(shared, ["label_kind", "folded_label"], "left_semi"))
+    return _union_all(parts)
+
+
 DRIFT_SCHEMA = "column_name string, status string, declared_type string, actual_type string"
 
 
@@ -301,6 +333,22 @@ SELECT journal_entry_id, SUM(copies)::BIGINT AS row_count, COUNT(*)::BIGINT AS d
 FROM d GROUP BY journal_entry_id HAVING SUM(copies) >= 2
 """
 
+LABEL_VARIANTS_SQL = "\nUNION ALL\n".join(f"""
+SELECT * FROM (
+  SELECT '{kind}' AS label_kind,
+         lower(trim(regexp_replace(translate({kind}, '{ACCENTED_LETTERS}', '{PLAIN_LETTERS}'),
+                                   '\\s+', ' ', 'g'))) AS folded_label,
+         {kind} AS label, COUNT(*)::BIGINT AS entry_rows, SUM(amount) AS total_amount
+  FROM ({JOURNAL_ENTRY_ENRICHED_SQL}) e WHERE {kind} IS NOT NULL GROUP BY {kind}) s
+WHERE (label_kind, folded_label) IN (
+  SELECT (label_kind, folded_label) FROM (
+    SELECT '{kind}' AS label_kind,
+           lower(trim(regexp_replace(translate({kind}, '{ACCENTED_LETTERS}', '{PLAIN_LETTERS}'),
+                                     '\\s+', ' ', 'g'))) AS folded_label
+    FROM ({JOURNAL_ENTRY_ENRICHED_SQL}) e WHERE {kind} IS NOT NULL GROUP BY {kind}) v
+  GROUP BY label_kind, folded_label HAVING COUNT(*) >= 2)
+""" for kind in LABEL_KINDS)
+
 LATE_POSTED_ENTRIES_SQL = """
 SELECT journal_entry_id, journal_date, created_date, amount, currency_code,
        CAST(CAST(timezone('UTC', created_date) AS DATE) - journal_date AS INTEGER) AS lag_days_actual

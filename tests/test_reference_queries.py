@@ -35,6 +35,8 @@ CASES = {
     "late_posted_entries": (jobs.late_posted_entries, quality.LATE_POSTED_ENTRIES_SQL),
     "cost_centre_current": (jobs.cost_centre_current, history.COST_CENTRE_CURRENT_SQL),
     "journal_entry_latest": (jobs.journal_entry_latest, history.JOURNAL_ENTRY_LATEST_SQL),
+    "posting_type_current": (jobs.posting_type_current, history.POSTING_TYPE_CURRENT_SQL),
+    "label_variants": (jobs.label_variants, quality.LABEL_VARIANTS_SQL),
     "journal_summary_deduplicated": (jobs.journal_summary_deduplicated,
                                      history.JOURNAL_SUMMARY_DEDUPLICATED_SQL),
     "journal_summary_change": (jobs.journal_summary_change, history.JOURNAL_SUMMARY_CHANGE_SQL),

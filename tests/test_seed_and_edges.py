@@ -156,3 +156,26 @@ def test_cents_half_away_from_zero(spark):
     df = spark.createDataFrame([(EDGE_DATE, v) for v in values], "journal_date date, amount double")
     got = {r.journal_date: r.total_amount for r in summarise(df, ["journal_date"], exact_cents=True).collect()}
     assert math.isclose(got[EDGE_DATE], 1.01 - 1.01 + 2.68 + 0.13 - 0.02 + 0.0 + 1234567.90)
+
+
+def test_label_variants_fold_case_space_accents(spark):
+    from ledgerlake.plans.quality import label_variants
+    rows = [("Finance", "GBP", 1.0), ("finance", "GBP", 2.0), (" Finance  ", "gbp", 4.0),
+            ("Opérations", "USD ", 8.0), ("Operations", "USD", 16.0), ("Sales", "EUR", 32.0),
+            (None, "EUR", 64.0), ("Customer  Care", None, 128.0), ("Customer Care", "EUR", 256.0)]
+    df = spark.createDataFrame(rows, "department string, currency_code string, amount double")
+    got = {(r.label_kind, r.folded_label, r.label): (r.entry_rows, r.total_amount)
+           for r in label_variants(df).collect()}
+    assert got == {
+        ("department", "finance", "Finance"): (1, 1.0),
+        ("department", "finance", "finance"): (1, 2.0),
+        ("department", "finance", " Finance  "): (1, 4.0),
+        ("department", "operations", "Opérations"): (1, 8.0),
+        ("department", "operations", "Operations"): (1, 16.0),
+        ("department", "customer care", "Customer  Care"): (1, 128.0),
+        ("department", "customer care", "Customer Care"): (1, 256.0),
+        ("currency_code", "gbp", "GBP"): (2, 3.0),
+        ("currency_code", "gbp", "gbp"): (1, 4.0),
+        ("currency_code", "usd", "USD "): (1, 8.0),
+        ("currency_code", "usd", "USD"): (1, 16.0),
+    }
