@@ -33,7 +33,12 @@ from ledgerlake.sources.catalog import (promote_staging, qualified, read_table,
                                         write_staging)
 
 ID_BUCKET = "id_bucket"
-DEFAULT_ID_BUCKETS = 64
+# Bucket count chosen on the first merge: about ROWS_PER_BUCKET rows each, so
+# a merge that touches a bucket rewrites a bounded amount of data.
+ROWS_PER_BUCKET = 2_000_000
+MIN_ID_BUCKETS = 16
+MAX_ID_BUCKETS = 16_384
+DEFAULT_ID_BUCKETS = None
 LATEST_PROPERTY = "ledgerlake.latest_versions"
 BUCKETS_PROPERTY = "ledgerlake.id_buckets"
 
@@ -43,6 +48,12 @@ def id_bucket(key: Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
 
+def choose_buckets(rows: int) -> int:
+    """Buckets for a journal of ``rows`` rows: ~ROWS_PER_BUCKET each, within the limits."""
+    wanted = -(-rows // ROWS_PER_BUCKET)
+    return max(MIN_ID_BUCKETS, min(MAX_ID_BUCKETS, wanted))
+
+
 def table_properties(spark: SparkSession, namespace: str, table: str) -> dict[str, str]:
     rows = spark.sql(f"SHOW TBLPROPERTIES {qualified(namespace, table)}").collect()
     return {r["key"]: r["value"] for r in rows}
@@ -112,8 +123,13 @@ class MergePlan:
 
 
 def stage_merge(spark: SparkSession, changes: DataFrame, namespace: str,
-                table: str = "journal_entry", *, buckets: int = DEFAULT_ID_BUCKETS) -> MergePlan:
-    """Compute and stage the merge of ``changes`` into the stored journal (not yet applied)."""
+                table: str = "journal_entry", *, buckets: int | None = DEFAULT_ID_BUCKETS) -> MergePlan:
+    """Compute and stage the merge of ``changes`` into the stored journal (not yet applied).
+
+    ``buckets`` fixes the bucket count of a first merge; by default it follows
+    the size of the journal (``choose_buckets``).  Later merges keep the count
+    recorded in the table.
+    """
     if not table_exists(spark, namespace, table):
         raise ValueError(f"target table {namespace}.{table} does not exist")
     typed = conform(changes, schemas.JOURNAL_ENTRY, "journal_entry", keep_extra=True)
@@ -123,7 +139,7 @@ def stage_merge(spark: SparkSession, changes: DataFrame, namespace: str,
         old_rows = target.select(*[c for c in target.columns if c != ID_BUCKET])
         merged = merge_journal(old_rows, typed)
         touched: list[int] = []
-        chosen = buckets
+        chosen = buckets or choose_buckets(target.count())
     else:
         chosen = layout
         touched = sorted(r[0] for r in typed.select(id_bucket(F.col("journal_entry_id"), chosen))
@@ -139,7 +155,8 @@ def stage_merge(spark: SparkSession, changes: DataFrame, namespace: str,
 
 
 def merge_into_store(spark: SparkSession, changes: DataFrame, namespace: str,
-                     table: str = "journal_entry", *, buckets: int = DEFAULT_ID_BUCKETS) -> DataFrame:
+                     table: str = "journal_entry", *,
+                     buckets: int | None = DEFAULT_ID_BUCKETS) -> DataFrame:
     """Merge ``changes`` into the stored journal by entry id; return the ten merged columns."""
     stored = stage_merge(spark, changes, namespace, table, buckets=buckets).apply()
     return stored.select(*MERGED_COLUMNS)

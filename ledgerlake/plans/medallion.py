@@ -196,7 +196,7 @@ def refresh_summary_incremental(spark: SparkSession, changes: DataFrame, posting
                                 cost_centre: DataFrame, *, facts_namespace: str,
                                 gold_namespace: str, facts_table: str = "journal_entry",
                                 gold_table: str = SUMMARY_TABLE,
-                                buckets: int = DEFAULT_ID_BUCKETS) -> DataFrame:
+                                buckets: int | None = DEFAULT_ID_BUCKETS) -> DataFrame:
     """Merge ``changes`` into the stored facts and rewrite stored Gold only for touched dates.
 
     1. The merge is staged: only the id buckets the changes touch are read and
@@ -236,7 +236,7 @@ def _merged_view(spark: SparkSession, plan) -> DataFrame:
 
 
 def upsert_journal(spark: SparkSession, changes: DataFrame, namespace: str,
-                   table: str = "journal_entry", *, buckets: int = DEFAULT_ID_BUCKETS) -> DataFrame:
+                   table: str = "journal_entry", *, buckets: int | None = DEFAULT_ID_BUCKETS) -> DataFrame:
     """Merge ``changes`` into the stored journal table by entry id; return the ten columns.
 
     The target gains the ``source_system`` column and is kept bucketed by entry

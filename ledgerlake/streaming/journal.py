@@ -129,7 +129,7 @@ def summarise_journal(spark: SparkSession, stream: DataFrame, posting_type: Data
 
 
 def upsert_journal_stream(spark: SparkSession, stream: DataFrame, namespace: str, checkpoint: str, *,
-                          table: str = "journal_entry", buckets: int = DEFAULT_ID_BUCKETS,
+                          table: str = "journal_entry", buckets: int | None = DEFAULT_ID_BUCKETS,
                           **trigger) -> StreamingQuery:
     """Merge streamed corrections and new entries into the stored journal by entry id.
 

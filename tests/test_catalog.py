@@ -177,7 +177,7 @@ def test_second_merge_rewrites_only_touched_buckets(spark, raw, layers):
     rest = updates.where(F.col("journal_entry_id") % 50 != 0)
     merge_into_store(spark, rest, layers.bronze)
     before = _files_by_bucket(read_table(spark, layers.bronze, "journal_entry"))
-    touched = {f"id_bucket={r[0]}" for r in few.select(id_bucket(F.col("journal_entry_id"), 64)).distinct().collect()}
+    touched = {f"id_bucket={r[0]}" for r in few.select(id_bucket(F.col("journal_entry_id"), 16)).distinct().collect()}
     assert 0 < len(touched) < len(before)
     merged = merge_into_store(spark, few, layers.bronze)
     after = _files_by_bucket(read_table(spark, layers.bronze, "journal_entry"))
