@@ -331,7 +331,7 @@ def journal_summary_incremental(spark: SparkSession, source_dir: str,
         facts_namespace=chosen.bronze, gold_namespace=chosen.gold)
 
 
-# Reference query (DuckDB dialect) for the preview: the first rows under the same order.
+# Check query (DuckDB dialect) for the preview: the first rows under the same order.
 JOURNAL_PREVIEW_SQL = """
 SELECT journal_entry_id, journal_date, posting_type_id, cost_centre_id, amount, currency_code, description,
        created_date, modified_date

@@ -124,7 +124,7 @@ def journal_summary_change(before: DataFrame, after: DataFrame) -> DataFrame:
         F.sum(F.when(side == 1, F.col("total_amount"))).alias("total_after"))
 
 
-# Reference queries (DuckDB dialect) over views named after the raw tables.
+# Check queries (DuckDB dialect) over views named after the raw tables.
 JOURNAL_SUMMARY_SQL = f"""
 SELECT department, posting_type_code, posting_type_description, currency_code, journal_date,
        COUNT(*)::BIGINT AS entry_count, SUM(amount) AS total_amount, AVG(amount) AS avg_amount,

@@ -75,7 +75,7 @@ WHERE d.modified_date IS NOT DISTINCT FROM m.latest_version
 """
 
 
-# Reference queries (DuckDB dialect) over views named after the raw tables.
+# Check queries (DuckDB dialect) over views named after the raw tables.
 COST_CENTRE_CURRENT_SQL = _latest_sql(
     "SELECT cost_centre_id, cost_centre_code, cost_centre_name, department, is_active, "
     "created_date, modified_date FROM cost_centre", "cost_centre_id")

@@ -246,7 +246,7 @@ def upsert_journal(spark: SparkSession, changes: DataFrame, namespace: str,
     return merge_into_store(spark, changes, namespace, table, buckets=buckets)
 
 
-# Reference queries (DuckDB dialect) over views named after the raw tables:
+# Check queries (DuckDB dialect) over views named after the raw tables:
 # what each stored table must hold after its job.
 BRONZE_POSTING_TYPE_SQL = """
 SELECT posting_type_id, posting_type_code, posting_type_description, is_active, created_date, modified_date

@@ -231,7 +231,7 @@ def schema_drift(spark: SparkSession, actual: T.StructType,
     return spark.createDataFrame(rows, DRIFT_SCHEMA)
 
 
-# Reference queries (DuckDB dialect) over views named after the raw tables.
+# Check queries (DuckDB dialect) over views named after the raw tables.
 SOURCE_FRESHNESS_SQL = """
 WITH l AS (
   SELECT 'posting_type' AS table_name, max(modified_date) AS latest FROM posting_type

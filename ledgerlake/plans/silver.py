@@ -58,7 +58,7 @@ def journal_entry_enriched(journal_entry: DataFrame, posting_type: DataFrame,
                          silver_cost_centre(cost_centre), **join_options)
 
 
-# Reference queries (DuckDB dialect) over views named after the raw tables;
+# Check queries (DuckDB dialect) over views named after the raw tables;
 # the tests compare the DataFrame plans with them.
 SILVER_POSTING_TYPE_SQL = """
 SELECT posting_type_id, posting_type_code, posting_type_description, is_active,

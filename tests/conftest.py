@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session, the test tables, and DuckDB references."""
+"""Shared fixtures: one local Spark session, the test tables, and DuckDB check queries."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Every job whose result SQL can state is compared with its DuckDB reference query,
+"""Every job whose result SQL can state is compared with its DuckDB check query,
 on the sf0.01 tables and on the small tables with nulls, repeats and repeated keys."""
 
 from __future__ import annotations
@@ -74,7 +74,7 @@ def duck(folder):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference(spark, folder, duck, name):
+def test_job_matches_check_query(spark, folder, duck, name):
     job, sql = CASES[name]
     assert_same_rows(job(spark, folder), duck, sql)
 
