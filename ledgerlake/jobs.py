@@ -223,6 +223,17 @@ def journal_summary_deduplicated(spark: SparkSession, source_dir: str) -> DataFr
     return history.journal_summary_deduplicated(raw.journal_entry, raw.posting_type, raw.cost_centre)
 
 
+def journal_summary_current_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gold summary labelled from the current version of each dimension row."""
+    raw = _raw(spark, source_dir)
+    return history.journal_summary_current_labels(raw.journal_entry, raw.posting_type, raw.cost_centre)
+
+
+def journal_balance_by_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Net amount per currency and month with the running balance."""
+    return gold.journal_balance_by_period(silver.silver_journal_entry(_raw(spark, source_dir).journal_entry))
+
+
 def journal_summary_change(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gold group counts and totals before and after merging the later extract."""
     raw = _raw(spark, source_dir)

@@ -9,14 +9,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake import schemas
 from ledgerlake.functions.dates import month_start
 from ledgerlake.functions.money import finite_or_null
 from ledgerlake.operators.aggregates import summarise
-from ledgerlake.plans.silver import JOURNAL_ENTRY_ENRICHED_SQL
+from ledgerlake.plans.silver import JOURNAL_ENTRY_ENRICHED_SQL, SILVER_JOURNAL_ENTRY_SQL
 
 # Rank accuracy of the approximate percentiles: the rank error is at most
 # rows / accuracy (here 0.01 % of the group).
@@ -106,6 +106,21 @@ def active_cost_centres_approx(enriched: DataFrame, *, rsd: float = DISTINCT_RSD
                  F.count(F.lit(1)).alias("row_count")))
 
 
+def journal_balance_by_period(entries: DataFrame) -> DataFrame:
+    """Net amount per currency and accounting month, with the running balance across months.
+
+    The entries are pre-aggregated to one row per currency and month first, so
+    the running-balance window only ever sees one row per month of a currency.
+    Reversals are negative rows, so a fully reversed posting nets to zero.
+    """
+    monthly = (entries.withColumn("journal_month", month_start(F.col("journal_date")))
+               .groupBy("currency_code", "journal_month")
+               .agg(F.count(F.lit(1)).alias("entry_count"), F.sum("amount").alias("net_amount")))
+    running = (Window.partitionBy("currency_code").orderBy("journal_month")
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return monthly.withColumn("running_balance", F.sum("net_amount").over(running))
+
+
 def journal_summary_change(before: DataFrame, after: DataFrame) -> DataFrame:
     """Count and total of each Gold group before and after a change.
 
@@ -156,6 +171,17 @@ FROM ({JOURNAL_ENTRY_ENRICHED_SQL}) e
 GROUP BY ALL
 """
 
+JOURNAL_BALANCE_BY_PERIOD_SQL = f"""
+WITH m AS (
+  SELECT currency_code, CAST(date_trunc('month', journal_date) AS DATE) AS journal_month,
+         COUNT(*)::BIGINT AS entry_count, SUM(amount) AS net_amount
+  FROM ({SILVER_JOURNAL_ENTRY_SQL}) j GROUP BY ALL)
+SELECT currency_code, journal_month, entry_count, net_amount,
+       SUM(net_amount) OVER (PARTITION BY currency_code ORDER BY journal_month
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_balance
+FROM m
+"""
+
 JOURNAL_SUMMARY_FOR_PERIOD_SQL = f"""
 SELECT * FROM ({JOURNAL_SUMMARY_SQL}) g
 WHERE journal_date BETWEEN DATE '2024-01-01' AND DATE '2024-03-31' AND currency_code = 'GBP'

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from ledgerlake import schemas
 from ledgerlake.operators.versions import latest_versions
 from ledgerlake.plans.gold import journal_summary
-from ledgerlake.plans.silver import journal_entry_enriched
+from ledgerlake.plans.silver import (journal_entry_enriched, label_entries, silver_cost_centre,
+                                     silver_journal_entry, silver_posting_type)
 
 JOURNAL_COLUMNS = schemas.column_names(schemas.JOURNAL_ENTRY)
 MERGED_COLUMNS = schemas.column_names(schemas.JOURNAL_ENTRY_WITH_SOURCE)
@@ -66,6 +67,21 @@ def journal_summary_deduplicated(journal_entry: DataFrame, posting_type: DataFra
     return journal_summary(journal_entry_enriched(latest, posting_type, cost_centre, **join_options))
 
 
+def journal_summary_current_labels(journal_entry: DataFrame, posting_type: DataFrame,
+                                   cost_centre: DataFrame, **join_options) -> DataFrame:
+    """Gold summary labelled from the current version of each posting type and cost centre.
+
+    Only the latest row(s) of each dimension id label facts, and only when that
+    current version is active; an id whose older rows are still active no
+    longer multiplies its entries, and a centre retired by its latest row no
+    longer labels history.
+    """
+    labelled = label_entries(silver_journal_entry(journal_entry),
+                             silver_posting_type(posting_type_current(posting_type)),
+                             silver_cost_centre(cost_centre_current(cost_centre)), **join_options)
+    return journal_summary(labelled)
+
+
 def _latest_sql(source: str, key: str) -> str:
     return f"""
 WITH d AS (SELECT DISTINCT * FROM ({source}) s),
@@ -110,14 +126,15 @@ GROUP BY ALL
 """
 
 
-def _summary_over(facts_sql: str) -> str:
+def _summary_over(facts_sql: str, posting_type_sql: str = "SELECT * FROM posting_type",
+                  cost_centre_sql: str = "SELECT * FROM cost_centre") -> str:
     return f"""
 SELECT cc.department, pt.posting_type_code, pt.posting_type_description, k.currency_code, k.journal_date,
        COUNT(*)::BIGINT AS entry_count, SUM(k.amount) AS total_amount, AVG(k.amount) AS avg_amount,
        MIN(k.amount) AS min_amount, MAX(k.amount) AS max_amount
 FROM (SELECT * FROM ({facts_sql}) f WHERE amount IS NOT NULL) k
-LEFT JOIN (SELECT * FROM posting_type WHERE is_active) pt ON k.posting_type_id = pt.posting_type_id
-LEFT JOIN (SELECT * FROM cost_centre WHERE is_active) cc ON k.cost_centre_id = cc.cost_centre_id
+LEFT JOIN (SELECT * FROM ({posting_type_sql}) p WHERE is_active) pt ON k.posting_type_id = pt.posting_type_id
+LEFT JOIN (SELECT * FROM ({cost_centre_sql}) c WHERE is_active) cc ON k.cost_centre_id = cc.cost_centre_id
 GROUP BY ALL
 """
 
@@ -140,3 +157,6 @@ SELECT department, posting_type_code, posting_type_description, currency_code, j
        SUM(CASE WHEN side = 1 THEN total_amount END) AS total_after
 FROM t GROUP BY department, posting_type_code, posting_type_description, currency_code, journal_date
 """
+
+JOURNAL_SUMMARY_CURRENT_LABELS_SQL = _summary_over("SELECT * FROM journal_entry", POSTING_TYPE_CURRENT_SQL,
+                                                   COST_CENTRE_CURRENT_SQL)

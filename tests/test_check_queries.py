@@ -37,6 +37,9 @@ CASES = {
     "journal_entry_latest": (jobs.journal_entry_latest, history.JOURNAL_ENTRY_LATEST_SQL),
     "posting_type_current": (jobs.posting_type_current, history.POSTING_TYPE_CURRENT_SQL),
     "label_variants": (jobs.label_variants, quality.LABEL_VARIANTS_SQL),
+    "journal_summary_current_labels": (jobs.journal_summary_current_labels,
+                                       history.JOURNAL_SUMMARY_CURRENT_LABELS_SQL),
+    "journal_balance_by_period": (jobs.journal_balance_by_period, gold.JOURNAL_BALANCE_BY_PERIOD_SQL),
     "journal_summary_deduplicated": (jobs.journal_summary_deduplicated,
                                      history.JOURNAL_SUMMARY_DEDUPLICATED_SQL),
     "journal_summary_change": (jobs.journal_summary_change, history.JOURNAL_SUMMARY_CHANGE_SQL),
