@@ -208,7 +208,7 @@ def refresh_summary_incremental(spark: SparkSession, changes: DataFrame, posting
     4. Gold is promoted before the facts, so a run stopped between the two
        recomputes the same rows when rerun.
 
-    Rerunning with the same changes finds no affected date and writes no Gold.
+    Rerunning with the same changes finds no affected date and writes nothing.
     """
     plan = stage_merge(spark, changes, facts_namespace, facts_table, buckets=buckets)
     affected = changed_dates(plan.old_rows, plan.new_rows).checkpoint(eager=True)
@@ -221,7 +221,13 @@ def refresh_summary_incremental(spark: SparkSession, changes: DataFrame, posting
         staged_gold = write_staging(spark, kept.unionByName(recomputed.select(*old_gold.columns)),
                                     gold_namespace, gold_table)
         promote_staging(spark, gold_namespace, staged_gold, gold_table)
-    plan.apply()
+        plan.apply()
+    elif plan.full:
+        # Nothing changed, but record the bucketed layout for later merges.
+        plan.apply()
+    else:
+        # The staged buckets equal the stored ones: nothing to write.
+        plan.discard()
     return read_table(spark, gold_namespace, gold_table)
 
 
@@ -236,7 +242,8 @@ def _merged_view(spark: SparkSession, plan) -> DataFrame:
 
 
 def upsert_journal(spark: SparkSession, changes: DataFrame, namespace: str,
-                   table: str = "journal_entry", *, buckets: int | None = DEFAULT_ID_BUCKETS) -> DataFrame:
+                   table: str = "journal_entry", *,
+                   buckets: int | None = DEFAULT_ID_BUCKETS) -> DataFrame:
     """Merge ``changes`` into the stored journal table by entry id; return the ten columns.
 
     The target gains the ``source_system`` column and is kept bucketed by entry

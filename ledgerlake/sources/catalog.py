@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.session import new_run_dir
+from ledgerlake.session import checkpoint_dir, new_run_dir
 
 log = logging.getLogger(__name__)
 
@@ -48,10 +48,14 @@ class Layers:
 
     @classmethod
     def fresh(cls, spark: SparkSession, tag: str) -> "Layers":
-        """A new, uniquely named set of layers under the session's shared folder."""
+        """A new, uniquely named set of layers.
+
+        Their data goes under the session's shared folder when it names one,
+        else into the catalog's warehouse.
+        """
         suffix = uuid.uuid4().hex[:10]
-        return cls(f"bronze_{suffix}", f"silver_{suffix}", f"gold_{suffix}",
-                   location=new_run_dir(spark, tag))
+        location = new_run_dir(spark, tag) if checkpoint_dir(spark) else None
+        return cls(f"bronze_{suffix}", f"silver_{suffix}", f"gold_{suffix}", location=location)
 
     def names(self) -> tuple[str, str, str]:
         return (self.bronze, self.silver, self.gold)
