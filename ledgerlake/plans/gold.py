@@ -132,11 +132,16 @@ def journal_summary_change(before: DataFrame, after: DataFrame) -> DataFrame:
     tagged = (before.select(*keys, "entry_count", "total_amount", F.lit(0).alias("__side"))
               .unionByName(after.select(*keys, "entry_count", "total_amount", F.lit(1).alias("__side"))))
     side = F.col("__side")
+
+    def count_on(s: int):
+        return F.coalesce(F.sum(F.when(side == s, F.col("entry_count"))), F.lit(0)).cast("bigint")
+
+    def total_on(s: int):
+        return F.sum(F.when(side == s, F.col("total_amount")))
+
     return tagged.groupBy(*keys).agg(
-        F.coalesce(F.sum(F.when(side == 0, F.col("entry_count"))), F.lit(0)).cast("bigint").alias("count_before"),
-        F.coalesce(F.sum(F.when(side == 1, F.col("entry_count"))), F.lit(0)).cast("bigint").alias("count_after"),
-        F.sum(F.when(side == 0, F.col("total_amount"))).alias("total_before"),
-        F.sum(F.when(side == 1, F.col("total_amount"))).alias("total_after"))
+        count_on(0).alias("count_before"), count_on(1).alias("count_after"),
+        total_on(0).alias("total_before"), total_on(1).alias("total_after"))
 
 
 # Check queries (DuckDB dialect) over views named after the raw tables.

@@ -106,10 +106,10 @@ def label_status(journal_entry: DataFrame, posting_type: DataFrame, cost_centre:
                  ["pt_found", "pt_active"], **opts)
     out = lookup(out, key_presence(cost_centre, "cost_centre_id", "cc"), "cost_centre_id",
                  ["cc_found", "cc_active"], **opts)
-    return out.select(
-        *entries.columns,
-        key_status(F.col("posting_type_id"), F.col("pt_found"), F.col("pt_active")).alias("posting_type_status"),
-        key_status(F.col("cost_centre_id"), F.col("cc_found"), F.col("cc_active")).alias("cost_centre_status"))
+    pt_status = key_status(F.col("posting_type_id"), F.col("pt_found"), F.col("pt_active"))
+    cc_status = key_status(F.col("cost_centre_id"), F.col("cc_found"), F.col("cc_active"))
+    return out.select(*entries.columns, pt_status.alias("posting_type_status"),
+                      cc_status.alias("cost_centre_status"))
 
 
 def unmatched_entries(journal_entry: DataFrame, posting_type: DataFrame, cost_centre: DataFrame,

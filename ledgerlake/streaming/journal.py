@@ -21,7 +21,8 @@ from ledgerlake import schemas
 from ledgerlake.operators.conform import conform
 from ledgerlake.plans.gold import journal_summary
 from ledgerlake.plans.journal_store import DEFAULT_ID_BUCKETS, merge_into_store
-from ledgerlake.plans.silver import label_entries, silver_cost_centre, silver_journal_entry, silver_posting_type
+from ledgerlake.plans.silver import (label_entries, silver_cost_centre, silver_journal_entry,
+                                     silver_posting_type)
 from ledgerlake.sources.catalog import overwrite_table, qualified
 
 
