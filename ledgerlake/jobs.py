@@ -234,6 +234,12 @@ def journal_balance_by_period(spark: SparkSession, source_dir: str) -> DataFrame
     return gold.journal_balance_by_period(silver.silver_journal_entry(_raw(spark, source_dir).journal_entry))
 
 
+def journal_entry_enriched_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Kept entries labelled with the cost-centre version in effect on their journal date."""
+    raw = _raw(spark, source_dir)
+    return history.journal_entry_enriched_as_of(raw.journal_entry, raw.posting_type, raw.cost_centre)
+
+
 def journal_summary_change(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gold group counts and totals before and after merging the later extract."""
     raw = _raw(spark, source_dir)

@@ -169,3 +169,40 @@ def enrich(fact: DataFrame, lookups: Sequence[Lookup], *,
                          broadcastable=size is not None and size.bytes <= broadcast_limit_bytes,
                          rows_per_task=rows_per_task, key_source=fact)
     return out
+
+
+def _in_range(date: Column, valid_from: Column, valid_to: Column) -> Column:
+    return ((valid_from.isNull() | (valid_from <= date)) & (valid_to.isNull() | (date < valid_to)))
+
+
+def lookup_as_of(fact: DataFrame, versions: DataFrame, key: str, date: str, columns: Sequence[str], *,
+                 valid_from: str = "valid_from", valid_to: str = "valid_to",
+                 broadcast_limit_bytes: int = DEFAULT_BROADCAST_LIMIT_BYTES,
+                 rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
+    """Left join of ``fact`` to the version(s) of its ``key`` valid on its ``date``.
+
+    ``versions`` holds one row per version with a half-open validity range
+    ``[valid_from, valid_to)``; NULL bounds are open.  The join is an
+    equi-join on the key with the range as a join condition, so each fact row
+    is only ever paired with the versions of its own key.  The versions are
+    broadcast when measured small; otherwise hot keys are salted as in
+    ``salted_left_join`` and the range is checked after the shuffle.
+    """
+    side = versions.select(key, valid_from, valid_to, *columns)
+    fact_date = F.col(date)
+    if broadcast_limit_bytes > 0 and measure(side).bytes <= broadcast_limit_bytes:
+        dim = F.broadcast(side.withColumnRenamed(key, _HOT_KEY))
+        cond = (F.col(key) == F.col(_HOT_KEY)) & _in_range(fact_date, F.col(valid_from), F.col(valid_to))
+        return fact.join(dim, cond, "left").select(*fact.columns, *columns)
+    hot = hot_keys(fact, key, rows_per_task)
+    row_hash = F.xxhash64(*[F.col(c) for c in fact.columns])
+    salt = F.when(F.col(_SALTS).isNotNull(), F.pmod(row_hash, F.col(_SALTS))).otherwise(F.lit(0)).cast("int")
+    fact_salted = (fact.join(F.broadcast(hot.withColumnRenamed(key, "__hk")),
+                             F.col(key).eqNullSafe(F.col("__hk")), "left")
+                   .withColumn(_SALT, salt).drop(_SALTS, "__hk"))
+    dim_salted = (side.join(F.broadcast(hot), key, "left")
+                  .withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.coalesce(F.col(_SALTS), F.lit(1)) - 1)))
+                  .drop(_SALTS).withColumnRenamed(key, _HOT_KEY).withColumnRenamed(_SALT, "__dim_salt"))
+    cond = ((F.col(key) == F.col(_HOT_KEY)) & (F.col(_SALT) == F.col("__dim_salt"))
+            & _in_range(fact_date, F.col(valid_from), F.col(valid_to)))
+    return fact_salted.join(dim_salted, cond, "left").select(*fact.columns, *columns)

@@ -7,10 +7,12 @@ copies collapse and distinct rows tied at the latest are all kept.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake import schemas
+from ledgerlake.functions.dates import utc_date
+from ledgerlake.operators.joins import lookup, lookup_as_of
 from ledgerlake.operators.versions import latest_versions
 from ledgerlake.plans.gold import journal_summary
 from ledgerlake.plans.silver import (journal_entry_enriched, label_entries, silver_cost_centre,
@@ -82,6 +84,57 @@ def journal_summary_current_labels(journal_entry: DataFrame, posting_type: DataF
     return journal_summary(labelled)
 
 
+# Day number standing for "since the beginning" (a version without modified_date).
+_EARLIEST_DAY = -1_000_000
+
+
+def cost_centre_versions(cost_centre: DataFrame) -> DataFrame:
+    """Each distinct cost-centre row with the date range in which it was in effect.
+
+    A version takes effect on the UTC date of its ``modified_date``; the
+    earliest version of an id (or one without ``modified_date``) is taken as
+    in effect since the beginning (``valid_from`` NULL).  It stays in effect
+    until the next later effective date of the same id (``valid_to``,
+    exclusive; NULL = still current).  Versions sharing an effective date
+    share the range.  Both bounds are window aggregates over the dimension's
+    distinct rows partitioned by id, a handful of rows per id.
+    """
+    cols = schemas.column_names(schemas.COST_CENTRE)
+    effective = utc_date(F.col("modified_date"))
+    day = F.coalesce(F.unix_date(effective), F.lit(_EARLIEST_DAY))
+    rows = cost_centre.select(*cols).dropDuplicates().withColumn("__day", day)
+    later = Window.partitionBy("cost_centre_id").orderBy("__day").rangeBetween(1, Window.unboundedFollowing)
+    per_id = Window.partitionBy("cost_centre_id")
+    next_day = F.min("__day").over(later)
+    first_day = F.min("__day").over(per_id)
+    return rows.select(
+        *cols,
+        F.when(F.col("__day") == first_day, F.lit(None).cast("date"))
+         .otherwise(F.date_from_unix_date(F.col("__day"))).alias("valid_from"),
+        F.date_from_unix_date(next_day).alias("valid_to"))
+
+
+def journal_entry_enriched_as_of(journal_entry: DataFrame, posting_type: DataFrame,
+                                 cost_centre: DataFrame, **join_options) -> DataFrame:
+    """Kept entries labelled with the cost-centre version in effect on their journal date.
+
+    Unlike ``journal_entry_enriched``, a centre that was renamed, moved to
+    another department or retired after an entry was posted keeps labelling
+    that entry as it was then; an entry dated while its centre's version was
+    retired gets NULL cost-centre labels.  Posting types are labelled from
+    their active rows as usual.  Several versions in effect on the same date
+    repeat the entry, as several active rows do.
+    """
+    entries = silver_journal_entry(journal_entry)
+    with_pt = lookup(entries, silver_posting_type(posting_type).select(
+        "posting_type_id", "posting_type_code", "posting_type_description"), "posting_type_id",
+        ["posting_type_code", "posting_type_description"], **join_options)
+    active_versions = cost_centre_versions(cost_centre).where(F.col("is_active"))
+    labelled = lookup_as_of(with_pt, active_versions, "cost_centre_id", "journal_date",
+                            ["cost_centre_code", "cost_centre_name", "department"], **join_options)
+    return labelled.select(*schemas.ENRICHED_COLUMNS)
+
+
 def _latest_sql(source: str, key: str) -> str:
     return f"""
 WITH d AS (SELECT DISTINCT * FROM ({source}) s),
@@ -160,3 +213,31 @@ FROM t GROUP BY department, posting_type_code, posting_type_description, currenc
 
 JOURNAL_SUMMARY_CURRENT_LABELS_SQL = _summary_over("SELECT * FROM journal_entry", POSTING_TYPE_CURRENT_SQL,
                                                    COST_CENTRE_CURRENT_SQL)
+
+# Cost-centre versions with their validity ranges, and entries labelled as of their date.
+COST_CENTRE_VERSIONS_SQL = """
+WITH v AS (SELECT DISTINCT cost_centre_id, cost_centre_code, cost_centre_name, department, is_active,
+                           created_date, modified_date FROM cost_centre),
+d AS (SELECT *, COALESCE(date_diff('day', DATE '1970-01-01', CAST(timezone('UTC', modified_date) AS DATE)),
+                         -1000000) AS day FROM v)
+SELECT cost_centre_id, cost_centre_code, cost_centre_name, department, is_active, created_date, modified_date,
+       CASE WHEN day = MIN(day) OVER (PARTITION BY cost_centre_id) THEN NULL
+            ELSE DATE '1970-01-01' + CAST(day AS INTEGER) END AS valid_from,
+       DATE '1970-01-01' + CAST(MIN(day) OVER (PARTITION BY cost_centre_id ORDER BY day
+                                                RANGE BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)
+                                AS INTEGER) AS valid_to
+FROM d
+"""
+
+JOURNAL_ENTRY_ENRICHED_AS_OF_SQL = f"""
+SELECT je.journal_entry_id, je.journal_date, je.amount, je.currency_code, je.description,
+       pt.posting_type_code, pt.posting_type_description,
+       cc.cost_centre_code, cc.cost_centre_name, cc.department,
+       je.created_date, je.modified_date
+FROM (SELECT * FROM journal_entry WHERE amount IS NOT NULL) je
+LEFT JOIN (SELECT * FROM posting_type WHERE is_active) pt ON je.posting_type_id = pt.posting_type_id
+LEFT JOIN (SELECT * FROM ({COST_CENTRE_VERSIONS_SQL}) x WHERE is_active) cc
+       ON je.cost_centre_id = cc.cost_centre_id
+      AND (cc.valid_from IS NULL OR cc.valid_from <= je.journal_date)
+      AND (cc.valid_to IS NULL OR je.journal_date < cc.valid_to)
+"""

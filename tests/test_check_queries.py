@@ -40,6 +40,8 @@ CASES = {
     "journal_summary_current_labels": (jobs.journal_summary_current_labels,
                                        history.JOURNAL_SUMMARY_CURRENT_LABELS_SQL),
     "journal_balance_by_period": (jobs.journal_balance_by_period, gold.JOURNAL_BALANCE_BY_PERIOD_SQL),
+    "journal_entry_enriched_as_of": (jobs.journal_entry_enriched_as_of,
+                                     history.JOURNAL_ENTRY_ENRICHED_AS_OF_SQL),
     "journal_summary_deduplicated": (jobs.journal_summary_deduplicated,
                                      history.JOURNAL_SUMMARY_DEDUPLICATED_SQL),
     "journal_summary_change": (jobs.journal_summary_change, history.JOURNAL_SUMMARY_CHANGE_SQL),
