@@ -22,6 +22,8 @@ from ledgerlake.session import checkpoint_dir, new_run_dir
 log = logging.getLogger(__name__)
 
 STAGING_MARK = "__staging_"
+# Table formats whose overwrite is a single atomic commit.
+TRANSACTIONAL_FORMATS = ("delta",)
 
 
 def quote(name: str) -> str:
@@ -120,7 +122,17 @@ def overwrite_table(spark: SparkSession, df: DataFrame, namespace: str, table: s
     ``df`` is written to a staging table first; the target is only dropped and
     replaced after that write succeeds.  Rerunning with the same input gives
     the same table.
+
+    A transactional table format (``fmt="delta"``, where the Delta package is
+    installed) replaces rows and schema in one commit instead, so no staging
+    table is needed; that path is not exercised by this package's tests.
     """
+    if fmt in TRANSACTIONAL_FORMATS:
+        writer = df.write.format(fmt).mode("overwrite").option("overwriteSchema", "true")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.saveAsTable(qualified(namespace, table))
+        return spark.table(qualified(namespace, table))
     staging = write_staging(spark, df, namespace, table, fmt=fmt, partition_by=partition_by)
     return promote_staging(spark, namespace, staging, table)
 
