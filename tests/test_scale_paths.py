@@ -7,7 +7,6 @@ import math
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from conftest import assert_same_bags, data_dir, duck_for
 from ledgerlake.operators.joins import hot_keys, measure
