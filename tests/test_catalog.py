@@ -186,3 +186,20 @@ def test_second_merge_rewrites_only_touched_buckets(spark, raw, layers):
     for bucket in touched & set(before):
         assert after[bucket] != before[bucket]
     assert_same_bags(merged.collect(), history.merge_journal(raw.journal_entry, updates).collect())
+
+
+def test_bronze_load_rerun_after_failure_reaches_same_state(spark, raw, layers):
+    sources = {t: raw.table(t) for t in schemas.LOAD_ORDER}
+    broken = dict(sources)
+    broken["journal_entry"] = raw.journal_entry.withColumn("journal_entry_id", F.lit(None).cast("bigint"))
+    with pytest.raises(Exception, match="journal_entry_id"):
+        medallion.bronze_load(spark, broken, layers)
+    stopped = {r.table_name: r.row_count for r in table_inventory(spark, layers.bronze).collect()}
+    assert stopped == {"posting_type": raw.posting_type.count(), "cost_centre": raw.cost_centre.count()}
+    rerun = {r.table_name: r.row_count for r in medallion.bronze_load(spark, sources, layers).collect()}
+    clean_layers = Layers.fresh(spark, "clean")
+    clean = {r.table_name: r.row_count for r in medallion.bronze_load(spark, sources, clean_layers).collect()}
+    assert rerun == clean == {t: raw.table(t).count() for t in schemas.LOAD_ORDER}
+    for t in schemas.LOAD_ORDER:
+        assert_same_bags(read_table(spark, layers.bronze, t).collect(),
+                         read_table(spark, clean_layers.bronze, t).collect())
