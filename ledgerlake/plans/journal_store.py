@@ -147,9 +147,13 @@ def stage_merge(spark: SparkSession, changes: DataFrame, namespace: str,
         old_rows = (target.where(F.col(ID_BUCKET).isin(touched))
                     .select(*[c for c in target.columns if c != ID_BUCKET]))
         merged = merge_journal(old_rows, typed)
+    # Rows are ordered by date inside each written file, so readers that filter
+    # on journal_date (the incremental Gold refresh) skip row groups by their
+    # statistics; the sort is local to each write task.
     out = (merged.select(*MERGED_COLUMNS)
            .withColumn(ID_BUCKET, id_bucket(F.col("journal_entry_id"), chosen))
-           .hint("rebalance", ID_BUCKET))
+           .hint("rebalance", ID_BUCKET)
+           .sortWithinPartitions(ID_BUCKET, "journal_date"))
     staging = write_staging(spark, out, namespace, table, partition_by=[ID_BUCKET])
     return MergePlan(spark, namespace, table, chosen, layout is None, old_rows, staging, touched)
 

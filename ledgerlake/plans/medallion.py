@@ -136,9 +136,10 @@ def materialize_summary(spark: SparkSession, gold: DataFrame, namespace: str,
                         table: str = SUMMARY_TABLE) -> DataFrame:
     """Store the Gold summary as a table so reports do not recompute it.
 
-    The previous snapshot stays readable until the new one is complete.
+    The previous snapshot stays readable until the new one is complete.  Rows
+    are ordered by date inside each file, so period reports skip row groups.
     """
-    return overwrite_table(spark, gold, namespace, table)
+    return overwrite_table(spark, gold.sortWithinPartitions("journal_date"), namespace, table)
 
 
 def store_journal_by_month(spark: SparkSession, journal_entry: DataFrame, namespace: str,
@@ -154,7 +155,8 @@ def store_journal_by_month(spark: SparkSession, journal_entry: DataFrame, namesp
     # a few files of the advisory size, splitting large months and merging
     # small ones, instead of one file per task and month.
     with_month = (typed.withColumn("journal_month", month_start(F.col("journal_date")))
-                  .hint("rebalance", "journal_month"))
+                  .hint("rebalance", "journal_month")
+                  .sortWithinPartitions("journal_month", "journal_date"))
     return overwrite_table(spark, with_month, namespace, table, partition_by=["journal_month"])
 
 
@@ -218,8 +220,8 @@ def refresh_summary_incremental(spark: SparkSession, changes: DataFrame, posting
         touched_facts = _restrict(facts_after, affected, "journal_date", "left_semi")
         recomputed = journal_summary(journal_entry_enriched(touched_facts, posting_type, cost_centre))
         kept = _restrict(old_gold, affected, "journal_date", "left_anti")
-        staged_gold = write_staging(spark, kept.unionByName(recomputed.select(*old_gold.columns)),
-                                    gold_namespace, gold_table)
+        new_gold = kept.unionByName(recomputed.select(*old_gold.columns)).sortWithinPartitions("journal_date")
+        staged_gold = write_staging(spark, new_gold, gold_namespace, gold_table)
         promote_staging(spark, gold_namespace, staged_gold, gold_table)
         plan.apply()
     elif plan.full:

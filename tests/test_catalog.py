@@ -203,3 +203,15 @@ def test_bronze_load_rerun_after_failure_reaches_same_state(spark, raw, layers):
     for t in schemas.LOAD_ORDER:
         assert_same_bags(read_table(spark, layers.bronze, t).collect(),
                          read_table(spark, clean_layers.bronze, t).collect())
+
+
+def test_stored_journal_files_are_date_ordered(spark, raw, layers):
+    import pyarrow.parquet as pq
+    from ledgerlake.plans.journal_store import merge_into_store
+    medallion.load_bronze(spark, raw.journal_entry, "journal_entry", layers)
+    merge_into_store(spark, raw.journal_entry_update, layers.bronze)
+    files = read_table(spark, layers.bronze, "journal_entry").inputFiles()
+    assert files
+    for path in files[:5]:
+        dates = pq.read_table(path.replace("file:", ""), columns=["journal_date"]).column(0).to_pylist()
+        assert dates == sorted(dates)
