@@ -229,6 +229,11 @@ def journal_summary_current_labels(spark: SparkSession, source_dir: str) -> Data
     return history.journal_summary_current_labels(raw.journal_entry, raw.posting_type, raw.cost_centre)
 
 
+def department_month_movement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Month-over-month movement of each department's entries and net amount per currency."""
+    return gold.department_month_movement(_enriched(_raw(spark, source_dir)))
+
+
 def journal_balance_by_period(spark: SparkSession, source_dir: str) -> DataFrame:
     """Net amount per currency and month with the running balance."""
     return gold.journal_balance_by_period(silver.silver_journal_entry(_raw(spark, source_dir).journal_entry))

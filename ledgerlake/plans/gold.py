@@ -121,6 +121,31 @@ def journal_balance_by_period(entries: DataFrame) -> DataFrame:
     return monthly.withColumn("running_balance", F.sum("net_amount").over(running))
 
 
+def department_month_movement(enriched: DataFrame) -> DataFrame:
+    """Each department's entries and net amount per currency and month, against the month before.
+
+    ``previous_*`` are the same group's figures for the calendar month just
+    before (NULL when it had no entries); the changes count a missing month as
+    zero.  The window runs over the monthly aggregate, one row per month of a
+    group.
+    """
+    keys = ["department", "currency_code"]
+    monthly = (enriched.withColumn("journal_month", month_start(F.col("journal_date")))
+               .groupBy(*keys, "journal_month")
+               .agg(F.count(F.lit(1)).alias("entry_count"), F.sum("amount").alias("net_amount")))
+    order = Window.partitionBy(*keys).orderBy("journal_month")
+    adjacent = F.lag("journal_month").over(order) == F.add_months(F.col("journal_month"), -1)
+    prev_count = F.when(adjacent, F.lag("entry_count").over(order))
+    prev_net = F.when(adjacent, F.lag("net_amount").over(order))
+    return (monthly
+            .withColumn("previous_entry_count", prev_count)
+            .withColumn("previous_net_amount", prev_net)
+            .withColumn("entry_count_change",
+                        F.col("entry_count") - F.coalesce(F.col("previous_entry_count"), F.lit(0)))
+            .withColumn("net_amount_change",
+                        F.col("net_amount") - F.coalesce(F.col("previous_net_amount"), F.lit(0.0))))
+
+
 def journal_summary_change(before: DataFrame, after: DataFrame) -> DataFrame:
     """Count and total of each Gold group before and after a change.
 
@@ -187,6 +212,21 @@ SELECT currency_code, journal_month, entry_count, net_amount,
 FROM m
 """
 
+DEPARTMENT_MONTH_MOVEMENT_SQL = f"""
+WITH m AS (
+  SELECT department, currency_code, CAST(date_trunc('month', journal_date) AS DATE) AS journal_month,
+         COUNT(*)::BIGINT AS entry_count, SUM(amount) AS net_amount
+  FROM ({JOURNAL_ENTRY_ENRICHED_SQL}) e GROUP BY ALL)
+SELECT m.department, m.currency_code, m.journal_month, m.entry_count, m.net_amount,
+       p.entry_count AS previous_entry_count, p.net_amount AS previous_net_amount,
+       m.entry_count - COALESCE(p.entry_count, 0) AS entry_count_change,
+       m.net_amount - COALESCE(p.net_amount, 0.0) AS net_amount_change
+FROM m LEFT JOIN m p
+  ON m.department IS NOT DISTINCT FROM p.department
+ AND m.currency_code IS NOT DISTINCT FROM p.currency_code
+ AND p.journal_month = CAST(m.journal_month - INTERVAL 1 MONTH AS DATE)
+"""
+
 JOURNAL_SUMMARY_FOR_PERIOD_SQL = f"""
 SELECT * FROM ({JOURNAL_SUMMARY_SQL}) g
 WHERE journal_date BETWEEN DATE '2024-01-01' AND DATE '2024-03-31' AND currency_code = 'GBP'

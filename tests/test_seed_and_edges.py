@@ -179,3 +179,21 @@ def test_label_variants_fold_case_space_accents(spark):
         ("currency_code", "usd", "USD "): (1, 8.0),
         ("currency_code", "usd", "USD"): (1, 16.0),
     }
+
+
+def test_department_month_movement_with_gap_and_null_department(spark):
+    from ledgerlake.plans.gold import department_month_movement
+    rows = [("Sales", "GBP", D(2024, 1, 5), 10.0), ("Sales", "GBP", D(2024, 1, 20), 5.0),
+            ("Sales", "GBP", D(2024, 2, 1), 4.0), ("Sales", "GBP", D(2024, 4, 1), 7.0),
+            (None, "GBP", D(2024, 1, 1), 1.0), (None, "GBP", D(2024, 2, 29), -1.0)]
+    df = spark.createDataFrame(rows, "department string, currency_code string, journal_date date, amount double")
+    got = {(r.department, r.journal_month): (r.entry_count, r.net_amount, r.previous_entry_count,
+                                             r.previous_net_amount, r.entry_count_change, r.net_amount_change)
+           for r in department_month_movement(df).collect()}
+    assert got == {
+        ("Sales", D(2024, 1, 1)): (2, 15.0, None, None, 2, 15.0),
+        ("Sales", D(2024, 2, 1)): (1, 4.0, 2, 15.0, -1, -11.0),
+        ("Sales", D(2024, 4, 1)): (1, 7.0, None, None, 1, 7.0),
+        (None, D(2024, 1, 1)): (1, 1.0, None, None, 1, 1.0),
+        (None, D(2024, 2, 1)): (1, -1.0, 1, 1.0, 0, -2.0),
+    }
