@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from ledgerlake import schemas
 from ledgerlake.functions.dates import month_start
+from ledgerlake.functions.money import CENT_PRECISION, CENT_SCALE
 from ledgerlake.operators.conform import conform
 from ledgerlake.operators.joins import fits_broadcast
 from ledgerlake.operators.preview import preview
@@ -74,8 +75,31 @@ def bronze_load(spark: SparkSession, sources: Mapping[str, DataFrame], layers: L
     return table_inventory(spark, layers.bronze)
 
 
-def view_bodies(layers: Layers) -> dict[str, tuple[str, str]]:
-    """The five view definitions in dependency order: name -> (namespace, SELECT)."""
+def _gold_body(enriched: str, exact_cents: bool) -> str:
+    keys = "department, posting_type_code, posting_type_description, currency_code, journal_date"
+    if not exact_cents:
+        return f"""
+            SELECT {keys},
+                   COUNT(*) AS entry_count, SUM(amount) AS total_amount, AVG(amount) AS avg_amount,
+                   MIN(amount) AS min_amount, MAX(amount) AS max_amount
+            FROM {enriched}
+            GROUP BY {keys}"""
+    cents = f"CAST(CASE WHEN isnan(amount) THEN NULL ELSE amount END AS DECIMAL({CENT_PRECISION},{CENT_SCALE}))"
+    return f"""
+            SELECT {keys},
+                   COUNT(*) AS entry_count, CAST(SUM(cents) AS DOUBLE) AS total_amount,
+                   try_divide(CAST(SUM(cents) AS DOUBLE), COUNT(cents)) AS avg_amount,
+                   CAST(MIN(cents) AS DOUBLE) AS min_amount, CAST(MAX(cents) AS DOUBLE) AS max_amount
+            FROM (SELECT {keys}, {cents} AS cents FROM {enriched}) e
+            GROUP BY {keys}"""
+
+
+def view_bodies(layers: Layers, *, exact_cents: bool = False) -> dict[str, tuple[str, str]]:
+    """The five view definitions in dependency order: name -> (namespace, SELECT).
+
+    With ``exact_cents`` the Gold view takes amounts to whole cents and sums
+    them exactly, as ``journal_summary(..., exact_cents=True)`` does.
+    """
     bronze = {t: qualified(layers.bronze, t) for t in schemas.LOAD_ORDER}
     silver = {t: qualified(layers.silver, t)
               for t in (*schemas.LOAD_ORDER, "journal_entry_enriched")}
@@ -100,23 +124,19 @@ def view_bodies(layers: Layers) -> dict[str, tuple[str, str]]:
             FROM {silver['journal_entry']} je
             LEFT JOIN {silver['posting_type']} pt ON je.posting_type_id = pt.posting_type_id
             LEFT JOIN {silver['cost_centre']} cc ON je.cost_centre_id = cc.cost_centre_id"""),
-        "journal_summary": (layers.gold, f"""
-            SELECT department, posting_type_code, posting_type_description, currency_code, journal_date,
-                   COUNT(*) AS entry_count, SUM(amount) AS total_amount, AVG(amount) AS avg_amount,
-                   MIN(amount) AS min_amount, MAX(amount) AS max_amount
-            FROM {silver['journal_entry_enriched']}
-            GROUP BY department, posting_type_code, posting_type_description, currency_code, journal_date"""),
+        "journal_summary": (layers.gold, _gold_body(silver["journal_entry_enriched"], exact_cents)),
     }
 
 
-def deploy_medallion(spark: SparkSession, layers: Layers) -> DataFrame:
+def deploy_medallion(spark: SparkSession, layers: Layers, *, exact_cents: bool = False) -> DataFrame:
     """Create missing layer namespaces, publish the five views in order, return the Gold view.
 
     Rerunning replaces the view definitions and changes no data; two sets of
-    layers deploy side by side without touching each other.
+    layers deploy side by side without touching each other.  ``exact_cents``
+    publishes the whole-cents Gold summary instead of the plain double sums.
     """
     ensure_layers(spark, layers)
-    for name, (namespace, body) in view_bodies(layers).items():
+    for name, (namespace, body) in view_bodies(layers, exact_cents=exact_cents).items():
         publish_view(spark, namespace, name, body)
     return read_table(spark, layers.gold, "journal_summary")
 

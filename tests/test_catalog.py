@@ -215,3 +215,15 @@ def test_stored_journal_files_are_date_ordered(spark, raw, layers):
     for path in files[:5]:
         dates = pq.read_table(path.replace("file:", ""), columns=["journal_date"]).column(0).to_pylist()
         assert dates == sorted(dates)
+
+
+@pytest.mark.parametrize("exact_cents", [False, True])
+def test_gold_view_equals_dataframe_summary(spark, raw, layers, exact_cents):
+    for table in schemas.LOAD_ORDER:
+        medallion.load_bronze(spark, raw.table(table), table, layers)
+    view = medallion.deploy_medallion(spark, layers, exact_cents=exact_cents)
+    enriched = silver.journal_entry_enriched(raw.journal_entry, raw.posting_type, raw.cost_centre)
+    frame = gold.journal_summary(enriched, exact_cents=exact_cents)
+    assert view.columns == frame.columns
+    assert view.schema.simpleString() == frame.schema.simpleString()
+    assert_same_bags(view.collect(), frame.collect())
