@@ -141,7 +141,8 @@ def deploy_medallion(spark: SparkSession, layers: Layers, *, exact_cents: bool =
     return read_table(spark, layers.gold, "journal_summary")
 
 
-def ledger_refresh(spark: SparkSession, sources: Mapping[str, DataFrame], layers: Layers) -> DataFrame:
+def ledger_refresh(spark: SparkSession, sources: Mapping[str, DataFrame], layers: Layers, *,
+                   exact_cents: bool = False) -> DataFrame:
     """Load the three raw tables into Bronze, deploy the views and return the Gold summary.
 
     A failed load (NULL in a required column) raises before any view is
@@ -149,7 +150,7 @@ def ledger_refresh(spark: SparkSession, sources: Mapping[str, DataFrame], layers
     the same tables, views and output.
     """
     bronze_load(spark, sources, layers)
-    return deploy_medallion(spark, layers)
+    return deploy_medallion(spark, layers, exact_cents=exact_cents)
 
 
 def materialize_summary(spark: SparkSession, gold: DataFrame, namespace: str,
