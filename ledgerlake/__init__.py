@@ -12,7 +12,8 @@ Packages:
 * ``ledgerlake.operators`` - schema-independent transforms (conform, filter,
   lookup joins, summaries, latest-version rule, preview).
 * ``ledgerlake.sources``   - raw extracts, the table catalog and file stores.
-* ``ledgerlake.plans``     - the ledger datasets built from those operators.
+* ``ledgerlake.plans``     - the ledger datasets built from those operators, the
+  journal store bucketed by entry id for merges, and the medallion catalog jobs.
 * ``ledgerlake.streaming`` - Structured Streaming versions of the loads.
 * ``ledgerlake.jobs``      - one runnable job per dataset, taking a raw folder.
 """
