@@ -12,7 +12,7 @@ from pathlib import Path
 import duckdb
 import pytest
 
-from ledgerlake.session import build_session, ensure_checkpoint_dir
+from ledgerlake.session import build_session, checkpoint_dir, ensure_checkpoint_dir
 
 DATA_DIR = Path(os.environ["TEST_DATA_DIR"])
 LEDGER_TABLES = ("posting_type", "cost_centre", "journal_entry", "journal_entry_update")
@@ -27,7 +27,8 @@ def data_dir(name: str) -> str:
 def spark():
     session = build_session("local[4]", app_name="ledgerlake-tests", shuffle_partitions=4)
     session.sparkContext.setLogLevel("ERROR")
-    ensure_checkpoint_dir(session, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    if not checkpoint_dir(session):
+        ensure_checkpoint_dir(session, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     yield session
     session.stop()
 
