@@ -234,6 +234,11 @@ def department_month_movement(spark: SparkSession, source_dir: str) -> DataFrame
     return gold.department_month_movement(_enriched(_raw(spark, source_dir)))
 
 
+def posting_type_month_movement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Month-over-month movement of each posting type's entries and net amount per currency."""
+    return gold.posting_type_month_movement(_enriched(_raw(spark, source_dir)))
+
+
 def journal_balance_by_period(spark: SparkSession, source_dir: str) -> DataFrame:
     """Net amount per currency and month with the running balance."""
     return gold.journal_balance_by_period(silver.silver_journal_entry(_raw(spark, source_dir).journal_entry))

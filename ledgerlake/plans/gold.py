@@ -121,15 +121,14 @@ def journal_balance_by_period(entries: DataFrame) -> DataFrame:
     return monthly.withColumn("running_balance", F.sum("net_amount").over(running))
 
 
-def department_month_movement(enriched: DataFrame) -> DataFrame:
-    """Each department's entries and net amount per currency and month, against the month before.
+def month_movement(enriched: DataFrame, keys: list[str]) -> DataFrame:
+    """Entries and net amount per ``keys`` and month, against the calendar month before.
 
     ``previous_*`` are the same group's figures for the calendar month just
     before (NULL when it had no entries); the changes count a missing month as
     zero.  The window runs over the monthly aggregate, one row per month of a
     group.
     """
-    keys = ["department", "currency_code"]
     monthly = (enriched.withColumn("journal_month", month_start(F.col("journal_date")))
                .groupBy(*keys, "journal_month")
                .agg(F.count(F.lit(1)).alias("entry_count"), F.sum("amount").alias("net_amount")))
@@ -146,6 +145,20 @@ def department_month_movement(enriched: DataFrame) -> DataFrame:
                         F.col("net_amount") - F.coalesce(F.col("previous_net_amount"), F.lit(0.0))))
 
 
+DEPARTMENT_MOVEMENT_KEYS = ["department", "currency_code"]
+POSTING_TYPE_MOVEMENT_KEYS = ["posting_type_code", "posting_type_description", "currency_code"]
+
+
+def department_month_movement(enriched: DataFrame) -> DataFrame:
+    """Each department's month-over-month movement per currency."""
+    return month_movement(enriched, DEPARTMENT_MOVEMENT_KEYS)
+
+
+def posting_type_month_movement(enriched: DataFrame) -> DataFrame:
+    """Each posting type's month-over-month movement per currency (a skipped or doubled run shows)."""
+    return month_movement(enriched, POSTING_TYPE_MOVEMENT_KEYS)
+
+
 def journal_summary_change(before: DataFrame, after: DataFrame) -> DataFrame:
     """Count and total of each Gold group before and after a change.
 
@@ -212,21 +225,27 @@ SELECT currency_code, journal_month, entry_count, net_amount,
 FROM m
 """
 
-DEPARTMENT_MONTH_MOVEMENT_SQL = f"""
+def _month_movement_sql(keys: list[str]) -> str:
+    cols = ", ".join(keys)
+    same_group = " AND ".join(f"m.{k} IS NOT DISTINCT FROM p.{k}" for k in keys)
+    return f"""
 WITH m AS (
-  SELECT department, currency_code, CAST(date_trunc('month', journal_date) AS DATE) AS journal_month,
+  SELECT {cols}, CAST(date_trunc('month', journal_date) AS DATE) AS journal_month,
          COUNT(*)::BIGINT AS entry_count, SUM(amount) AS net_amount
   FROM ({JOURNAL_ENTRY_ENRICHED_SQL}) e GROUP BY ALL)
-SELECT m.department, m.currency_code, m.journal_month, m.entry_count, m.net_amount,
+SELECT {", ".join("m." + k for k in keys)}, m.journal_month, m.entry_count, m.net_amount,
        p.entry_count AS previous_entry_count, p.net_amount AS previous_net_amount,
        m.entry_count - COALESCE(p.entry_count, 0) AS entry_count_change,
        m.net_amount - COALESCE(p.net_amount, 0.0) AS net_amount_change
 FROM m LEFT JOIN m p
-  ON m.department IS NOT DISTINCT FROM p.department
- AND m.currency_code IS NOT DISTINCT FROM p.currency_code
+  ON {same_group}
  AND p.journal_month = CAST(m.journal_month - INTERVAL 1 MONTH AS DATE)
 """
 
+
+DEPARTMENT_MONTH_MOVEMENT_SQL = _month_movement_sql(DEPARTMENT_MOVEMENT_KEYS)
+POSTING_TYPE_MONTH_MOVEMENT_SQL = _month_movement_sql(POSTING_TYPE_MOVEMENT_KEYS)
+
 JOURNAL_SUMMARY_FOR_PERIOD_SQL = f"""
 SELECT * FROM ({JOURNAL_SUMMARY_SQL}) g
 WHERE journal_date BETWEEN DATE '2024-01-01' AND DATE '2024-03-31' AND currency_code = 'GBP'

@@ -41,6 +41,7 @@ CASES = {
                                        history.JOURNAL_SUMMARY_CURRENT_LABELS_SQL),
     "journal_balance_by_period": (jobs.journal_balance_by_period, gold.JOURNAL_BALANCE_BY_PERIOD_SQL),
     "department_month_movement": (jobs.department_month_movement, gold.DEPARTMENT_MONTH_MOVEMENT_SQL),
+    "posting_type_month_movement": (jobs.posting_type_month_movement, gold.POSTING_TYPE_MONTH_MOVEMENT_SQL),
     "journal_entry_enriched_as_of": (jobs.journal_entry_enriched_as_of,
                                      history.JOURNAL_ENTRY_ENRICHED_AS_OF_SQL),
     "journal_summary_deduplicated": (jobs.journal_summary_deduplicated,
