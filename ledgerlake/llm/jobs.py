@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import bpe, mixing, near_text, secrets, slots, toxicity, urls
+from ledgerlake.llm import (
+    archive, bpe, inner_products, mixing, near_text, near_vectors, secrets, slots, toxicity, urls)
 from ledgerlake.session import new_run_dir
 from ledgerlake.sources.raw import read_raw
 
@@ -71,3 +72,26 @@ def token_digests(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """The group of near-duplicates that every document belongs to."""
     return near_text.near_duplicates(read_raw(spark, source_dir, "documents"))
+
+
+def web_archive(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Archive every page, then find and read each capture through the index."""
+    pages, folder = read_raw(spark, source_dir, "pages"), new_run_dir(spark, "archive")
+    index = archive.write_index(archive.write_archives(pages, folder, "2025-01-01T00:00:00Z"), folder)
+    records = archive.read_records(archive.located(pages, index))
+    return records.select(F.col("page").alias("page_id"), F.col("bytes").alias("payload_bytes"),
+                          F.coalesce(F.sha1("payload"), "digest").alias("payload_digest"),
+                          F.col("type").alias("record_type"), "refers_to")
+
+
+def top_inner_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 5 largest inner products with all other vectors, in whole steps of 1/256, for every 50th id."""
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double"))
+    whole = read_raw(spark, source_dir, "embeddings").filter(inner_products.usable(F.col("embedding"))).select(
+        "vec_id", steps.alias("embedding"))
+    return inner_products.top_products(whole, F.col("vec_id") % 50 == 0).withColumn("score", F.col("score").cast("long"))
+
+
+def near_duplicate_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The links and the group of near-duplicates of every embedding."""
+    return near_vectors.near_duplicates(read_raw(spark, source_dir, "embeddings"))
