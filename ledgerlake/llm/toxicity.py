@@ -123,7 +123,7 @@ def _counts(taught: DataFrame) -> pd.DataFrame:
                                          ["slot", "toxic", "clean"])
 
     return (taught.select("text", "toxic").mapInArrow(count, "slot long, toxic long, clean long")
-            .groupBy("slot").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).toPandas())
+            .groupBy("slot").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).toArrow().to_pandas())
 
 
 def _line(values: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
@@ -182,7 +182,7 @@ def learned(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_RO
 
     apart = taught.filter("apart")
     steps = (apart.filter(~F.col("toxic")).select("text").mapInArrow(sample, "step int, n long")
-             .groupBy("step").agg(F.sum("n").alias("n")).toPandas())
+             .groupBy("step").agg(F.sum("n").alias("n")).toArrow().to_pandas())
     passages = steps["step"].isna()
     odds, n = (steps.loc[~passages, c].to_numpy(float) for c in ("step", "n"))
     rate = (steps.loc[passages, "n"].sum() + 1) / (n.sum() + 1000)
@@ -195,7 +195,7 @@ def learned(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_RO
                            for x in _by_text(batch.column("text"), shared.value, base)], pa.float64()),
                  batch.column("toxic")], ["evidence", "toxic"])
 
-    held = apart.select("text", "toxic").mapInArrow(weigh, "evidence double, toxic boolean").toPandas()
+    held = apart.select("text", "toxic").mapInArrow(weigh, "evidence double, toxic boolean").toArrow().to_pandas()
     slope, shift = _line(held["evidence"].to_numpy(float), held["toxic"].to_numpy(float)) if len(held) else (1.0, 0.0)
     return Model(tables, base, float(rate), decay, slope, shift)
 
