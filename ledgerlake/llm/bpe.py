@@ -1,6 +1,6 @@
 """Byte-level BPE: encode whole texts to token ids by merge ranks, and decode ids to bytes.
 
-Pairs wait in one bucket per merge rank; a bitmap in three levels finds the
+Pairs wait in one bucket per merge rank; a bitmap in two levels finds the
 lowest rank in use.  The work on a pre-token of n bytes thus grows with n log n,
 so text without spaces of any length is no special case.
 """
@@ -10,7 +10,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from heapq import heappop, heappush
 from itertools import chain
 
@@ -25,7 +25,7 @@ PATTERN = regex.compile(
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 
 #: Pre-tokens that a worker remembers; beyond it the memory starts anew.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 #: Longer pre-tokens are encoded each time rather than remembered.
 REMEMBERED_CHARS = 40
 
@@ -33,11 +33,12 @@ REMEMBERED_CHARS = 40
 class RankQueue:
     """Positions by rank, lowest rank first and leftmost first within it."""
 
+    __slots__ = ("_waiting", "_groups", "_used")
+
     def __init__(self, ranks: int):
         self._waiting: dict[int, list[int]] = {}
-        self._low = [0] * ((ranks >> 6) + 1)
-        self._mid = [0] * ((ranks >> 12) + 1)
-        self._top = 0
+        self._groups = [0] * ((ranks >> 8) + 1)  # a bit for each of 256 ranks in use
+        self._used = 0  # a bit for each group in use
 
     def push(self, rank: int, position: int) -> None:
         waiting = self._waiting.get(rank)
@@ -45,29 +46,44 @@ class RankQueue:
             heappush(waiting, position)
             return
         self._waiting[rank] = [position]
-        self._low[rank >> 6] |= 1 << (rank & 63)
-        self._mid[rank >> 12] |= 1 << (rank >> 6 & 63)
-        self._top |= 1 << (rank >> 12)
+        group = rank >> 8
+        self._groups[group] |= 1 << (rank & 255)
+        self._used |= 1 << group
 
     def pop(self) -> tuple[int, int] | None:
         """The next (rank, position), or None if nothing waits."""
-        if not self._top:
+        used = self._used
+        if not used:
             return None
-        top = (self._top & -self._top).bit_length() - 1
-        bits = self._mid[top]
-        mid = top << 6 | (bits & -bits).bit_length() - 1
-        bits = self._low[mid]
-        rank = mid << 6 | (bits & -bits).bit_length() - 1
+        lowest = used & -used
+        group = lowest.bit_length() - 1
+        bits = self._groups[group]
+        bit = bits & -bits
+        rank = group << 8 | bit.bit_length() - 1
         waiting = self._waiting[rank]
-        position = heappop(waiting)
-        if not waiting:
-            del self._waiting[rank]
-            self._low[mid] &= ~(1 << (rank & 63))
-            if not self._low[mid]:
-                self._mid[top] &= ~(1 << (mid & 63))
-                if not self._mid[top]:
-                    self._top &= ~(1 << top)
-        return rank, position
+        if len(waiting) > 1:
+            return rank, heappop(waiting)
+        del self._waiting[rank]
+        self._groups[group] = bits = bits ^ bit
+        if not bits:
+            self._used = used ^ lowest
+        return rank, waiting[0]
+
+
+class _Remembered(dict):
+    """Ids by pre-token, encoded when first asked for."""
+
+    def __init__(self, encode: Callable[[bytes], tuple[int, ...]]):
+        super().__init__()
+        self._encode = encode
+
+    def __missing__(self, piece: str) -> tuple[int, ...]:
+        ids = self._encode(piece.encode())
+        if len(piece) <= REMEMBERED_CHARS:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[piece] = ids
+        return ids
 
 
 class Codec:
@@ -76,53 +92,45 @@ class Codec:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self._queue = RankQueue(max(ranks.values(), default=0) + 1)
-        self._known: dict[str, tuple[int, ...]] = {}
+        self._known = _Remembered(self.encode_piece)
         self.tokens: list[bytes] = [b""] * (max(ranks.values(), default=-1) + 1)
         for token, rank in ranks.items():
             self.tokens[rank] = token
 
     def encode_piece(self, piece: bytes) -> tuple[int, ...]:
         """The ids of one pre-token."""
-        ranks, queue, n = self.ranks, self._queue, len(piece)
+        ranks, n = self.ranks, len(piece)
         if (whole := ranks.get(piece)) is not None:
             return (whole,)
+        rank_of, push, pop = ranks.get, self._queue.push, self._queue.pop
         after = list(range(1, n + 1))  # where the next symbol starts; 0: merged into an earlier one
         before = list(range(-1, n - 1))
         for i in range(n - 1):
-            if (rank := ranks.get(piece[i:i + 2])) is not None:
-                queue.push(rank, i)
-        while (lowest := queue.pop()) is not None:
+            if (rank := rank_of(piece[i:i + 2])) is not None:
+                push(rank, i)
+        while (lowest := pop()) is not None:
             rank, i = lowest
             middle = after[i]
             if not middle or middle == n:
                 continue
             end = after[middle]
-            if ranks.get(piece[i:end]) != rank:
+            if rank_of(piece[i:end]) != rank:
                 continue  # the pair has changed since
             after[i], after[middle] = end, 0
             if end < n:
                 before[end] = i
-                if (right := ranks.get(piece[i:after[end]])) is not None:
-                    queue.push(right, i)
-            if (left := before[i]) >= 0 and (rank := ranks.get(piece[left:end])) is not None:
-                queue.push(rank, left)
+                if (right := rank_of(piece[i:after[end]])) is not None:
+                    push(right, i)
+            if (left := before[i]) >= 0 and (rank := rank_of(piece[left:end])) is not None:
+                push(rank, left)
         ids, i = [], 0
         while i < n:
             ids.append(ranks[piece[i:after[i]]])
             i = after[i]
         return tuple(ids)
 
-    def _ids(self, piece: str) -> tuple[int, ...]:
-        if (ids := self._known.get(piece)) is None:
-            ids = self.encode_piece(piece.encode())
-            if len(piece) <= REMEMBERED_CHARS:
-                if len(self._known) >= REMEMBERED:
-                    self._known.clear()
-                self._known[piece] = ids
-        return ids
-
     def encode(self, text: str) -> np.ndarray:
-        return np.fromiter(chain.from_iterable(map(self._ids, PATTERN.findall(text))), np.int32)
+        return np.fromiter(chain.from_iterable(map(self._known.__getitem__, PATTERN.findall(text))), np.int32)
 
     def decode(self, ids: np.ndarray) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids.tolist()))
