@@ -364,3 +364,13 @@ SELECT journal_entry_id, journal_date, posting_type_id, cost_centre_id, amount,
        created_date, modified_date
 FROM journal_entry ORDER BY journal_entry_id, modified_date NULLS FIRST LIMIT 20
 """
+
+
+def suspected_double_postings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Postings that look booked twice under different ids."""
+    return history.suspected_double_postings(_raw(spark, source_dir).journal_entry)
+
+
+def unusual_entries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Entries far larger than is typical for their posting type and currency."""
+    return history.unusual_entries(_raw(spark, source_dir).journal_entry)

@@ -43,6 +43,37 @@ def journal_entry_latest(journal_entry: DataFrame) -> DataFrame:
     return latest_versions(journal_entry.select(*JOURNAL_COLUMNS), "journal_entry_id")
 
 
+def suspected_double_postings(journal_entry: DataFrame) -> DataFrame:
+    """Postings that look booked twice: one date, type, centre, currency and amount under several ids.
+
+    Only latest versions with an amount other than zero count, so re-sent copies
+    of one entry are no suspects.
+    """
+    same = ["journal_date", "posting_type_id", "cost_centre_id", "currency_code", "amount"]
+    return (journal_entry_latest(journal_entry).where("amount <> 0").groupBy(*same)
+            .agg(F.sort_array(F.collect_set("journal_entry_id")).alias("entry_ids"))
+            .where(F.size("entry_ids") > 1)
+            .select(*same, F.size("entry_ids").cast("long").alias("entry_count"), "entry_ids"))
+
+
+def unusual_entries(journal_entry: DataFrame, factor: float = 100.0) -> DataFrame:
+    """Entries over ``factor`` times the median absolute amount of their posting type and currency.
+
+    The median is exact: amounts are counted per value first, so the values of a
+    very common type are not held row by row.
+    """
+    facts = journal_entry_latest(journal_entry).where("amount <> 0 AND NOT isnan(amount)")
+    typical = (facts.groupBy("posting_type_id", "currency_code", F.abs("amount").alias("size"))
+               .agg(F.count(F.lit(1)).alias("n")).groupBy("posting_type_id", "currency_code")
+               .agg(F.percentile("size", F.lit(0.5), F.col("n")).alias("typical_amount"))
+               .withColumnsRenamed({"posting_type_id": "type_key", "currency_code": "currency_key"}))
+    return (facts.join(typical, F.col("posting_type_id").eqNullSafe(F.col("type_key"))
+                       & F.col("currency_code").eqNullSafe(F.col("currency_key")))
+            .where(F.abs("amount") > F.lit(factor) * F.col("typical_amount"))
+            .select("journal_entry_id", "journal_date", "posting_type_id", "cost_centre_id", "amount",
+                    "currency_code", "typical_amount"))
+
+
 def with_source_system(journal: DataFrame) -> DataFrame:
     """The ten merged-journal columns; rows without a sending system get NULL."""
     if "source_system" in journal.columns:
@@ -157,6 +188,21 @@ JOURNAL_ENTRY_LATEST_SQL = _latest_sql(
     "SELECT journal_entry_id, journal_date, posting_type_id, cost_centre_id, amount, currency_code, "
     "description, created_date, modified_date FROM journal_entry", "journal_entry_id")
 
+SUSPECTED_DOUBLE_POSTINGS_SQL = f"""
+SELECT journal_date, posting_type_id, cost_centre_id, currency_code, amount,
+       COUNT(DISTINCT journal_entry_id)::BIGINT AS entry_count,
+       list_sort(list(DISTINCT journal_entry_id)) AS entry_ids
+FROM ({JOURNAL_ENTRY_LATEST_SQL}) WHERE amount <> 0
+GROUP BY ALL HAVING COUNT(DISTINCT journal_entry_id) > 1
+"""
+
+UNUSUAL_ENTRIES_SQL = f"""
+SELECT journal_entry_id, journal_date, posting_type_id, cost_centre_id, amount, currency_code, typical_amount
+FROM (SELECT *, median(abs(amount)) OVER (PARTITION BY posting_type_id, currency_code) AS typical_amount
+      FROM ({JOURNAL_ENTRY_LATEST_SQL}) WHERE amount <> 0 AND NOT isnan(amount))
+WHERE abs(amount) > 100 * typical_amount
+"""
+
 MERGED_JOURNAL_SQL = _latest_sql(
     "SELECT journal_entry_id, journal_date, posting_type_id, cost_centre_id, amount, currency_code, "
     "description, created_date, modified_date, CAST(NULL AS VARCHAR) AS source_system FROM journal_entry "

@@ -12,7 +12,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,8 +32,6 @@ from ledgerlake.sources.catalog import (Layers, ensure_layers, ensure_namespace,
                                         promote_staging, publish_view, qualified, read_table,
                                         table_inventory, write_staging)
 
-log = logging.getLogger(__name__)
-
 SUMMARY_TABLE = "journal_summary_snapshot"
 PARTITIONED_JOURNAL_TABLE = "journal_entry_by_month"
 
@@ -54,11 +51,10 @@ def load_bronze(spark: SparkSession, df: DataFrame, table: str, layers: Layers,
     return overwrite_table(spark, typed, layers.bronze, table, fmt=fmt)
 
 
-def log_preview(df: DataFrame, table: str, n: int = 20) -> None:
-    """Log the first rows of a loaded table, as a quick look after loading."""
-    if log.isEnabledFor(logging.INFO):
-        rows = preview(df, n).collect()
-        log.info("%s: first %d rows\n%s", table, len(rows), "\n".join(map(str, rows)))
+def show_preview(df: DataFrame, table: str, n: int = 20) -> None:
+    """Print the first rows of a loaded table, as a quick look after loading."""
+    print(f"{table}: first rows")
+    preview(df, n).show(n)
 
 
 def bronze_load(spark: SparkSession, sources: Mapping[str, DataFrame], layers: Layers) -> DataFrame:
@@ -71,7 +67,7 @@ def bronze_load(spark: SparkSession, sources: Mapping[str, DataFrame], layers: L
     """
     for table in schemas.LOAD_ORDER:
         stored = load_bronze(spark, sources[table], table, layers)
-        log_preview(stored, table)
+        show_preview(stored, table)
     return table_inventory(spark, layers.bronze)
 
 

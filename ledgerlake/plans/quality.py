@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -176,36 +176,41 @@ def late_posted_entries(journal_entry: DataFrame, lag_days: int = DEFAULT_LAG_DA
             .where(F.col("lag_days_actual") > F.lit(lag_days)))
 
 
-# Accented letters and the plain letters they fold to when comparing labels.
+# Accented letters and the plain letters they are shown as; comparing labels doesn't depend on them.
 ACCENTED_LETTERS = "àáâãäåçèéêëìíîïñòóôõöøùúûüýÿÀÁÂÃÄÅÇÈÉÊËÌÍÎÏÑÒÓÔÕÖØÙÚÛÜÝ"
 PLAIN_LETTERS = "aaaaaaceeeeiiiinoooooouuuuyyAAAAAACEEEEIIIINOOOOOOUUUUY"
 LABEL_KINDS = ("department", "currency_code")
 
 
+def single_spaced(label: Column) -> Column:
+    """A label trimmed, with runs of white space of any kind made one space."""
+    return F.trim(F.regexp_replace(label, r"[\s\p{Z}\x{85}]+", " "))
+
+
 def folded_label(label: Column) -> Column:
-    """A label with accents folded, runs of white space made one space, trimmed, lower case."""
-    plain = F.translate(label, ACCENTED_LETTERS, PLAIN_LETTERS)
-    return F.lower(F.trim(F.regexp_replace(plain, r"\s+", " ")))
+    """How a label is shown beside its spellings: lower case, common accents folded."""
+    return F.lower(F.translate(single_spaced(label), ACCENTED_LETTERS, PLAIN_LETTERS))
 
 
 def label_variants(enriched: DataFrame, kinds: tuple[str, ...] = LABEL_KINDS) -> DataFrame:
     """Spellings of one label that differ only in case, spacing or accents.
 
-    Per label column (department, currency code) the enriched rows are first
-    reduced to one row per spelling (entry rows and amount, pre-aggregated),
-    so the rest of the job only sees distinct spellings.  Output: one row per
-    spelling whose folded form has two or more spellings.
+    One pass over the enriched rows reduces them to one row per spelling of each
+    label column (entry rows and amount), so the rest of the job only sees
+    distinct spellings.  They are compared as Unicode compares text without case
+    and accents.  Output: one row per spelling that has another; ``folded_label``
+    is the same for all spellings of a label.
     """
-    parts = []
-    for kind in kinds:
-        spellings = (enriched.where(F.col(kind).isNotNull()).groupBy(kind)
-                     .agg(F.count(F.lit(1)).alias("entry_rows"), F.sum("amount").alias("total_amount"))
-                     .select(F.lit(kind).alias("label_kind"), folded_label(F.col(kind)).alias("folded_label"),
-                             F.col(kind).alias("label"), "entry_rows", "total_amount"))
-        shared = (spellings.groupBy("label_kind", "folded_label").agg(F.count(F.lit(1)).alias("n"))
-                  .where(F.col("n") >= 2).drop("n"))
-        parts.append(spellings.join(shared, ["label_kind", "folded_label"], "left_semi"))
-    return _union_all(parts)
+    labels = F.explode(F.array(*[F.struct(F.lit(kind).alias("label_kind"), F.col(kind).alias("label"))
+                                 for kind in kinds]))
+    spellings = (enriched.select("amount", labels.alias("l")).select("l.*", "amount")
+                 .where(F.col("label").isNotNull()).groupBy("label_kind", "label")
+                 .agg(F.count(F.lit(1)).alias("entry_rows"), F.sum("amount").alias("total_amount")))
+    same = Window.partitionBy("label_kind", F.collate(single_spaced(F.col("label")), "UNICODE_CI_AI"))
+    return (spellings.withColumn("spellings", F.count(F.lit(1)).over(same))
+            .withColumn("folded_label", F.min(folded_label(F.col("label"))).over(same))
+            .where(F.col("spellings") >= 2)
+            .select("label_kind", "folded_label", "label", "entry_rows", "total_amount"))
 
 
 DRIFT_SCHEMA = "column_name string, status string, declared_type string, actual_type string"

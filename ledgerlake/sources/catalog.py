@@ -22,6 +22,7 @@ from ledgerlake.session import checkpoint_dir, new_run_dir
 log = logging.getLogger(__name__)
 
 STAGING_MARK = "__staging_"
+PREVIOUS_MARK = "__previous"
 # Table formats whose overwrite is a single atomic commit.
 TRANSACTIONAL_FORMATS = ("delta",)
 
@@ -104,15 +105,36 @@ def write_staging(spark: SparkSession, df: DataFrame, namespace: str, table: str
 
 
 def promote_staging(spark: SparkSession, namespace: str, staging: str, table: str) -> DataFrame:
-    """Replace ``table`` by the finished staging table; return the stored table."""
-    target = qualified(namespace, table)
-    spark.sql(f"DROP TABLE IF EXISTS {target}")
-    spark.sql(f"ALTER TABLE {qualified(namespace, staging)} RENAME TO {target}")
-    if any(c.isPartition for c in spark.catalog.listColumns(qualified(namespace, table))):
-        # The rename moves the folder, but partition entries keep the staging
+    """Replace ``table`` by the finished staging table; return the stored table.
+
+    The old table is moved aside, and dropped only once the new one has its
+    name, so a stop in between loses neither; ``finish_swap`` tidies up.
+    """
+    finish_swap(spark, namespace, table)
+    if table_exists(spark, namespace, table):
+        _rename(spark, namespace, table, table + PREVIOUS_MARK)
+    _rename(spark, namespace, staging, table)
+    finish_swap(spark, namespace, table)
+    return spark.table(qualified(namespace, table))
+
+
+def finish_swap(spark: SparkSession, namespace: str, table: str) -> None:
+    """End a replacement that stopped midway: the new table stays if it is in place, else the old one returns."""
+    previous = table + PREVIOUS_MARK
+    if not table_exists(spark, namespace, previous):
+        return
+    if table_exists(spark, namespace, table):
+        spark.sql(f"DROP TABLE IF EXISTS {qualified(namespace, previous)}")
+    else:
+        _rename(spark, namespace, previous, table)
+
+
+def _rename(spark: SparkSession, namespace: str, old: str, new: str) -> None:
+    spark.sql(f"ALTER TABLE {qualified(namespace, old)} RENAME TO {qualified(namespace, new)}")
+    if any(c.isPartition for c in spark.catalog.listColumns(qualified(namespace, new))):
+        # The rename moves the folder, but partition entries keep the old
         # paths; re-register the partitions from the new location.
-        spark.catalog.recoverPartitions(f"{namespace}.{table}")
-    return spark.table(target)
+        spark.catalog.recoverPartitions(f"{namespace}.{new}")
 
 
 def overwrite_table(spark: SparkSession, df: DataFrame, namespace: str, table: str, *,
@@ -145,11 +167,13 @@ def publish_view(spark: SparkSession, namespace: str, name: str, select_sql: str
 def list_tables(spark: SparkSession, namespace: str) -> list[str]:
     """Names of the tables and persistent views of a namespace (temporary views excluded).
 
+    Working tables of a replacement, running or stopped, are not listed.
     A missing namespace is an error.
     """
     if not spark.catalog.databaseExists(namespace):
         raise ValueError(f"namespace {namespace} does not exist")
-    return sorted(t.name for t in spark.catalog.listTables(namespace) if not t.isTemporary)
+    return sorted(t.name for t in spark.catalog.listTables(namespace) if not t.isTemporary
+                  and STAGING_MARK not in t.name and not t.name.endswith(PREVIOUS_MARK))
 
 
 def table_inventory(spark: SparkSession, namespace: str) -> DataFrame:

@@ -17,7 +17,7 @@ from ledgerlake import schemas
 from ledgerlake.plans.history import MERGED_COLUMNS
 from ledgerlake.plans.medallion import load_bronze
 from ledgerlake.session import new_run_dir
-from ledgerlake.sources.catalog import Layers, ensure_layers, read_table
+from ledgerlake.sources.catalog import Layers, ensure_layers, read_table, table_exists
 from ledgerlake.sources.raw import RawLedger
 from ledgerlake.streaming import journal
 
@@ -64,7 +64,7 @@ def silver_journal_entry_stream(spark: SparkSession, source_dir: str, layers: La
     chosen, ckpt = _setup(spark, layers, checkpoint_root, "silver-journal")
     run_to_end(journal.silver_journal(raw_table_stream(spark, source_dir, "journal_entry"),
                                       chosen.silver, ckpt))
-    return read_table(spark, chosen.silver, "journal_entry")
+    return read_table(spark, chosen.silver, journal.STREAMED_SILVER)
 
 
 def journal_entry_enriched_stream(spark: SparkSession, source_dir: str, layers: Layers | None = None,
@@ -74,7 +74,7 @@ def journal_entry_enriched_stream(spark: SparkSession, source_dir: str, layers:
     raw = RawLedger(spark, source_dir)
     run_to_end(journal.enrich_journal(raw_table_stream(spark, source_dir, "journal_entry"),
                                       raw.posting_type, raw.cost_centre, chosen.silver, ckpt))
-    return read_table(spark, chosen.silver, "journal_entry_enriched")
+    return read_table(spark, chosen.silver, journal.STREAMED_ENRICHED)
 
 
 def journal_summary_stream(spark: SparkSession, source_dir: str, layers: Layers | None = None,
@@ -84,15 +84,16 @@ def journal_summary_stream(spark: SparkSession, source_dir: str, layers: Layers
     raw = RawLedger(spark, source_dir)
     run_to_end(journal.summarise_journal(spark, raw_table_stream(spark, source_dir, "journal_entry"),
                                          raw.posting_type, raw.cost_centre, chosen.gold, ckpt))
-    return read_table(spark, chosen.gold, "journal_summary")
+    return read_table(spark, chosen.gold, journal.STREAMED_SUMMARY)
 
 
 def journal_entry_upsert_stream(spark: SparkSession, source_dir: str, layers: Layers | None = None,
                                 checkpoint_root: str | None = None) -> DataFrame:
-    """Store the facts, then merge the streamed later extract into them; return the table."""
+    """Store the facts unless they are stored, then merge the streamed later extract; return the table."""
     chosen, ckpt = _setup(spark, layers, checkpoint_root, "upsert-stream")
     raw = RawLedger(spark, source_dir)
-    load_bronze(spark, raw.journal_entry, "journal_entry", chosen)
+    if not table_exists(spark, chosen.bronze, "journal_entry"):
+        load_bronze(spark, raw.journal_entry, "journal_entry", chosen)
     changes = raw_table_stream(spark, source_dir, "journal_entry_update",
                                schema=schemas.JOURNAL_ENTRY_WITH_SOURCE)
     run_to_end(journal.upsert_journal_stream(spark, changes, chosen.bronze, ckpt))

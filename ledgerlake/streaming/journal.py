@@ -2,15 +2,15 @@
 
 Journal files are read as a file stream under the declared schema.  Progress
 is checkpointed in the given folder, so a stopped or failed query resumes
-where it left off.  Appends go to a file sink whose commit log makes each
-micro-batch land exactly once, and readers of the table see committed batches
-only; whole-table results (the running summary, the merged journal) are
-written per micro-batch by an idempotent replace, so a replayed batch changes
-nothing.
+where it left off.  Appends go to ordinary tables that batch jobs share, which
+record the last batch of each stream; whole-table results (the running summary,
+the merged journal) are written per micro-batch by an idempotent replace, so a
+replayed batch changes nothing.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,10 +20,17 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerlake import schemas
 from ledgerlake.operators.conform import conform
 from ledgerlake.plans.gold import journal_summary
-from ledgerlake.plans.journal_store import DEFAULT_ID_BUCKETS, merge_into_store
+from ledgerlake.plans.journal_store import DEFAULT_ID_BUCKETS, merge_into_store, table_properties
 from ledgerlake.plans.silver import (label_entries, silver_cost_centre, silver_journal_entry,
                                      silver_posting_type)
-from ledgerlake.sources.catalog import overwrite_table, qualified
+from ledgerlake.sources.catalog import overwrite_table, qualified, table_exists
+
+# Tables that streams keep, named apart from the views over the batch tables.
+STREAMED_SILVER = "journal_entry_streamed"
+STREAMED_ENRICHED = "journal_entry_enriched_streamed"
+STREAMED_SUMMARY = "journal_summary_streamed"
+# Table property under which each stream records its last batch.
+STREAM_PROPERTY = "ledgerlake.last_batch"
 
 
 def _nullable(schema: T.StructType) -> T.StructType:
@@ -58,10 +65,29 @@ def _trigger(writer, available_now: bool, processing_time: str | None):
 
 def append_to_table(stream: DataFrame, namespace: str, table: str, checkpoint: str, *,
                     available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-    """Append a stream to a Parquet table (created on first use), exactly once per batch."""
-    writer = (stream.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint))
-    return _trigger(writer, available_now, processing_time).toTable(qualified(namespace, table))
+    """Append a stream to a table, which batch jobs may have written and may go on writing.
+
+    The table is created on first use.  It records the last batch of each stream
+    (by checkpoint), so a batch that is replayed after a restart isn't appended
+    again; only a stop between an append and its record can repeat that batch.
+    """
+    name = qualified(namespace, table)
+    mark = f"{STREAM_PROPERTY}.{hashlib.sha256(checkpoint.encode()).hexdigest()[:16]}"
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if table_exists(spark, namespace, table):
+            if int(table_properties(spark, namespace, table).get(mark, -1)) >= batch_id:
+                return
+            batch.select(*spark.table(name).columns).write.insertInto(name)
+        else:
+            batch.write.format("parquet").saveAsTable(name)
+        spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{mark}' = '{batch_id}')")
+        # Batches run in a session of their own; the caller's still lists the earlier files.
+        stream.sparkSession.catalog.refreshTable(name)
+
+    return for_each_batch(stream, append, checkpoint, available_now=available_now,
+                          processing_time=processing_time)
 
 
 def for_each_batch(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, *,
@@ -84,7 +110,7 @@ def ingest_journal(stream: DataFrame, namespace: str, checkpoint: str, *,
 
 
 def silver_journal(stream: DataFrame, namespace: str, checkpoint: str, *,
-                   table: str = "journal_entry", **trigger) -> StreamingQuery:
+                   table: str = STREAMED_SILVER, **trigger) -> StreamingQuery:
     """Keep the Silver journal table up to date: rows with an amount are appended."""
     return append_to_table(silver_journal_entry(stream), namespace, table, checkpoint, **trigger)
 
@@ -95,7 +121,7 @@ def snapshot(df: DataFrame) -> DataFrame:
 
 
 def enrich_journal(stream: DataFrame, posting_type: DataFrame, cost_centre: DataFrame,
-                   namespace: str, checkpoint: str, *, table: str = "journal_entry_enriched",
+                   namespace: str, checkpoint: str, *, table: str = STREAMED_ENRICHED,
                    **trigger) -> StreamingQuery:
     """Label streamed entries against the lookup and dimension as they stand at start.
 
@@ -110,7 +136,7 @@ def enrich_journal(stream: DataFrame, posting_type: DataFrame, cost_centre: Data
 
 def summarise_journal(spark: SparkSession, stream: DataFrame, posting_type: DataFrame,
                       cost_centre: DataFrame, namespace: str, checkpoint: str, *,
-                      table: str = "journal_summary", **trigger) -> StreamingQuery:
+                      table: str = STREAMED_SUMMARY, **trigger) -> StreamingQuery:
     """Maintain the Gold summary as journal rows stream in.
 
     The aggregate keeps one state row per Gold group (no watermark: late rows

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from conftest import assert_same_bags, data_dir
 from ledgerlake import jobs, schemas
 from ledgerlake.plans import gold, medallion, silver
-from ledgerlake.sources.catalog import Layers, ensure_layers, read_table, table_inventory
+from ledgerlake.sources import catalog
+from ledgerlake.sources.catalog import (Layers, ensure_layers, overwrite_table, read_table,
+                                        table_inventory)
 from ledgerlake.sources.raw import RawLedger
 
 
@@ -227,3 +229,27 @@ def test_gold_view_equals_dataframe_summary(spark, raw, layers, exact_cents):
     assert view.columns == frame.columns
     assert view.schema.simpleString() == frame.schema.simpleString()
     assert_same_bags(view.collect(), frame.collect())
+
+
+@pytest.mark.parametrize("stop_at", [1, 2])
+def test_a_stopped_replacement_loses_no_table(spark, monkeypatch, stop_at):
+    """Stop before each catalog change of a swap: a rerun finishes it, and only the table is listed."""
+    layers = Layers.fresh(spark, "swap")
+    ensure_layers(spark, layers)
+    overwrite_table(spark, spark.range(3), layers.bronze, "t")
+    calls, real = [], catalog._rename
+
+    def stopping(*args):
+        calls.append(args)
+        if len(calls) == stop_at:
+            raise KeyboardInterrupt
+        real(*args)
+
+    monkeypatch.setattr(catalog, "_rename", stopping)
+    with pytest.raises(KeyboardInterrupt):
+        overwrite_table(spark, spark.range(5), layers.bronze, "t")
+    monkeypatch.setattr(catalog, "_rename", real)
+    catalog.finish_swap(spark, layers.bronze, "t")
+    assert read_table(spark, layers.bronze, "t").count() == 3
+    assert overwrite_table(spark, spark.range(7), layers.bronze, "t").count() == 7
+    assert catalog.list_tables(spark, layers.bronze) == ["t"]

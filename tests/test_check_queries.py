@@ -36,6 +36,8 @@ CASES = {
     "cost_centre_current": (jobs.cost_centre_current, history.COST_CENTRE_CURRENT_SQL),
     "journal_entry_latest": (jobs.journal_entry_latest, history.JOURNAL_ENTRY_LATEST_SQL),
     "posting_type_current": (jobs.posting_type_current, history.POSTING_TYPE_CURRENT_SQL),
+    "suspected_double_postings": (jobs.suspected_double_postings, history.SUSPECTED_DOUBLE_POSTINGS_SQL),
+    "unusual_entries": (jobs.unusual_entries, history.UNUSUAL_ENTRIES_SQL),
     "label_variants": (jobs.label_variants, quality.LABEL_VARIANTS_SQL),
     "journal_summary_current_labels": (jobs.journal_summary_current_labels,
                                        history.JOURNAL_SUMMARY_CURRENT_LABELS_SQL),

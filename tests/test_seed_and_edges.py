@@ -197,3 +197,14 @@ def test_department_month_movement_with_gap_and_null_department(spark):
         (None, D(2024, 1, 1)): (1, 1.0, None, None, 1, 1.0),
         (None, D(2024, 2, 1)): (1, -1.0, 1, 1.0, 0, -2.0),
     }
+
+
+def test_label_variants_beyond_common_accents(spark):
+    """Letters, combining accents and spaces that no list of accents covers."""
+    from ledgerlake.plans.quality import label_variants
+    labels = ["\u0141\u00f3d\u017a", "lodz", "Ope\u0301ra", "opera", "a\u00a0b", "A b", "alone", None]
+    df = spark.createDataFrame([(x, "GBP", 1.0) for x in labels], "department string, currency_code string, amount double")
+    got = {}
+    for r in label_variants(df).collect():
+        got.setdefault(r.folded_label, set()).add(r.label)
+    assert sorted(map(sorted, got.values())) == sorted(map(sorted, [labels[:2], labels[2:4], labels[4:6]]))

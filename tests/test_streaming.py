@@ -13,7 +13,7 @@ from ledgerlake import schemas
 from ledgerlake.plans import gold, history, medallion, silver
 from ledgerlake.sources.catalog import Layers, ensure_layers, read_table
 from ledgerlake.sources.raw import RawLedger
-from ledgerlake.streaming import journal
+from ledgerlake.streaming import jobs, journal
 from ledgerlake.streaming.jobs import run_to_end
 
 PARTS = 4
@@ -91,11 +91,11 @@ def test_silver_and_enriched_streams(spark, raw, landing):
     run_to_end(journal.silver_journal(stream_of(spark, folder), layers.silver, ckpt + "-silver"))
     drop_last_commit(ckpt + "-silver")
     run_to_end(journal.silver_journal(stream_of(spark, folder), layers.silver, ckpt + "-silver"))
-    assert_same_bags(read_table(spark, layers.silver, "journal_entry").collect(),
+    assert_same_bags(read_table(spark, layers.silver, "journal_entry_streamed").collect(),
                      silver.silver_journal_entry(raw.journal_entry).collect())
     run_to_end(journal.enrich_journal(stream_of(spark, folder), raw.posting_type, raw.cost_centre,
                                       layers.silver, ckpt + "-enriched"))
-    assert_same_bags(read_table(spark, layers.silver, "journal_entry_enriched").collect(),
+    assert_same_bags(read_table(spark, layers.silver, "journal_entry_enriched_streamed").collect(),
                      silver.journal_entry_enriched(raw.journal_entry, raw.posting_type,
                                                    raw.cost_centre).collect())
 
@@ -113,7 +113,7 @@ def test_summary_stream_counts_late_rows(spark, raw, landing):
                                          raw.cost_centre, layers.gold, ckpt))
     expected = gold.journal_summary(silver.journal_entry_enriched(
         raw.journal_entry, raw.posting_type, raw.cost_centre))
-    assert_same_bags(read_table(spark, layers.gold, "journal_summary").collect(), expected.collect())
+    assert_same_bags(read_table(spark, layers.gold, "journal_summary_streamed").collect(), expected.collect())
 
 
 def test_upsert_stream_any_batching_equals_batch_merge(spark, raw):
@@ -135,3 +135,26 @@ def test_upsert_stream_any_batching_equals_batch_merge(spark, raw):
         stored = read_table(spark, layers.bronze, "journal_entry")
         assert "id_bucket" in stored.columns
         assert_same_bags(stored.select(*history.MERGED_COLUMNS).collect(), expected)
+
+
+def test_batch_and_stream_share_the_bronze_table(spark):
+    """Rows of a batch load stay when a stream appends; a second run with the same layers changes nothing."""
+    source = data_dir("sf0.001")
+    raw = RawLedger(spark, source)
+    layers = Layers.fresh(spark, "shared")
+    sources = {t: raw.table(t) for t in ("posting_type", "cost_centre", "journal_entry")}
+    medallion.ledger_refresh(spark, sources, layers)
+    before = raw.journal_entry.count()
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for job in (jobs.journal_entry_stream_ingest, jobs.silver_journal_entry_stream,
+                jobs.journal_entry_enriched_stream, jobs.journal_summary_stream):
+        first = job(spark, source, layers, root).count()
+        assert job(spark, source, layers, root).count() == first
+    assert read_table(spark, layers.bronze, "journal_entry").count() == 2 * before
+
+
+def test_upserts_stay_when_the_job_runs_again(spark):
+    layers = Layers.fresh(spark, "upserts")
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    first = jobs.journal_entry_upsert_stream(spark, data_dir("sf0.001"), layers, root).collect()
+    assert_same_bags(jobs.journal_entry_upsert_stream(spark, data_dir("sf0.001"), layers, root).collect(), first)
