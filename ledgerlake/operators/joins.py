@@ -3,16 +3,9 @@
 A dimension is broadcast only after its filtered, projected rows have been
 measured (one aggregate over the dimension) and found under a byte limit, so
 what is broadcast never grows past that limit.  A larger dimension is joined
-by shuffle, with two protections against skew on the fact side:
-
-* keys that hold more than ``rows_per_task`` fact rows are salted: their fact
-  rows are spread over several join partitions by a hash of the row, and the
-  matching dimension rows are copied to each of those partitions;
-* NULL keys, which never match, are counted and spread the same way instead
-  of all landing in the one partition that hashes NULL.
-
-The salt is a hash of the row's values, not a random number, so a recomputed
-task after an executor loss sends every row to the same place again.
+by shuffle.  Adaptive execution splits the partition of a key that holds a large
+share of the facts, NULL and exact copies included, over several tasks, so the
+join reads no more columns than the query needs.
 """
 
 from __future__ import annotations
@@ -26,15 +19,10 @@ from pyspark.sql import types as T
 
 # Largest measured dimension that is broadcast to every executor.
 DEFAULT_BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
-# Fact rows per key above which a key is treated as hot and salted.
-DEFAULT_ROWS_PER_TASK = 2_000_000
 # Bytes added per row on top of the values when measuring (row header, offsets).
 ROW_OVERHEAD_BYTES = 16
 
-_SALT = "__salt"
-_SALTS = "__salts"
-_HOT_ROWS = "__hot_rows"
-_HOT_KEY = "__hot_key"
+_VERSION_KEY = "__version_key"
 
 
 @dataclass(frozen=True)
@@ -78,70 +66,15 @@ def fits_broadcast(df: DataFrame, limit_bytes: int = DEFAULT_BROADCAST_LIMIT_BYT
     return limit_bytes > 0 and measure(df).bytes <= limit_bytes
 
 
-def hot_keys(fact: DataFrame, key: str, rows_per_task: int) -> DataFrame:
-    """Keys holding more than ``rows_per_task`` fact rows, with the number of salts each needs.
-
-    NULL is counted as a key of its own: NULL keys never match, but they would
-    otherwise all land in the one partition that hashes NULL.  The count is
-    pre-aggregated on the map side, so only one row per key and partition is
-    shuffled.  The result has at most ``rows / rows_per_task`` rows, which is
-    the bound that makes broadcasting it safe.
-    """
-    return (fact.groupBy(key).agg(F.count(F.lit(1)).alias(_HOT_ROWS))
-            .where(F.col(_HOT_ROWS) > F.lit(rows_per_task))
-            .select(key, F.ceil(F.col(_HOT_ROWS) / F.lit(rows_per_task)).cast("int").alias(_SALTS)))
-
-
-def salted_left_join(fact: DataFrame, dim: DataFrame, key: str, *,
-                     rows_per_task: int = DEFAULT_ROWS_PER_TASK,
-                     hot: DataFrame | None = None) -> DataFrame:
-    """Shuffle left join on ``key`` with hot keys (NULL included) spread out.
-
-    ``hot`` is the output of ``hot_keys``; pass it when ``fact`` is itself the
-    result of earlier joins, so that keys are counted on the original rows
-    instead of recomputing those joins.
-    """
-    hot = hot if hot is not None else hot_keys(fact, key, rows_per_task)
-    hot_fact = F.broadcast(hot.withColumnRenamed(key, _HOT_KEY))
-    row_hash = F.xxhash64(*[F.col(c) for c in fact.columns])
-    salt = F.when(F.col(_SALTS).isNotNull(), F.pmod(row_hash, F.col(_SALTS))).otherwise(F.lit(0)).cast("int")
-    fact_salted = (fact.join(hot_fact, F.col(key).eqNullSafe(F.col(_HOT_KEY)), "left")
-                   .withColumn(_SALT, salt).drop(_SALTS, _HOT_KEY))
-    dim_salted = (dim.join(F.broadcast(hot), key, "left")
-                  .withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.coalesce(F.col(_SALTS), F.lit(1)) - 1)))
-                  .drop(_SALTS))
-    joined = fact_salted.join(dim_salted, [key, _SALT], "left")
-    return joined.select(*fact.columns, *[c for c in dim.columns if c != key])
-
-
-def _left_join(fact: DataFrame, side: DataFrame, key: str, columns: Sequence[str], *,
-               broadcastable: bool, rows_per_task: int, key_source: DataFrame | None) -> DataFrame:
-    if broadcastable:
-        return fact.join(F.broadcast(side), key, "left").select(*fact.columns, *columns)
-    if fact.isStreaming:
-        # A stream cannot be pre-counted for hot keys; a stream-static shuffle
-        # join keeps each micro-batch's work proportional to the batch.
-        return fact.join(side, key, "left").select(*fact.columns, *columns)
-    hot = hot_keys(key_source if key_source is not None else fact, key, rows_per_task)
-    return salted_left_join(fact, side, key, rows_per_task=rows_per_task, hot=hot)
-
-
 def lookup(fact: DataFrame, dim: DataFrame, key: str, columns: Sequence[str], *,
-           broadcast_limit_bytes: int = DEFAULT_BROADCAST_LIMIT_BYTES,
-           rows_per_task: int = DEFAULT_ROWS_PER_TASK,
-           key_source: DataFrame | None = None) -> DataFrame:
+           broadcast_limit_bytes: int = DEFAULT_BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Left outer equi-join of ``fact`` to ``dim`` on ``key``, adding ``columns``.
 
     Every fact row is kept; facts with no match (NULL, unknown or filtered-out
     keys) get NULL attributes, and several matching dimension rows repeat the
-    fact.  The key column in the output is the fact's.  ``key_source`` holds
-    the rows to count hot keys on when ``fact`` is derived from them by joins
-    that do not change the key.
+    fact.  The key column in the output is the fact's.
     """
-    side = dim.select(key, *columns)
-    broadcastable = broadcast_limit_bytes > 0 and measure(side).bytes <= broadcast_limit_bytes
-    return _left_join(fact, side, key, columns, broadcastable=broadcastable,
-                      rows_per_task=rows_per_task, key_source=key_source)
+    return enrich(fact, [Lookup(dim, key, tuple(columns))], broadcast_limit_bytes=broadcast_limit_bytes)
 
 
 @dataclass(frozen=True)
@@ -153,21 +86,19 @@ class Lookup:
 
 
 def enrich(fact: DataFrame, lookups: Sequence[Lookup], *,
-           broadcast_limit_bytes: int = DEFAULT_BROADCAST_LIMIT_BYTES,
-           rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
+           broadcast_limit_bytes: int = DEFAULT_BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Chain left lookups from one fact to several already-filtered dimensions.
 
     All dimensions are measured together in one job; each is then broadcast or
-    joined by salted shuffle on its own size.  Hot keys are counted on the
-    original fact rows.
+    joined by shuffle on its own size.
     """
     sides = [lk.dim.select(lk.key, *lk.columns) for lk in lookups]
     sizes = measure_many(sides) if broadcast_limit_bytes > 0 else [None] * len(sides)
     out = fact
     for lk, side, size in zip(lookups, sides, sizes):
-        out = _left_join(out, side, lk.key, lk.columns,
-                         broadcastable=size is not None and size.bytes <= broadcast_limit_bytes,
-                         rows_per_task=rows_per_task, key_source=fact)
+        if size is not None and size.bytes <= broadcast_limit_bytes:
+            side = F.broadcast(side)
+        out = out.join(side, lk.key, "left").select(*out.columns, *lk.columns)
     return out
 
 
@@ -177,32 +108,17 @@ def _in_range(date: Column, valid_from: Column, valid_to: Column) -> Column:
 
 def lookup_as_of(fact: DataFrame, versions: DataFrame, key: str, date: str, columns: Sequence[str], *,
                  valid_from: str = "valid_from", valid_to: str = "valid_to",
-                 broadcast_limit_bytes: int = DEFAULT_BROADCAST_LIMIT_BYTES,
-                 rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
+                 broadcast_limit_bytes: int = DEFAULT_BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Left join of ``fact`` to the version(s) of its ``key`` valid on its ``date``.
 
     ``versions`` holds one row per version with a half-open validity range
     ``[valid_from, valid_to)``; NULL bounds are open.  The join is an
     equi-join on the key with the range as a join condition, so each fact row
     is only ever paired with the versions of its own key.  The versions are
-    broadcast when measured small; otherwise hot keys are salted as in
-    ``salted_left_join`` and the range is checked after the shuffle.
+    broadcast when measured small.
     """
-    side = versions.select(key, valid_from, valid_to, *columns)
-    fact_date = F.col(date)
-    if broadcast_limit_bytes > 0 and measure(side).bytes <= broadcast_limit_bytes:
-        dim = F.broadcast(side.withColumnRenamed(key, _HOT_KEY))
-        cond = (F.col(key) == F.col(_HOT_KEY)) & _in_range(fact_date, F.col(valid_from), F.col(valid_to))
-        return fact.join(dim, cond, "left").select(*fact.columns, *columns)
-    hot = hot_keys(fact, key, rows_per_task)
-    row_hash = F.xxhash64(*[F.col(c) for c in fact.columns])
-    salt = F.when(F.col(_SALTS).isNotNull(), F.pmod(row_hash, F.col(_SALTS))).otherwise(F.lit(0)).cast("int")
-    fact_salted = (fact.join(F.broadcast(hot.withColumnRenamed(key, "__hk")),
-                             F.col(key).eqNullSafe(F.col("__hk")), "left")
-                   .withColumn(_SALT, salt).drop(_SALTS, "__hk"))
-    dim_salted = (side.join(F.broadcast(hot), key, "left")
-                  .withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.coalesce(F.col(_SALTS), F.lit(1)) - 1)))
-                  .drop(_SALTS).withColumnRenamed(key, _HOT_KEY).withColumnRenamed(_SALT, "__dim_salt"))
-    cond = ((F.col(key) == F.col(_HOT_KEY)) & (F.col(_SALT) == F.col("__dim_salt"))
-            & _in_range(fact_date, F.col(valid_from), F.col(valid_to)))
-    return fact_salted.join(dim_salted, cond, "left").select(*fact.columns, *columns)
+    side = versions.select(F.col(key).alias(_VERSION_KEY), valid_from, valid_to, *columns)
+    if fits_broadcast(side, broadcast_limit_bytes):
+        side = F.broadcast(side)
+    valid = (F.col(key) == F.col(_VERSION_KEY)) & _in_range(F.col(date), F.col(valid_from), F.col(valid_to))
+    return fact.join(side, valid, "left").select(*fact.columns, *columns)

@@ -37,7 +37,6 @@ ID_BUCKET = "id_bucket"
 # a merge that touches a bucket rewrites a bounded amount of data.
 ROWS_PER_BUCKET = 2_000_000
 MIN_ID_BUCKETS = 16
-MAX_ID_BUCKETS = 16_384
 DEFAULT_ID_BUCKETS = None
 LATEST_PROPERTY = "ledgerlake.latest_versions"
 BUCKETS_PROPERTY = "ledgerlake.id_buckets"
@@ -49,9 +48,9 @@ def id_bucket(key: Column, buckets: int) -> Column:
 
 
 def choose_buckets(rows: int) -> int:
-    """Buckets for a journal of ``rows`` rows: ~ROWS_PER_BUCKET each, within the limits."""
+    """Buckets for a journal of ``rows`` rows: ~ROWS_PER_BUCKET each, but at least MIN_ID_BUCKETS."""
     wanted = -(-rows // ROWS_PER_BUCKET)
-    return max(MIN_ID_BUCKETS, min(MAX_ID_BUCKETS, wanted))
+    return max(MIN_ID_BUCKETS, wanted)
 
 
 def table_properties(spark: SparkSession, namespace: str, table: str) -> dict[str, str]:

@@ -190,23 +190,15 @@ def changed_dates(before: DataFrame, after: DataFrame, columns=tuple(JOURNAL_COL
             .where(F.col("__net") != 0).select(date_column).distinct())
 
 
-# Largest key list turned into a literal IN filter, which reaches the Parquet
-# scan and skips row groups by their statistics.
-MAX_LITERAL_KEYS = 10_000
-
-
 def _restrict(df: DataFrame, keys: DataFrame, key: str, how: str) -> DataFrame:
-    """Rows of ``df`` whose ``key`` is (semi) or is not (anti) among ``keys``.
+    """Rows of ``df`` whose ``key`` is (left_semi) or is not (left_anti) among ``keys``.
 
-    A short key list (at most ``MAX_LITERAL_KEYS``, counted first) becomes an
-    IN filter pushed into the scan; a longer one is joined, broadcast only when
-    measured small.
+    For a semi join the range of the keys is a filter that reaches the Parquet
+    scan, which skips row groups outside it by their statistics.
     """
-    limited = keys.limit(MAX_LITERAL_KEYS + 1).collect()
-    if len(limited) <= MAX_LITERAL_KEYS:
-        values = [r[0] for r in limited]
-        inside = F.col(key).isin(values)
-        return df.where(inside if how == "left_semi" else ~inside | F.col(key).isNull())
+    if how == "left_semi":
+        least, most = keys.agg(F.min(key), F.max(key)).first()
+        df = df.where(F.col(key).between(F.lit(least), F.lit(most)))
     side = F.broadcast(keys) if fits_broadcast(keys) else keys
     return df.join(side, key, how).select(*df.columns)
 

@@ -17,7 +17,7 @@ from ledgerlake import schemas
 from ledgerlake.functions.dates import days_between_utc, timestamp_literal, whole_seconds_between
 from ledgerlake.functions.status import MATCHED, freshness_status, key_status
 from ledgerlake.operators.filters import require_present
-from ledgerlake.operators.joins import DEFAULT_BROADCAST_LIMIT_BYTES, DEFAULT_ROWS_PER_TASK, lookup
+from ledgerlake.operators.joins import DEFAULT_BROADCAST_LIMIT_BYTES, lookup
 from ledgerlake.operators.versions import duplicate_profile
 from ledgerlake.plans.gold import JOURNAL_SUMMARY_SQL
 from ledgerlake.plans.silver import JOURNAL_ENTRY_ENRICHED_SQL, SILVER_JOURNAL_ENTRY_SQL
@@ -91,8 +91,7 @@ def key_presence(dim: DataFrame, key: str, prefix: str) -> DataFrame:
 
 
 def label_status(journal_entry: DataFrame, posting_type: DataFrame, cost_centre: DataFrame, *,
-                 broadcast_limit_bytes: int = DEFAULT_BROADCAST_LIMIT_BYTES,
-                 rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
+                 broadcast_limit_bytes: int = DEFAULT_BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Kept entries (non-NULL amount) with the reason each dimension does or does not label them.
 
     Each dimension is first reduced to one row per id, so the lookups cannot
@@ -101,7 +100,7 @@ def label_status(journal_entry: DataFrame, posting_type: DataFrame, cost_centre:
     entries = require_present(journal_entry, ["amount"]).select(
         "journal_entry_id", "journal_date", "posting_type_id", "cost_centre_id", "amount",
         "currency_code")
-    opts = dict(broadcast_limit_bytes=broadcast_limit_bytes, rows_per_task=rows_per_task)
+    opts = dict(broadcast_limit_bytes=broadcast_limit_bytes)
     out = lookup(entries, key_presence(posting_type, "posting_type_id", "pt"), "posting_type_id",
                  ["pt_found", "pt_active"], **opts)
     out = lookup(out, key_presence(cost_centre, "cost_centre_id", "cc"), "cost_centre_id",

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from ledgerlake import schemas
 from ledgerlake.operators.conform import project
 from ledgerlake.operators.filters import active_only, lacking, require_present
-from ledgerlake.operators.joins import DEFAULT_BROADCAST_LIMIT_BYTES, DEFAULT_ROWS_PER_TASK, Lookup, enrich
+from ledgerlake.operators.joins import DEFAULT_BROADCAST_LIMIT_BYTES, Lookup, enrich
 
 POSTING_TYPE_COLUMNS = schemas.column_names(schemas.POSTING_TYPE)
 COST_CENTRE_COLUMNS = schemas.column_names(schemas.COST_CENTRE)
@@ -41,13 +41,12 @@ def excluded_journal_entries(journal_entry: DataFrame) -> DataFrame:
 
 
 def label_entries(entries: DataFrame, posting_types: DataFrame, cost_centres: DataFrame, *,
-                  broadcast_limit_bytes: int = DEFAULT_BROADCAST_LIMIT_BYTES,
-                  rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
+                  broadcast_limit_bytes: int = DEFAULT_BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Star join of already-filtered Silver inputs into the twelve enriched columns."""
     joined = enrich(entries, [
         Lookup(posting_types, "posting_type_id", ("posting_type_code", "posting_type_description")),
         Lookup(cost_centres, "cost_centre_id", ("cost_centre_code", "cost_centre_name", "department")),
-    ], broadcast_limit_bytes=broadcast_limit_bytes, rows_per_task=rows_per_task)
+    ], broadcast_limit_bytes=broadcast_limit_bytes)
     return project(joined, schemas.ENRICHED_COLUMNS)
 
 

@@ -1,4 +1,4 @@
-"""Plans and the paths taken at scale: size-checked broadcasts, salted shuffle joins,
+"""Plans and the paths taken at scale: size-checked broadcasts, shuffle joins,
 approximate aggregates within their stated error."""
 
 from __future__ import annotations
@@ -7,9 +7,10 @@ import math
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import assert_same_bags, data_dir, duck_for
-from ledgerlake.operators.joins import hot_keys, measure
+from ledgerlake.operators.joins import lookup, measure
 from ledgerlake.plans import gold, quality, silver
 from ledgerlake.sources.raw import RawLedger
 
@@ -56,21 +57,52 @@ def no_auto_broadcast(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
 
 
-def test_salted_join_equals_broadcast_join(raw, no_auto_broadcast):
+def test_shuffle_join_equals_broadcast_join(raw, no_auto_broadcast):
     args = (raw.journal_entry, raw.posting_type, raw.cost_centre)
-    hot = hot_keys(silver.silver_journal_entry(raw.journal_entry), "cost_centre_id", 500).collect()
-    assert any(r["cost_centre_id"] == 1000 and r["__salts"] > 1 for r in hot)
-    assert any(r["cost_centre_id"] is None and r["__salts"] > 1 for r in hot)
-    salted = silver.journal_entry_enriched(*args, broadcast_limit_bytes=0, rows_per_task=500)
-    plan = physical_plan(salted)
-    assert "SortMergeJoin" in plan and "xxhash64" in plan
-    assert_same_bags(salted.collect(), silver.journal_entry_enriched(*args).collect())
+    shuffled = silver.journal_entry_enriched(*args, broadcast_limit_bytes=0)
+    assert physical_plan(shuffled).count("SortMergeJoin") == 2
+    assert_same_bags(shuffled.collect(), silver.journal_entry_enriched(*args).collect())
 
 
-def test_salted_label_status_equals_broadcast(raw, no_auto_broadcast):
+def test_shuffle_join_reads_only_needed_columns(raw, no_auto_broadcast):
+    plan = physical_plan(gold.journal_summary(silver.journal_entry_enriched(
+        raw.journal_entry, raw.posting_type, raw.cost_centre, broadcast_limit_bytes=0)))
+    assert "SortMergeJoin" in plan
+    for unused in ("journal_entry_id", ",description:string", "created_date", "cost_centre_name"):
+        assert unused not in plan
+
+
+def test_label_status_by_shuffle_equals_broadcast(raw, no_auto_broadcast):
     args = (raw.journal_entry, raw.posting_type, raw.cost_centre)
-    salted = quality.unmatched_summary(*args, broadcast_limit_bytes=0, rows_per_task=500)
-    assert_same_bags(salted.collect(), quality.unmatched_summary(*args).collect())
+    shuffled = quality.unmatched_summary(*args, broadcast_limit_bytes=0)
+    assert_same_bags(shuffled.collect(), quality.unmatched_summary(*args).collect())
+
+
+@pytest.mark.parametrize("hot", [7, None])
+def test_copies_of_one_key_are_joined_by_several_tasks(spark, no_auto_broadcast, hot):
+    """Half of the facts are exact copies with one key, or with none."""
+    small = {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
+             "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+             "spark.sql.shuffle.partitions": "8"}
+    old = {k: spark.conf.get(k, None) for k in small}
+    try:
+        for k, v in small.items():
+            spark.conf.set(k, v)
+        copy = F.col("id") % 2 == 0
+        fact = spark.range(0, 400_000, 1, 8).select(
+            F.when(copy, F.lit(hot).cast("long")).otherwise(F.col("id") % 1000).alias("k"),
+            F.when(copy, 0).otherwise(F.col("id")).alias("v"))
+        dim = spark.range(1000).select(F.col("id").alias("k"), F.col("id").cast("string").alias("name"))
+        joined = lookup(fact, dim, "k", ["name"], broadcast_limit_bytes=0)
+        copies = joined.where(F.col("k").eqNullSafe(F.lit(hot)) & (F.col("v") == 0))
+        tasks = joined.withColumn("task", F.spark_partition_id()).where(
+            F.col("k").eqNullSafe(F.lit(hot))).select("task").distinct().count()
+        assert tasks > 1
+        assert copies.count() == 200_000
+    finally:
+        for k, v in old.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
 
 
 def test_amount_quantiles_within_rank_error(raw):
