@@ -21,11 +21,16 @@ def finite_or_null(amount: Column) -> Column:
     return F.when(~F.isnan(amount), amount)
 
 
+def infinite_or_null(amount: Column) -> Column:
+    """Only infinite amounts stay."""
+    return F.when(F.abs(amount) == float("inf"), amount)
+
+
 def cents(amount: Column) -> Column:
     """Round to whole cents, half away from zero, from the shortest decimal form.
 
     Spark casts a double to decimal through its shortest decimal representation
-    and rounds half up (away from zero), so ``1.005`` becomes ``1.01``.  NaN
-    becomes NULL.
+    and rounds half up (away from zero), so ``1.005`` becomes ``1.01``.  NaN and
+    infinite amounts have no cents and become NULL.
     """
-    return finite_or_null(amount).cast(f"decimal({CENT_PRECISION},{CENT_SCALE})")
+    return F.when(F.abs(amount) < float("inf"), amount).cast(f"decimal({CENT_PRECISION},{CENT_SCALE})")

@@ -12,9 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.money import cents
+from ledgerlake.functions.money import cents, infinite_or_null
 
 _CENTS = "__cents"
+_INFINITE = "__infinite"
 
 
 def summarise(df: DataFrame, keys: Sequence[str], amount: str = "amount", *,
@@ -26,7 +27,8 @@ def summarise(df: DataFrame, keys: Sequence[str], amount: str = "amount", *,
     NaN.  With ``exact_cents`` every amount is first taken to whole cents as a
     decimal (NaN becomes NULL and is skipped): the total is an exact decimal sum,
     independent of row order, and the mean is that total over the number of
-    amounts; all measures are returned as double.
+    amounts; all measures are returned as double.  An infinite amount makes the
+    measures infinite, as in the plain summary.
     """
     if not exact_cents:
         a = F.col(amount)
@@ -37,15 +39,16 @@ def summarise(df: DataFrame, keys: Sequence[str], amount: str = "amount", *,
             F.min(a).alias("min_amount"),
             F.max(a).alias("max_amount"),
         )
-    c = F.col(_CENTS)
-    total = F.sum(c)
-    return (df.select(*keys, cents(F.col(amount)).alias(_CENTS))
+    c, infinite = F.col(_CENTS), F.col(_INFINITE)
+    total = F.sum(c).cast("double")
+    return (df.select(*keys, cents(F.col(amount)).alias(_CENTS),
+                      infinite_or_null(F.col(amount)).alias(_INFINITE))
             .groupBy(*keys).agg(
                 F.count(F.lit(1)).alias("entry_count"),
-                total.cast("double").alias("total_amount"),
-                F.try_divide(total.cast("double"), F.count(c)).alias("avg_amount"),
-                F.min(c).cast("double").alias("min_amount"),
-                F.max(c).cast("double").alias("max_amount"),
+                F.coalesce(F.sum(infinite), total).alias("total_amount"),
+                F.coalesce(F.avg(infinite), F.try_divide(total, F.count(c))).alias("avg_amount"),
+                F.least(F.min(c).cast("double"), F.min(infinite)).alias("min_amount"),
+                F.greatest(F.max(c).cast("double"), F.max(infinite)).alias("max_amount"),
             ))
 
 

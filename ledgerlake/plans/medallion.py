@@ -80,13 +80,15 @@ def _gold_body(enriched: str, exact_cents: bool) -> str:
                    MIN(amount) AS min_amount, MAX(amount) AS max_amount
             FROM {enriched}
             GROUP BY {keys}"""
-    cents = f"CAST(CASE WHEN isnan(amount) THEN NULL ELSE amount END AS DECIMAL({CENT_PRECISION},{CENT_SCALE}))"
+    cents = f"CAST(CASE WHEN abs(amount) < double('infinity') THEN amount END AS DECIMAL({CENT_PRECISION},{CENT_SCALE}))"
+    infinite = "CASE WHEN abs(amount) = double('infinity') THEN amount END"
     return f"""
             SELECT {keys},
-                   COUNT(*) AS entry_count, CAST(SUM(cents) AS DOUBLE) AS total_amount,
-                   try_divide(CAST(SUM(cents) AS DOUBLE), COUNT(cents)) AS avg_amount,
-                   CAST(MIN(cents) AS DOUBLE) AS min_amount, CAST(MAX(cents) AS DOUBLE) AS max_amount
-            FROM (SELECT {keys}, {cents} AS cents FROM {enriched}) e
+                   COUNT(*) AS entry_count, COALESCE(SUM(infinite), CAST(SUM(cents) AS DOUBLE)) AS total_amount,
+                   COALESCE(AVG(infinite), try_divide(CAST(SUM(cents) AS DOUBLE), COUNT(cents))) AS avg_amount,
+                   LEAST(CAST(MIN(cents) AS DOUBLE), MIN(infinite)) AS min_amount,
+                   GREATEST(CAST(MAX(cents) AS DOUBLE), MAX(infinite)) AS max_amount
+            FROM (SELECT {keys}, {cents} AS cents, {infinite} AS infinite FROM {enriched}) e
             GROUP BY {keys}"""
 
 

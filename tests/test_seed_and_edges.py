@@ -208,3 +208,12 @@ def test_label_variants_beyond_common_accents(spark):
     for r in label_variants(df).collect():
         got.setdefault(r.folded_label, set()).add(r.label)
     assert sorted(map(sorted, got.values())) == sorted(map(sorted, [labels[:2], labels[2:4], labels[4:6]]))
+
+
+def test_an_infinite_amount_shows_in_exact_totals(spark):
+    from ledgerlake.operators.aggregates import summarise
+    rows = [("a", float("inf")), ("a", 2.0), ("b", float("nan")), ("b", 3.0), ("c", None)]
+    got = summarise(spark.createDataFrame(rows, "k string, amount double"), ["k"], exact_cents=True)
+    inf = float("inf")
+    assert sorted(map(tuple, got.collect())) == [
+        ("a", 2, inf, inf, 2.0, inf), ("b", 2, 3.0, 3.0, 3.0, 3.0), ("c", 1, None, None, None, None)]
