@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake import schemas
 from ledgerlake.operators.preview import DEFAULT_PREVIEW_ROWS, preview
-from ledgerlake.plans import gold, history, medallion, quality, silver
+from ledgerlake.plans import corrections, gold, history, medallion, quality, silver
 from ledgerlake.sources.catalog import Layers, ensure_layers, overwrite_table, read_table
 from ledgerlake.sources.catalog import table_inventory as catalog_inventory
 from ledgerlake.sources.raw import RawLedger
@@ -374,3 +374,29 @@ def suspected_double_postings(spark: SparkSession, source_dir: str) -> DataFrame
 def unusual_entries(spark: SparkSession, source_dir: str) -> DataFrame:
     """Entries far larger than is typical for their posting type and currency."""
     return history.unusual_entries(_raw(spark, source_dir).journal_entry)
+
+
+def period_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Months as known at their close beside the figures as known now."""
+    return corrections.period_restatement(_raw(spark, source_dir).journal_entry)
+
+
+def journal_entry_audit_trail(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every changed version of an entry with the one before it."""
+    raw = _raw(spark, source_dir)
+    return corrections.journal_entry_audit_trail(raw.journal_entry, raw.journal_entry_update)
+
+
+def reversal_matches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reversals with the entries they cancel."""
+    raw = _raw(spark, source_dir)
+    return corrections.reversal_matches(raw.journal_entry, raw.posting_type)
+
+
+def ledger_daily_run(spark: SparkSession, source_dir: str, layers: Layers | None = None) -> DataFrame:
+    """Merge the later extract into the stored ledger, refresh Gold and report on the extract's rows."""
+    chosen = _layers(spark, layers, "daily-run")
+    raw = _raw(spark, source_dir)
+    medallion.load_missing(spark, _sources(raw), chosen)
+    medallion.summarise_missing(spark, chosen)
+    return medallion.merge_extract(spark, raw.journal_entry_update, chosen)

@@ -51,6 +51,22 @@ def conform(df: DataFrame, schema: T.StructType, table: str, *,
     return df.select(*cols)
 
 
+def check_input(df: DataFrame, schema: T.StructType, table: str) -> None:
+    """Fail if declared columns are missing, have another type or hold NULLs where they are required.
+
+    Unlike ``conform``, this reads the required columns now, so a job can check its
+    input before it changes anything.
+    """
+    types = {f.name: f.dataType for f in df.schema.fields}
+    wrong = [f.name for f in schema.fields if types.get(f.name) != f.dataType]
+    if wrong:
+        raise SchemaMismatch(f"{table}: missing or retyped columns {wrong}")
+    required = [f.name for f in schema.fields if not f.nullable]
+    nulls = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in required]).first().asDict()
+    if any(nulls.values()):
+        raise ValueError(f"{table}: NULLs in required columns {[c for c in required if nulls[c]]}")
+
+
 def project(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Keep a fixed, ordered column list; later columns of the input are not passed on."""
     return df.select(*[F.col(c) for c in columns])

@@ -10,7 +10,7 @@ streamed merges replay-safe.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 _LATEST = "__latest"
@@ -33,6 +33,18 @@ def latest_versions(df: DataFrame, key: str, version: str = "modified_date") ->
     return kept.select(*df.columns)
 
 
+def version_steps(df: DataFrame, key: str, version: str = "modified_date") -> DataFrame:
+    """Each ``version`` of a ``key`` with its ``previous`` and ``next`` one, numbered from the oldest (``nth``).
+
+    Only the distinct pairs are ordered, not the rows.  NULL is the oldest version;
+    the latest has no ``next``.
+    """
+    order = Window.partitionBy(key).orderBy(F.col(version).asc_nulls_first())
+    return (df.select(key, version).distinct()
+            .select(key, version, F.lag(version).over(order).alias("previous"),
+                    F.lead(version).over(order).alias("next"), F.row_number().over(order).alias("nth")))
+
+
 def duplicate_profile(df: DataFrame, key: str, version: str = "modified_date") -> DataFrame:
     """Per key occurring in two or more rows: row_count, distinct_rows and versions.
 

@@ -21,19 +21,21 @@ from pyspark.sql import types as T
 from ledgerlake import schemas
 from ledgerlake.functions.dates import month_start
 from ledgerlake.functions.money import CENT_PRECISION, CENT_SCALE
-from ledgerlake.operators.conform import conform
+from ledgerlake.operators.conform import check_input, conform
 from ledgerlake.operators.joins import fits_broadcast
 from ledgerlake.operators.preview import preview
+from ledgerlake.plans.corrections import extract_outcomes
 from ledgerlake.plans.gold import journal_summary
 from ledgerlake.plans.history import JOURNAL_COLUMNS
 from ledgerlake.plans.journal_store import DEFAULT_ID_BUCKETS, ID_BUCKET, merge_into_store, stage_merge
 from ledgerlake.plans.silver import journal_entry_enriched
-from ledgerlake.sources.catalog import (Layers, ensure_layers, ensure_namespace, overwrite_table,
-                                        promote_staging, publish_view, qualified, read_table,
-                                        table_inventory, write_staging)
+from ledgerlake.sources.catalog import (Layers, ensure_layers, ensure_namespace, finish_swap,
+                                        overwrite_table, promote_staging, publish_view, qualified,
+                                        read_table, table_exists, table_inventory, write_staging)
 
 SUMMARY_TABLE = "journal_summary_snapshot"
 PARTITIONED_JOURNAL_TABLE = "journal_entry_by_month"
+OUTCOMES_TABLE = "extract_outcomes"
 
 
 def load_bronze(spark: SparkSession, df: DataFrame, table: str, layers: Layers, *,
@@ -71,6 +73,14 @@ def bronze_load(spark: SparkSession, sources: Mapping[str, DataFrame], layers: L
     return table_inventory(spark, layers.bronze)
 
 
+def load_missing(spark: SparkSession, sources: Mapping[str, DataFrame], layers: Layers) -> None:
+    """Load the Bronze tables that aren't stored yet; stored ones, merges included, stay as they are."""
+    for table, df in sources.items():
+        finish_swap(spark, layers.bronze, table)
+        if not table_exists(spark, layers.bronze, table):
+            load_bronze(spark, df, table, layers)
+
+
 def _gold_body(enriched: str, exact_cents: bool) -> str:
     keys = "department, posting_type_code, posting_type_description, currency_code, journal_date"
     if not exact_cents:
@@ -244,6 +254,31 @@ def refresh_summary_incremental(spark: SparkSession, changes: DataFrame, posting
     return read_table(spark, gold_namespace, gold_table)
 
 
+def summarise_missing(spark: SparkSession, layers: Layers) -> None:
+    """Store the Gold summary of the stored Bronze tables, unless there is one."""
+    finish_swap(spark, layers.gold, SUMMARY_TABLE)
+    if not table_exists(spark, layers.gold, SUMMARY_TABLE):
+        facts, types, centres = (read_table(spark, layers.bronze, t)
+                                 for t in ("journal_entry", "posting_type", "cost_centre"))
+        materialize_summary(spark, journal_summary(journal_entry_enriched(facts, types, centres)), layers.gold)
+
+
+def merge_extract(spark: SparkSession, changes: DataFrame, layers: Layers) -> DataFrame:
+    """Merge an extract into the stored journal, refresh stored Gold, and report what became of its rows.
+
+    The extract is checked before anything changes.  The report is stored before
+    the merge, as it compares the extract with the journal as it was.  A rerun
+    after a stop reaches the same tables, and a second run changes no stored row.
+    """
+    check_input(changes, schemas.JOURNAL_ENTRY, "extract")
+    journal = read_table(spark, layers.bronze, "journal_entry")
+    report = overwrite_table(spark, extract_outcomes(journal, changes), layers.gold, OUTCOMES_TABLE)
+    refresh_summary_incremental(spark, changes, read_table(spark, layers.bronze, "posting_type"),
+                                read_table(spark, layers.bronze, "cost_centre"),
+                                facts_namespace=layers.bronze, gold_namespace=layers.gold)
+    return report
+
+
 def _merged_view(spark: SparkSession, plan) -> DataFrame:
     """The facts as they will be once ``plan`` is applied (nine journal columns)."""
     staged = plan.new_rows.select(*JOURNAL_COLUMNS)

@@ -15,9 +15,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlake import schemas
 from ledgerlake.plans.history import MERGED_COLUMNS
-from ledgerlake.plans.medallion import load_bronze
+from ledgerlake.plans.journal_store import merge_into_store
+from ledgerlake.plans.medallion import SUMMARY_TABLE, load_missing, summarise_missing
 from ledgerlake.session import new_run_dir
-from ledgerlake.sources.catalog import Layers, ensure_layers, read_table, table_exists
+from ledgerlake.sources.catalog import Layers, ensure_layers, read_table
 from ledgerlake.sources.raw import RawLedger
 from ledgerlake.streaming import journal
 
@@ -92,9 +93,23 @@ def journal_entry_upsert_stream(spark: SparkSession, source_dir: str, layers: La
     """Store the facts unless they are stored, then merge the streamed later extract; return the table."""
     chosen, ckpt = _setup(spark, layers, checkpoint_root, "upsert-stream")
     raw = RawLedger(spark, source_dir)
-    if not table_exists(spark, chosen.bronze, "journal_entry"):
-        load_bronze(spark, raw.journal_entry, "journal_entry", chosen)
+    load_missing(spark, {"journal_entry": raw.journal_entry}, chosen)
     changes = raw_table_stream(spark, source_dir, "journal_entry_update",
                                schema=schemas.JOURNAL_ENTRY_WITH_SOURCE)
     run_to_end(journal.upsert_journal_stream(spark, changes, chosen.bronze, ckpt))
     return read_table(spark, chosen.bronze, "journal_entry").select(*MERGED_COLUMNS)
+
+
+def ledger_continuous_refresh(spark: SparkSession, source_dir: str, layers: Layers | None = None,
+                              checkpoint_root: str | None = None) -> DataFrame:
+    """Load the ledger once, then merge the streamed later extract; return the stored Gold summary."""
+    chosen, ckpt = _setup(spark, layers, checkpoint_root, "continuous-refresh")
+    raw = RawLedger(spark, source_dir)
+    load_missing(spark, {t: raw.table(t) for t in schemas.LOAD_ORDER}, chosen)
+    # Merging nothing leaves the latest versions only, which is right even if no change ever arrives.
+    merge_into_store(spark, spark.createDataFrame([], schemas.JOURNAL_ENTRY_WITH_SOURCE), chosen.bronze)
+    summarise_missing(spark, chosen)
+    changes = raw_table_stream(spark, source_dir, "journal_entry_update",
+                               schema=schemas.JOURNAL_ENTRY_WITH_SOURCE)
+    run_to_end(journal.refresh_ledger(changes, chosen, ckpt))
+    return read_table(spark, chosen.gold, SUMMARY_TABLE)

@@ -21,9 +21,10 @@ from ledgerlake import schemas
 from ledgerlake.operators.conform import conform
 from ledgerlake.plans.gold import journal_summary
 from ledgerlake.plans.journal_store import DEFAULT_ID_BUCKETS, merge_into_store, table_properties
+from ledgerlake.plans.medallion import SUMMARY_TABLE, refresh_summary_incremental
 from ledgerlake.plans.silver import (label_entries, silver_cost_centre, silver_journal_entry,
                                      silver_posting_type)
-from ledgerlake.sources.catalog import overwrite_table, qualified, table_exists
+from ledgerlake.sources.catalog import Layers, overwrite_table, qualified, read_table, table_exists
 
 # Tables that streams keep, named apart from the views over the batch tables.
 STREAMED_SILVER = "journal_entry_streamed"
@@ -170,3 +171,20 @@ def upsert_journal_stream(spark: SparkSession, stream: DataFrame, namespace: str
         merge_into_store(spark, batch, namespace, table, buckets=buckets)
 
     return for_each_batch(stream, merge, checkpoint, **trigger)
+
+
+def refresh_ledger(stream: DataFrame, layers: Layers, checkpoint: str, **trigger) -> StreamingQuery:
+    """Merge streamed corrections and new entries into the stored journal, and keep stored Gold right.
+
+    Each micro-batch recomputes Gold for the dates it touches, so a correction leaves
+    the group of the version it replaces.  A replayed batch changes nothing.
+    """
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        refresh_summary_incremental(spark, batch, read_table(spark, layers.bronze, "posting_type"),
+                                    read_table(spark, layers.bronze, "cost_centre"),
+                                    facts_namespace=layers.bronze, gold_namespace=layers.gold)
+        for table in (qualified(layers.bronze, "journal_entry"), qualified(layers.gold, SUMMARY_TABLE)):
+            stream.sparkSession.catalog.refreshTable(table)
+
+    return for_each_batch(stream, refresh, checkpoint, **trigger)

@@ -7,7 +7,7 @@ import pytest
 
 from conftest import assert_same_rows, data_dir, duck_for
 from ledgerlake import jobs
-from ledgerlake.plans import gold, history, medallion, quality, silver
+from ledgerlake.plans import corrections, gold, history, medallion, quality, silver
 from ledgerlake.streaming import jobs as stream_jobs
 
 CASES = {
@@ -66,6 +66,10 @@ CASES = {
     "journal_entry_enriched_stream": (stream_jobs.journal_entry_enriched_stream,
                                       silver.JOURNAL_ENTRY_ENRICHED_SQL),
     "journal_summary_stream": (stream_jobs.journal_summary_stream, gold.JOURNAL_SUMMARY_SQL),
+    "period_restatement": (jobs.period_restatement, corrections.PERIOD_RESTATEMENT_SQL),
+    "journal_entry_audit_trail": (jobs.journal_entry_audit_trail, corrections.JOURNAL_ENTRY_AUDIT_TRAIL_SQL),
+    "ledger_daily_run": (jobs.ledger_daily_run, corrections.EXTRACT_OUTCOMES_SQL),
+    "ledger_continuous_refresh": (stream_jobs.ledger_continuous_refresh, history.MERGED_JOURNAL_SUMMARY_SQL),
     "journal_entry_upsert_stream": (stream_jobs.journal_entry_upsert_stream, history.MERGED_JOURNAL_SQL),
 }
 
