@@ -27,15 +27,18 @@ from ledgerlake.operators.preview import preview
 from ledgerlake.plans.corrections import extract_outcomes
 from ledgerlake.plans.gold import journal_summary
 from ledgerlake.plans.history import JOURNAL_COLUMNS
-from ledgerlake.plans.journal_store import DEFAULT_ID_BUCKETS, ID_BUCKET, merge_into_store, stage_merge
+from ledgerlake.plans.journal_store import (DEFAULT_ID_BUCKETS, ID_BUCKET, merge_into_store,
+                                            overwrite_partitions, stage_merge)
 from ledgerlake.plans.silver import journal_entry_enriched
 from ledgerlake.sources.catalog import (Layers, ensure_layers, ensure_namespace, finish_swap,
-                                        overwrite_table, promote_staging, publish_view, qualified,
+                                        overwrite_table, publish_view, qualified,
                                         read_table, table_exists, table_inventory, write_staging)
 
 SUMMARY_TABLE = "journal_summary_snapshot"
 PARTITIONED_JOURNAL_TABLE = "journal_entry_by_month"
 OUTCOMES_TABLE = "extract_outcomes"
+# Partition column of the stored journal by month and of stored Gold.
+MONTH = "journal_month"
 
 
 def load_bronze(spark: SparkSession, df: DataFrame, table: str, layers: Layers, *,
@@ -165,10 +168,26 @@ def materialize_summary(spark: SparkSession, gold: DataFrame, namespace: str,
                         table: str = SUMMARY_TABLE) -> DataFrame:
     """Store the Gold summary as a table so reports do not recompute it.
 
-    The previous snapshot stays readable until the new one is complete.  Rows
-    are ordered by date inside each file, so period reports skip row groups.
+    The previous snapshot stays readable until the new one is complete.  The table
+    has a folder per month, ordered by date, so period reports read little and
+    refreshes replace only the months they touch.
     """
-    return overwrite_table(spark, gold.sortWithinPartitions("journal_date"), namespace, table)
+    overwrite_table(spark, _by_month(gold), namespace, table, partition_by=[MONTH])
+    return stored_summary(spark, namespace, table)
+
+
+def stored_summary(spark: SparkSession, namespace: str, table: str = SUMMARY_TABLE) -> DataFrame:
+    """The stored Gold summary with the columns of ``journal_summary``."""
+    return read_table(spark, namespace, table).select(*schemas.SUMMARY_KEYS, *schemas.SUMMARY_MEASURES)
+
+
+def _by_month(df: DataFrame) -> DataFrame:
+    """Rows with their month, dealt and ordered for a table partitioned by it.
+
+    Adaptive execution splits large months over several tasks and puts small ones together.
+    """
+    return (df.withColumn(MONTH, month_start(F.col("journal_date"))).hint("rebalance", MONTH)
+            .sortWithinPartitions(MONTH, "journal_date"))
 
 
 def store_journal_by_month(spark: SparkSession, journal_entry: DataFrame, namespace: str,
@@ -180,13 +199,7 @@ def store_journal_by_month(spark: SparkSession, journal_entry: DataFrame, namesp
     it) read only their months: Spark prunes the other folders.
     """
     typed = conform(journal_entry, schemas.JOURNAL_ENTRY, "journal_entry")
-    # Rebalance by month: AQE sizes the write tasks so each month is written in
-    # a few files of the advisory size, splitting large months and merging
-    # small ones, instead of one file per task and month.
-    with_month = (typed.withColumn("journal_month", month_start(F.col("journal_date")))
-                  .hint("rebalance", "journal_month")
-                  .sortWithinPartitions("journal_month", "journal_date"))
-    return overwrite_table(spark, with_month, namespace, table, partition_by=["journal_month"])
+    return overwrite_table(spark, _by_month(typed), namespace, table, partition_by=[MONTH])
 
 
 def changed_dates(before: DataFrame, after: DataFrame, columns=tuple(JOURNAL_COLUMNS),
@@ -227,31 +240,44 @@ def refresh_summary_incremental(spark: SparkSession, changes: DataFrame, posting
     2. The affected dates (rows added or removed by the merge) are computed by
        diffing the replaced rows with the staged ones, and checkpointed.
     3. Gold rows of affected dates are recomputed from the merged facts of those
-       dates; the rows of all other dates are copied from stored Gold unchanged.
-    4. Gold is promoted before the facts, so a run stopped between the two
+       dates.  Only the months that hold them are written again; in these, the rows
+       of other dates are copied.
+    4. Gold is replaced before the facts, so a run stopped between the two
        recomputes the same rows when rerun.
 
     Rerunning with the same changes finds no affected date and writes nothing.
     """
     plan = stage_merge(spark, changes, facts_namespace, facts_table, buckets=buckets)
-    affected = changed_dates(plan.old_rows, plan.new_rows).checkpoint(eager=True)
-    if not affected.isEmpty():
-        old_gold = read_table(spark, gold_namespace, gold_table)
-        facts_after = _merged_view(spark, plan)
-        touched_facts = _restrict(facts_after, affected, "journal_date", "left_semi")
-        recomputed = journal_summary(journal_entry_enriched(touched_facts, posting_type, cost_centre))
-        kept = _restrict(old_gold, affected, "journal_date", "left_anti")
-        new_gold = kept.unionByName(recomputed.select(*old_gold.columns)).sortWithinPartitions("journal_date")
-        staged_gold = write_staging(spark, new_gold, gold_namespace, gold_table)
-        promote_staging(spark, gold_namespace, staged_gold, gold_table)
-        plan.apply()
-    elif plan.full:
-        # Nothing changed, but record the bucketed layout for later merges.
-        plan.apply()
-    else:
-        # The staged buckets equal the stored ones: nothing to write.
+    try:
+        affected = changed_dates(plan.old_rows, plan.new_rows).checkpoint(eager=True)
+        months = [r[0] for r in affected.select(month_start(F.col("journal_date"))).distinct().collect()]
+        if months:
+            touched_facts = _restrict(_merged_view(spark, plan), affected, "journal_date", "left_semi")
+            recomputed = journal_summary(journal_entry_enriched(touched_facts, posting_type, cost_centre))
+            stored = read_table(spark, gold_namespace, gold_table).where(F.col(MONTH).isin(months)).drop(MONTH)
+            kept = _restrict(stored, affected, "journal_date", "left_anti")
+            _replace_months(spark, kept.unionByName(recomputed), months, gold_namespace, gold_table)
+        if months or plan.full:
+            # A first merge also records the bucketed layout for later ones.
+            plan.apply()
+    finally:
         plan.discard()
-    return read_table(spark, gold_namespace, gold_table)
+    return stored_summary(spark, gold_namespace, gold_table)
+
+
+def _replace_months(spark: SparkSession, rows: DataFrame, months: list, namespace: str, table: str) -> None:
+    """Make ``rows`` the content of ``months`` in a table partitioned by month; a month without rows goes."""
+    target = qualified(namespace, table)
+    staging = write_staging(spark, _by_month(rows), namespace, table, partition_by=[MONTH])
+    try:
+        staged = read_table(spark, namespace, staging)
+        filled = {r[0] for r in staged.select(MONTH).distinct().collect()}
+        overwrite_partitions(spark, staged.select(*read_table(spark, namespace, table).columns), target)
+        for month in set(months) - filled:
+            spark.sql(f"ALTER TABLE {target} DROP IF EXISTS PARTITION ({MONTH} = DATE'{month}')")
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {qualified(namespace, staging)}")
+    spark.catalog.refreshTable(target)
 
 
 def summarise_missing(spark: SparkSession, layers: Layers) -> None:

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerlake import schemas
 from ledgerlake.plans.history import MERGED_COLUMNS
 from ledgerlake.plans.journal_store import merge_into_store
-from ledgerlake.plans.medallion import SUMMARY_TABLE, load_missing, summarise_missing
+from ledgerlake.plans.medallion import load_missing, stored_summary, summarise_missing
 from ledgerlake.session import new_run_dir
 from ledgerlake.sources.catalog import Layers, ensure_layers, read_table
 from ledgerlake.sources.raw import RawLedger
@@ -112,4 +112,4 @@ def ledger_continuous_refresh(spark: SparkSession, source_dir: str, layers: Laye
     changes = raw_table_stream(spark, source_dir, "journal_entry_update",
                                schema=schemas.JOURNAL_ENTRY_WITH_SOURCE)
     run_to_end(journal.refresh_ledger(changes, chosen, ckpt))
-    return read_table(spark, chosen.gold, SUMMARY_TABLE)
+    return stored_summary(spark, chosen.gold)

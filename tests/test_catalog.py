@@ -120,7 +120,7 @@ def test_incremental_keeps_unaffected_rows_and_reruns_clean(spark, raw, layers):
     facts_before = facts.collect()
     medallion.materialize_summary(spark, gold.journal_summary(silver.journal_entry_enriched(
         facts, raw.posting_type, raw.cost_centre)), layers.gold)
-    before = {tuple(r[:5]): tuple(r) for r in read_table(spark, layers.gold, medallion.SUMMARY_TABLE).collect()}
+    before = {tuple(r[:5]): tuple(r) for r in read_table(spark, layers.gold, medallion.SUMMARY_TABLE).drop("journal_month").collect()}
     refreshed = medallion.refresh_summary_incremental(
         spark, raw.journal_entry_update, raw.posting_type, raw.cost_centre,
         facts_namespace=layers.bronze, gold_namespace=layers.gold)

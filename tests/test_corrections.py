@@ -57,7 +57,7 @@ def test_daily_run_updates_the_stored_ledger_once(spark):
     raw, layers = RawLedger(spark, data_dir("sf0.001")), Layers.fresh(spark, "daily")
     jobs.ledger_daily_run(spark, data_dir("sf0.001"), layers)
     for _ in range(2):
-        assert_same_bags(read_table(spark, layers.gold, medallion.SUMMARY_TABLE).collect(), merged_summary(raw))
+        assert_same_bags(medallion.stored_summary(spark, layers.gold).collect(), merged_summary(raw))
         stored = read_table(spark, layers.bronze, "journal_entry").select(*history.MERGED_COLUMNS)
         assert_same_bags(stored.collect(),
                          history.merge_journal(raw.journal_entry, raw.journal_entry_update).collect())
@@ -86,3 +86,24 @@ def test_continuous_refresh_in_parts_equals_one_merge(spark):
         raw.journal_entry_update.where(part).write.mode("append").parquet(f"{landing}/journal_entry_update.parquet")
         result = stream_jobs.ledger_continuous_refresh(spark, landing, layers, root)
     assert_same_bags(result.collect(), merged_summary(raw))
+
+
+def test_refresh_writes_only_touched_months(spark):
+    """One month loses all its amounts: its Gold rows go, and the files of other months stay."""
+    raw, layers = RawLedger(spark, data_dir("sf0.001")), Layers.fresh(spark, "months")
+    jobs.ledger_daily_run(spark, data_dir("sf0.001"), layers)
+    before = set(read_table(spark, layers.gold, medallion.SUMMARY_TABLE).inputFiles())
+    month = dt.date(2023, 5, 1)
+    emptied = (raw.journal_entry.unionByName(raw.journal_entry_update.drop("source_system"))
+               .where(F.trunc("journal_date", "month") == F.lit(month))
+               .withColumn("amount", F.lit(None).cast("double"))
+               .withColumn("modified_date", F.lit("2030-01-01").cast("timestamp")))
+    stored = read_table(spark, layers.bronze, "journal_entry")
+    emptied = emptied.join(stored.where(F.trunc("journal_date", "month") == F.lit(month))
+                           .select("journal_entry_id").distinct(), "journal_entry_id", "left_semi")
+    medallion.merge_extract(spark, emptied.select(*history.JOURNAL_COLUMNS), layers)
+    after = set(read_table(spark, layers.gold, medallion.SUMMARY_TABLE).inputFiles())
+    assert before - after == {f for f in before if f"journal_month={month}" in f} != set()
+    assert after < before
+    kept = medallion.stored_summary(spark, layers.gold)
+    assert kept.where(F.trunc("journal_date", "month") == F.lit(month)).isEmpty()
