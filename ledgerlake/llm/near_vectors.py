@@ -1,9 +1,8 @@
-"""Group vectors whose cosine reaches a threshold, by refining a graph of neighbours.
+"""Group vectors whose cosine reaches a threshold, by comparing every vector with every other.
 
-Lists of near neighbours start from vectors that fall close together in several
-random orders, and improve by comparing the neighbours of each vector with each
-other.  Lists that hold only links grow.  A sample compared with all vectors tells
-whether groups are complete; then links are counted exactly within each group.
+A part of the vectors at a time is sent to all tasks, which stream the others past it.
+So every link is found and counted, however large or rare groups are.
+The arithmetic grows with the square of the number of distinct vectors.
 """
 
 from __future__ import annotations
@@ -11,26 +10,20 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.components import components
 from ledgerlake.llm.inner_products import usable
 from ledgerlake.llm.tables import stored
+from ledgerlake.session import new_run_dir
 
 THRESHOLD = 0.9
-#: Random orders at the start, and the vectors after each one in an order that it is compared with.
-ORDERS, AHEAD = 4, 4
-#: Neighbours in a list that isn't full of links.
-NEIGHBOURS = 8
-#: Vectors in the audited sample, and the share of their links that groups must hold.
-SAMPLE, RECALL = 256, 0.999
-#: Vectors in a block that is compared with another block of its group.
-BLOCK = 2000
+#: Vectors in a part that all tasks hold, and those that are compared with it at once.
+BLOCK, AT_ONCE = 10_000, 500
 
-_EDGES = "a long, b long, cosine double"
+_LINKS = "id long, links long, joined long"
 
 
 def _units(vectors: np.ndarray) -> np.ndarray:
@@ -44,128 +37,75 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
-def _edges(a: np.ndarray, b: np.ndarray, cosine: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(cosine, pa.float64())],
-                                      ["a", "b", "cosine"])
+def _found(ids: np.ndarray, links: np.ndarray, joined: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (ids, links, joined)], ["id", "links", "joined"])
 
 
-def _first_links(nodes: DataFrame, seed: int = 0) -> DataFrame:
-    """Compare vectors that are close in random orders: by the signs of projections, then by one of them."""
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            widths = batch.column("width").to_numpy()
-            for width in np.unique(widths):
-                rows = batch.filter(pa.array(widths == width))
-                units = _units(_matrix(rows.column("vector")))
-                for order in range(ORDERS):
-                    axes = np.random.default_rng([seed, order, int(width)]).standard_normal((int(width), 13))
-                    on = units @ axes
-                    signs = (on[:, :12] > 0) @ (1 << np.arange(12))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(rows), order, np.int32)), pa.array(signs + 1 / (1 + np.exp(-on[:, 12]))),
-                         *(rows.column(c) for c in ("id", "width", "vector"))],
-                        ["order", "place", "id", "width", "vector"])
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = None
-        for batch in batches:
-            table = pa.Table.from_batches([batch] if last is None else [last, batch]).combine_chunks()
-            known, last = 0 if last is None else len(last), batch.slice(max(0, len(batch) - AHEAD))
-            order, width, ids = (table.column(c).to_numpy() for c in ("order", "width", "id"))
-            for one in np.unique(width):
-                at = np.flatnonzero(width == one)
-                units = _units(_matrix(table.column("vector").combine_chunks().take(pa.array(at))))
-                for step in range(1, AHEAD + 1):
-                    i, j = np.arange(len(at) - step), np.arange(step, len(at))
-                    new = (order[at[i]] == order[at[j]]) & (at[j] >= known)
-                    i, j = i[new], j[new]
-                    yield _edges(ids[at[i]], ids[at[j]], (units[i] * units[j]).sum(1))
-
-    by = ["width", "order", "place", "id"]
-    return (nodes.select("id", "width", "vector")
-            .mapInArrow(place, "order int, place double, id long, width int, vector array<double>")
-            .repartitionByRange(*by).sortWithinPartitions(*by).mapInArrow(compare, _EDGES))
-
-
-def _nearest(edges: DataFrame, most: int) -> DataFrame:
-    """Both ends' lists of their nearest neighbours; links may take up to ``most`` places."""
-    both = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b"), "cosine"))
-    nearest = Window.partitionBy("a").orderBy(F.col("cosine").desc(), "b")
-    return (both.groupBy("a", "b").agg(F.max("cosine").alias("cosine"))
-            .withColumn("rank", F.row_number().over(nearest)).filter(F.col("rank") <= most)
-            .filter((F.col("rank") <= NEIGHBOURS) | (F.col("cosine") >= THRESHOLD)))
-
-
-def _through_neighbours(graph: DataFrame, nodes: DataFrame, most: int) -> DataFrame:
-    """Links between neighbours of one vector that improve the list of either."""
-    worst = graph.groupBy(F.col("a").alias("id")).agg(
-        F.when(F.count("*") >= NEIGHBOURS, F.min("cosine")).otherwise(-1.0).alias("worst"))
-    around = graph.select(F.col("a").alias("of"), F.col("b").alias("id"), "cosine").unionAll(
-        graph.select(F.col("b").alias("of"), F.col("a").alias("id"), "cosine")).distinct()
-    closest = Window.partitionBy("of").orderBy(F.col("cosine").desc(), "id")
-    around = around.withColumn("rank", F.row_number().over(closest)).filter(F.col("rank") <= 2 * NEIGHBOURS)
-    ends = nodes.join(worst, "id").select("id", "worst", "vector")
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            for near in batch.column("near"):
-                near = near.values
-                ids, limit = near.field("id").to_numpy(), near.field("worst").to_numpy()
-                units = _units(_matrix(near.field("vector")))
-                i, j = np.triu_indices(len(ids), 1)
-                cosine = (units @ units.T)[i, j]
-                better = cosine > np.minimum(limit[i], limit[j])
-                found.append((ids[i[better]], ids[j[better]], cosine[better]))
-            if found:
-                yield _edges(*(np.concatenate(x) for x in zip(*found)))
-
-    return (around.join(ends, "id").groupBy("of").agg(F.collect_list(F.struct("id", "worst", "vector")).alias("near"))
-            .select("near").mapInArrow(compare, _EDGES))
-
-
-def _sampled_links(nodes: DataFrame) -> DataFrame:
-    """All links of a fixed sample of vectors, found by comparing it with every vector."""
-    sample = nodes.orderBy(F.xxhash64("id")).limit(SAMPLE).select("id", "width", "vector").collect()
-    groups = {}
-    for width in {r.width for r in sample}:
-        rows = [r for r in sample if r.width == width]
-        groups[width] = np.array([r.id for r in rows]), _units(np.array([r.vector for r in rows], float))
+def _united(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Labels after joining the groups of each a and b; a group's label is its smallest member."""
+    while True:
+        of_a, of_b = labels[a], labels[b]
+        apart = of_a != of_b
+        if not apart.any():
+            return labels
+        a, b, of_a, of_b = (x[apart] for x in (a, b, of_a, of_b))
+        labels = labels.copy()
+        np.minimum.at(labels, np.maximum(of_a, of_b), np.minimum(of_a, of_b))
+        while (labels[labels] != labels).any():
+            labels = labels[labels]
+
+
+def _add_links(nodes: DataFrame, part: int, path: str) -> None:
+    """Append the links of one part with itself and all later parts to a table: (id, links, joined).
+
+    ``links`` counts rows linked with the vector, and ``joined`` is one of its group.
+    A vector can occur several times, with other links each time.
+    """
+    members = nodes.filter(F.col("part") == part).select("id", "copies", "width", "vector").toArrow().combine_chunks()
+    widths, held = members.column("width").to_numpy(), {}
+    for width in np.unique(widths).tolist():
+        same = members.filter(pa.array(widths == width)).combine_chunks()
+        held[width] = (same.column("id").to_numpy(), same.column("copies").to_numpy(),
+                       _units(_matrix(same.column("vector").combine_chunks())))
+    shared = nodes.sparkSession.sparkContext.broadcast(held)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        labels = {width: np.arange(len(x[0])) for width, x in shared.value.items()}
+        links = {width: np.zeros(len(x[0]), np.int64) for width, x in shared.value.items()}
         for batch in batches:
             widths = batch.column("width").to_numpy()
-            for width in set(widths.tolist()) & groups.keys():
-                rows = batch.filter(pa.array(widths == width))
-                ids, (others, units) = rows.column("id").to_numpy(), groups[width]
-                cosine = _units(_matrix(rows.column("vector"))) @ units.T
-                i, j = np.nonzero((cosine >= THRESHOLD) & (ids[:, None] != others))
-                yield _edges(ids[i], others[j], cosine[i, j])
-
-    return nodes.select("id", "width", "vector").mapInArrow(compare, _EDGES)
-
-
-def _counted(group: pd.DataFrame) -> pd.DataFrame:
-    """For one pair of blocks: the rows that each vector of the first links to in the second."""
-    first, second = group[group["first"]], group[~group["first"]]
-    if first.empty or second.empty:
-        return pd.DataFrame({"id": [], "links": []})
-    linked = _units(np.stack(first["vector"])) @ _units(np.stack(second["vector"])).T >= THRESHOLD
-    linked |= first["id"].to_numpy()[:, None] == second["id"].to_numpy()
-    return pd.DataFrame({"id": first["id"], "links": linked @ second["copies"].to_numpy()})
-
-
-def _exact_counts(nodes: DataFrame, groups: DataFrame) -> DataFrame:
-    """(id, links): the rows linked with each vector of a group, itself and its copies included."""
-    rows = nodes.join(groups, "id")
-    blocks = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    rows = rows.join(blocks, "component").withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    columns = ["component", "id", "copies", "vector"]
-    pairs = (rows.select(*columns, F.lit(True).alias("first"), F.col("own").alias("i"), every.alias("j"))
-             .unionByName(rows.select(*columns, F.lit(False).alias("first"), F.col("own").alias("j"), every.alias("i"))))
-    return (pairs.groupBy("component", "i", "j").applyInPandas(lambda group: _counted(group), "id long, links long")
-            .groupBy("id").agg(F.sum("links").alias("links")))
+            for width in set(widths.tolist()) & labels.keys():
+                same, (others, other_copies, units) = batch.filter(pa.array(widths == width)), shared.value[width]
+                for at in range(0, len(same), AT_ONCE):
+                    rows = same.slice(at, AT_ONCE)
+                    ids, copies, own = (rows.column(c).to_numpy() for c in ("id", "copies", "part"))
+                    i, j = np.nonzero(_units(_matrix(rows.column("vector"))) @ units.T >= THRESHOLD)
+                    other = ids[i] != others[j]
+                    i, j = i[other], j[other]
+                    linked, first, n = np.unique(i, return_index=True, return_counts=True)
+                    labels[width] = _united(labels[width], np.repeat(j[first], n), j)
+                    yield _found(ids[linked], np.bincount(i, other_copies[j], len(rows))[linked].astype(np.int64),
+                                 others[j[first]])
+                    later = own[i] > part  # the part's own vectors pass by as rows, too
+                    links[width] += np.bincount(j[later], copies[i[later]], len(others)).astype(np.int64)
+        for width, label in labels.items():
+            ids = shared.value[width][0]
+            told = (links[width] > 0) | (label != np.arange(len(ids)))
+            yield _found(ids[told], links[width][told], ids[label[told]])
+
+    (nodes.filter(F.col("part") >= part).select("id", "copies", "part", "width", "vector")
+     .mapInArrow(compare, _LINKS).write.mode("append").parquet(path))
+    shared.destroy()
+
+
+def _all_links(nodes: DataFrame) -> DataFrame:
+    """The links of all parts."""
+    spark, parts = nodes.sparkSession, -(-nodes.count() // BLOCK) or 1
+    nodes = nodes.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int"))
+    path = new_run_dir(spark, "vector-links")
+    for part in range(parts):
+        _add_links(nodes, part, path)
+    return spark.read.schema(_LINKS).parquet(path)
 
 
 def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
@@ -173,7 +113,7 @@ def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
 
     Vectors that are NULL, empty or zero, or hold NULL or non-finite components
     link with nothing, nor do rows with a NULL id, or vectors of different length.
-    Equal vectors are searched for once and counted as often as they occur.
+    Equal vectors are compared once and counted as often as they occur.
     """
     vector = F.col(vector_col).cast("array<double>")
     rows = stored(vectors.select(F.col(id_col).alias("id"), F.when(
@@ -187,29 +127,14 @@ def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
         .select("key", F.xxhash64("key").alias("id"), "copies", "smallest", F.size("vector").alias("width"), "vector"),
         "distinct-vectors")
 
-    audited = stored(_sampled_links(nodes), "audited-links")
-    most, seed = NEIGHBOURS, 0
-    graph = stored(_nearest(_first_links(nodes), most), "neighbours")
-    while True:
-        for _ in range(2):
-            most *= 2
-            better = _through_neighbours(graph, nodes, most)
-            graph = stored(_nearest(graph.select("a", "b", "cosine").unionAll(better), most), "neighbours")
-        groups = components(graph.filter(F.col("cosine") >= THRESHOLD).select("a", "b"))
-        of_a, of_b = (groups.select(F.col("node").alias(x), F.col("component").alias(f"of_{x}")) for x in "ab")
-        held = audited.join(of_a, "a", "left").join(of_b, "b", "left").agg(
-            F.count("*").alias("all"), F.count(F.when(F.col("of_a") == F.col("of_b"), 1)).alias("held")).first()
-        if held["held"] >= RECALL * held["all"]:
-            break
-        seed += 1  # other random orders bring other vectors together
-        graph = stored(_nearest(graph.select("a", "b", "cosine").unionAll(_first_links(nodes, seed)), most), "neighbours")
-
-    groups = stored(groups.withColumnRenamed("node", "id"), "vector-groups")
-    counts = _exact_counts(nodes.select("id", "copies", "vector"), groups)
+    links = _all_links(nodes)
+    groups = components(links.select(F.col("id").alias("a"), F.col("joined").alias("b"))).withColumnRenamed("node", "id")
+    counts = links.groupBy("id").agg(F.sum("links").alias("links"))
     named = (nodes.select("key", "id", "copies", "smallest").join(groups, "id", "left").join(counts, "id", "left")
              .withColumn("component", F.coalesce("component", "id")))
     names = named.groupBy("component").agg(F.min("smallest").alias("component_id"))
-    named = named.join(names, "component").select("key", "component_id", (F.coalesce("links", "copies") - 1).alias("n_links"))
+    n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
+    named = named.join(names, "component").select("key", "component_id", n_links.alias("n_links"))
     own = F.coalesce("component_id", "id")
     return rows.join(named, "key", "left").select(
         F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),

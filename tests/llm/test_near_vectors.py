@@ -43,3 +43,16 @@ def test_large_groups_and_odd_vectors(spark, monkeypatch):
     twice = spark.createDataFrame([(1, [1.0, 0.0]), (1, [1.0, 0.0]), (None, [1.0, 0.0]), (1, [0.0, 1.0])], table.schema[:2])
     assert sorted((r.vec_id or 0, r.n_links) for r in near_vectors.near_duplicates(twice).collect()) == [
         (0, 0), (1, 0), (1, 1), (1, 1)]
+
+
+def found_groups(spark, vectors):
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    return {r.vec_id: (r.n_links, r.component_id, r.kept) for r in near_vectors.near_duplicates(table).collect()}
+
+
+def test_pairs_beside_a_large_group_are_found(spark):
+    rng = np.random.default_rng(5)
+    single = rng.standard_normal((4000, 64))
+    partners = single[:60] + 0.45 * rng.standard_normal((60, 64))
+    vectors = np.concatenate([single, partners, rng.standard_normal(64) + 0.15 * rng.standard_normal((2000, 64))])
+    assert found_groups(spark, vectors) == plain_groups(list(range(len(vectors))), vectors)
