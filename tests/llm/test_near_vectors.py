@@ -56,3 +56,12 @@ def test_pairs_beside_a_large_group_are_found(spark):
     partners = single[:60] + 0.45 * rng.standard_normal((60, 64))
     vectors = np.concatenate([single, partners, rng.standard_normal(64) + 0.15 * rng.standard_normal((2000, 64))])
     assert found_groups(spark, vectors) == plain_groups(list(range(len(vectors))), vectors)
+
+
+def test_tight_groups_near_each_other_are_one(spark):
+    rng = np.random.default_rng(6)
+    centre = rng.standard_normal((3, 64))
+    groups = [centre[0] + 0.15 * rng.standard_normal((3000, 64)), centre[1] + 0.1 * rng.standard_normal((50, 64)),
+              centre[1] + 0.39 * centre[2] + 0.1 * rng.standard_normal((50, 64))]
+    vectors = np.concatenate(groups)
+    assert found_groups(spark, vectors) == plain_groups(list(range(len(vectors))), vectors)
