@@ -12,18 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm import bpe, mixing, near_text, secrets, toxicity
-from ledgerlake.llm.jobs import RANK_FILE
+from ledgerlake.llm.jobs import RANK_FILE, TOXIC_FROM
 from ledgerlake.llm.tables import stored
 from ledgerlake.sources.raw import read_raw
 
-#: Documents that score this much or more are rejected as toxic.
-REJECT_FROM = 0.5
-
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents without toxic passages, judged by what the labelled ones teach."""
     model = toxicity.learned(docs, read_raw(spark, source_dir, "labels"))
-    return toxicity.without_toxic(docs, model, REJECT_FROM)
+    return toxicity.without_toxic(docs, model, TOXIC_FROM)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

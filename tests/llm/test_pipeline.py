@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import corpus_pipeline
+from ledgerlake.llm import jobs, toxicity
 from tests.conftest import data_dir
 
 
@@ -47,3 +48,12 @@ def test_odd_rows_pass_every_stage(spark, tmp_path):
             assert sorted(r.doc_id or 0 for r in docs.collect()) == [0, 1, 2, 3, 4]
         if name == "credentials":
             assert {r.text for r in docs.collect()} == {"a b", "c", None, "", "é <secret> end"}
+
+
+def test_no_document_that_counts_as_toxic_stays(spark):
+    source = data_dir("sf0.1")
+    docs = spark.read.parquet(f"{source}/documents.parquet")
+    model = toxicity.learned(docs, spark.read.parquet(f"{source}/labels.parquet"))
+    scores = {r.doc_id: r.toxicity for r in toxicity.scored(docs, model).select("doc_id", "toxicity").collect()}
+    stayed = {r.doc_id for r in corpus_pipeline.drop_toxic(spark, docs, source).select("doc_id").collect()}
+    assert stayed == {i for i, score in scores.items() if score < jobs.TOXIC_FROM}
