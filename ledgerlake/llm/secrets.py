@@ -122,8 +122,10 @@ def written(spans: str) -> Column:
 def redacted(docs: DataFrame, scope: int = SCOPE, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` with every credential in the text replaced by ``<secret>``."""
     spans = F.array_sort(F.concat("strong", "linked"))
-    found = (credentials(docs, scope, id_col, text_col).filter(F.size(spans) > 0)
-             .select(F.col(id_col).alias("_id"), spans.alias("_spans")).dropDuplicates())
+    # Ids may be NULL or repeated, so spans go by the whole of id and text.
+    keyed = docs.withColumn("_key", F.xxhash64(id_col, text_col))
+    found = (credentials(keyed, scope, "_key", text_col).filter(F.size(spans) > 0)
+             .select("_key", spans.alias("_spans")).dropDuplicates(["_key"]))
     text = F.col(text_col)
 
     def step(done: Column, span: Column) -> Column:
@@ -133,5 +135,5 @@ def redacted(docs: DataFrame, scope: int = SCOPE, id_col: str = "doc_id", text_c
 
     clean = F.aggregate("_spans", F.struct(F.lit("").alias("out"), F.lit(0).alias("at")), step,
                         lambda done: F.concat(done["out"], text.substr(done["at"] + 1, F.length(text))))
-    return (docs.join(found, F.col(id_col).eqNullSafe(F.col("_id")), "left")
+    return (keyed.join(found, "_key", "left")
             .withColumn(text_col, F.when(F.col("_spans").isNull(), text).otherwise(clean)).select(*docs.columns))

@@ -183,3 +183,10 @@ def test_toxicity_of_odd_rows(spark, odd_docs):
     rows = toxicity.scored(odd_docs, model).collect()
     assert len(rows) == len(TEXTS) + 2 and all(0 <= r.toxicity <= 1 for r in rows)
     assert toxicity.scored(odd_docs.limit(0), toxicity.learned(odd_docs.limit(0), labels.limit(0))).count() == 0
+
+
+def test_rows_without_id_keep_their_own_credentials(spark):
+    # Made-up texts, with a made-up password.
+    rows = [(None, "so password = abcdefabcdefabcdef end"), (None, "a clean text that stays as it is, to its end"), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(r.text or "" for r in secrets.redacted(docs).collect()) == ["", rows[1][1], "so <secret> end"]
