@@ -63,9 +63,9 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = list(shingle_sets(batch.column("text")))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("id"), _digests(sets), pa.array([len(s) for s in sets], pa.int64()),
+            [batch.column("id"), batch.column("text_key"), _digests(sets), pa.array([len(s) for s in sets], pa.int64()),
              _lists([np.sort(s.view(np.uint64))[:SKETCH].view(np.int64) for s in sets])],
-            ["id", "node", "n", "sketch"])
+            ["id", "text_key", "node", "n", "sketch"])
 
 
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,15 +182,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     search and share its component.  Rows with a NULL id are kept if no row with
     an id is in their component.
     """
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"),
+                        F.col(text_col).alias("text"))
     kind = docs.schema[id_col].dataType.simpleString()
-    rows = stored(texts.mapInArrow(_sketches, f"id {kind}, node binary, n long, sketch array<long>"), "sketches")
+    rows = stored(texts.mapInArrow(_sketches, f"id {kind}, text_key long, node binary, n long, sketch array<long>"),
+                  "sketches")
     nodes = stored(rows.filter("n > 0").groupBy("node").agg(
-        F.min("id").alias("id"), F.any_value("n").alias("n"), F.any_value("sketch").alias("sketch")), "distinct-sets")
+        F.max(F.struct("id", "text_key")).alias("source"), F.any_value("n").alias("n"),
+        F.any_value("sketch").alias("sketch")), "distinct-sets")
 
     canopies = _canopies(nodes)
-    wanted = nodes.join(canopies.select("node").distinct(), "node", "left_semi")
-    sets = stored(texts.join(wanted.select("id"), "id", "left_semi")
+    wanted = nodes.join(canopies.select("node").distinct(), "node", "left_semi").select("source")
+    is_source = F.col("id").eqNullSafe(F.col("source.id")) & (F.col("text_key") == F.col("source.text_key"))
+    sets = stored(texts.join(wanted, is_source, "left_semi")
                   .mapInArrow(_full_sets, "node binary, shingles array<long>")
                   .groupBy("node").agg(F.any_value("shingles").alias("shingles")), "full-sets")
 

@@ -81,3 +81,11 @@ def test_odd_rows(spark):
     got = sorted(((r.doc_id, r.component_id, r.kept) for r in near_text.near_duplicates(docs).collect()), key=str)
     assert got == sorted([(1, 1, True)] * 3 + [(None, 1, False), (None, None, True), (2, 1, False), (3, 3, True)], key=str)
     assert near_text.near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_a_row_without_id_links_two_others(spark):
+    words = [f"w{i}" for i in range(60)]
+    begun, both = [f"x{i}" for i in range(6)] + words[6:], [f"x{i}" for i in range(6)] + words[6:54] + ["y"] * 6
+    rows = [(1, " ".join(words)), (None, " ".join(begun)), (2, " ".join(both))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {(r.doc_id, r.component_id) for r in near_text.near_duplicates(docs).collect()} == {(1, 1), (None, 1), (2, 1)}
