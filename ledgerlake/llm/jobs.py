@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm import (
-    archive, bpe, inner_products, mixing, near_text, near_vectors, secrets, slots, toxicity, urls)
+    archive, bpe, importance, inner_products, mixing, near_text, near_vectors, nearest, secrets, slots, toxicity,
+    urls, vector_codes)
 from ledgerlake.session import new_run_dir
 from ledgerlake.sources.raw import read_raw
 
@@ -95,3 +96,21 @@ def top_inner_products(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """The links and the group of near-duplicates of every embedding."""
     return near_vectors.near_duplicates(read_raw(spark, source_dir, "embeddings"))
+
+
+def vector_code_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every embedding as a code of 4 bytes, with what the code loses, alone and over its label."""
+    codes, books = vector_codes.coded(read_raw(spark, source_dir, "embeddings"))
+    return vector_codes.with_group_error(codes).select(
+        F.col("id").alias("vec_id"), F.lower(F.hex("code")).alias("code"), "error",
+        F.col("group_error").alias("label_error"), F.lit(vector_codes.digest(books)).alias("codebooks_sha256"))
+
+
+def benchmark_like_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Draw a tenth of the documents, preferring words that are commoner in the benchmark texts."""
+    return importance.resampled(read_raw(spark, source_dir, "documents"), read_raw(spark, source_dir, "benchmark"))
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 5 embeddings found nearest by cosine to every 50th id."""
+    return nearest.nearest(read_raw(spark, source_dir, "embeddings"), F.col("vec_id") % 50 == 0)
