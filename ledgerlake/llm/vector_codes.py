@@ -26,7 +26,7 @@ PARTS, ENTRIES, ROUNDS = 4, 256, 4
 #: Grid steps in a unit, and the largest grid number: squares of all parts then add up within 64 bits.
 STEPS, LARGEST = 1024, 1 << 24
 #: Grid steps along the side of a cell; cells that a task remembers for each part.
-CELL, REMEMBERED = 256, 50_000
+CELL, REMEMBERED = 64, 50_000
 #: Parts that are looked up at once.
 AT_ONCE = 2_000
 
@@ -40,12 +40,15 @@ class Codebook:
 
     def _possible(self, cells: np.ndarray) -> Iterator[np.ndarray]:
         """For each cell, the entries that no other one beats everywhere in it."""
-        for at in range(0, len(cells), 200):
-            low = cells[at:at + 200, None, :] * CELL
-            below, above = low - self.entries, self.entries - low - (CELL - 1)
-            least = (np.maximum(np.maximum(below, above), 0) ** 2).sum(2)
-            greatest = np.maximum(np.abs(below), np.abs(above)) ** 2
-            for possible in least <= greatest.sum(2).min(1, keepdims=True):
+        for at in range(0, len(cells), 500):
+            least = greatest = 0
+            for place, entry in zip(cells[at:at + 500].T, self.entries.T):
+                # Along one axis, few positions occur, so distances to them are worked out once.
+                places, of = np.unique(place, return_inverse=True)
+                below, above = places[:, None] * CELL - entry, entry - places[:, None] * CELL - (CELL - 1)
+                least = least + (np.maximum(np.maximum(below, above), 0) ** 2)[of]
+                greatest = greatest + (np.maximum(np.abs(below), np.abs(above)) ** 2)[of]
+            for possible in least <= greatest.min(1, keepdims=True):
                 yield np.flatnonzero(possible)
 
     def nearest(self, parts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
