@@ -21,7 +21,7 @@ as it is.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 from ledgerlake import schemas
 from ledgerlake.operators.conform import conform
 from ledgerlake.plans.history import MERGED_COLUMNS, merge_journal
-from ledgerlake.sources.catalog import (promote_staging, qualified, read_table, table_exists,
-                                        write_staging)
+from ledgerlake.sources.catalog import (appended_batches, data_table, overwrite_partitions, promote_staging,
+                                        qualified, read_table, table_exists, table_properties, write_staging)
 
 ID_BUCKET = "id_bucket"
 # Bucket count chosen on the first merge: about ROWS_PER_BUCKET rows each, so
@@ -53,36 +53,16 @@ def choose_buckets(rows: int) -> int:
     return max(MIN_ID_BUCKETS, wanted)
 
 
-def table_properties(spark: SparkSession, namespace: str, table: str) -> dict[str, str]:
-    rows = spark.sql(f"SHOW TBLPROPERTIES {qualified(namespace, table)}").collect()
-    return {r["key"]: r["value"] for r in rows}
-
-
 def _bucketed_layout(spark: SparkSession, namespace: str, table: str) -> int | None:
     """The bucket count when the table is bucketed and holds latest versions only."""
-    props = table_properties(spark, namespace, table)
+    if appended_batches(spark, namespace, table):
+        return None
+    props = table_properties(spark, namespace, data_table(spark, namespace, table))
     if props.get(LATEST_PROPERTY) == "true" and BUCKETS_PROPERTY in props:
         return int(props[BUCKETS_PROPERTY])
     return None
 
 
-_OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
-
-
-def overwrite_partitions(spark: SparkSession, rows: DataFrame, target: str) -> None:
-    """Replace exactly the partitions present in ``rows`` (dynamic partition overwrite).
-
-    The mode is a session setting for catalog tables; it is switched on for
-    this write only and restored afterwards.
-    """
-    previous = spark.conf.get(_OVERWRITE_MODE)
-    spark.conf.set(_OVERWRITE_MODE, "dynamic")
-    try:
-        rows.write.insertInto(target, overwrite=True)
-    finally:
-        spark.conf.set(_OVERWRITE_MODE, previous)
-
-
 @dataclass
 class MergePlan:
     """A merge staged but not yet applied: the rows it replaces and the staged result."""
@@ -94,6 +74,8 @@ class MergePlan:
     old_rows: DataFrame
     staging: str
     touched: list[int]
+    folded: dict[str, int] = field(default_factory=dict)
+    keep_loads: bool = False
 
     @property
     def new_rows(self) -> DataFrame:
@@ -102,38 +84,39 @@ class MergePlan:
     def apply(self) -> DataFrame:
         """Replace the affected part of the stored journal with the staged rows."""
         spark, ns = self.spark, self.namespace
-        target = qualified(ns, self.table)
         if self.full:
-            promote_staging(spark, ns, self.staging, self.table)
-        elif self.touched:
-            staged = read_table(spark, ns, self.staging)
-            columns = read_table(spark, ns, self.table).columns
-            overwrite_partitions(spark, staged.select(*columns), target)
-            spark.sql(f"DROP TABLE IF EXISTS {qualified(ns, self.staging)}")
-        else:
-            spark.sql(f"DROP TABLE IF EXISTS {qualified(ns, self.staging)}")
-        spark.sql(f"ALTER TABLE {target} SET TBLPROPERTIES "
-                  f"('{LATEST_PROPERTY}' = 'true', '{BUCKETS_PROPERTY}' = '{self.buckets}')")
-        spark.catalog.refreshTable(f"{ns}.{self.table}")
+            spark.sql(f"ALTER TABLE {qualified(ns, self.staging)} SET TBLPROPERTIES "
+                      f"('{LATEST_PROPERTY}' = 'true', '{BUCKETS_PROPERTY}' = '{self.buckets}')")
+            return promote_staging(spark, ns, self.staging, self.table, keep_loads=self.keep_loads, folded=self.folded)
+        target = qualified(ns, data_table(spark, ns, self.table))
+        if self.touched:
+            overwrite_partitions(spark, self.new_rows.select(*spark.table(target).columns), target)
+            spark.catalog.refreshTable(target)
+        self.discard()
         return read_table(spark, ns, self.table)
 
     def discard(self) -> None:
-        self.spark.sql(f"DROP TABLE IF EXISTS {qualified(self.namespace, self.staging)}")
+        """Drop the staged rows, unless they are the stored ones by now."""
+        if data_table(self.spark, self.namespace, self.table) != self.staging:
+            self.spark.sql(f"DROP TABLE IF EXISTS {qualified(self.namespace, self.staging)}")
 
 
 def stage_merge(spark: SparkSession, changes: DataFrame, namespace: str,
-                table: str = "journal_entry", *, buckets: int | None = DEFAULT_ID_BUCKETS) -> MergePlan:
+                table: str = "journal_entry", *, buckets: int | None = DEFAULT_ID_BUCKETS,
+                keep_loads: bool = False) -> MergePlan:
     """Compute and stage the merge of ``changes`` into the stored journal (not yet applied).
 
     ``buckets`` fixes the bucket count of a first merge; by default it follows
     the size of the journal (``choose_buckets``).  Later merges keep the count
-    recorded in the table.
+    recorded in the table.  ``keep_loads`` merges into a new load that holds all
+    rows, so that the loads before it stay as they are.
     """
     if not table_exists(spark, namespace, table):
         raise ValueError(f"target table {namespace}.{table} does not exist")
     typed = conform(changes, schemas.JOURNAL_ENTRY, "journal_entry", keep_extra=True)
+    folded = appended_batches(spark, namespace, table)
     target = read_table(spark, namespace, table)
-    layout = _bucketed_layout(spark, namespace, table)
+    layout = None if keep_loads else _bucketed_layout(spark, namespace, table)
     if layout is None:
         old_rows = target.select(*[c for c in target.columns if c != ID_BUCKET])
         merged = merge_journal(old_rows, typed)
@@ -154,12 +137,13 @@ def stage_merge(spark: SparkSession, changes: DataFrame, namespace: str,
            .hint("rebalance", ID_BUCKET)
            .sortWithinPartitions(ID_BUCKET, "journal_date"))
     staging = write_staging(spark, out, namespace, table, partition_by=[ID_BUCKET])
-    return MergePlan(spark, namespace, table, chosen, layout is None, old_rows, staging, touched)
+    return MergePlan(spark, namespace, table, chosen, layout is None, old_rows, staging, touched, folded,
+                     keep_loads)
 
 
 def merge_into_store(spark: SparkSession, changes: DataFrame, namespace: str,
                      table: str = "journal_entry", *,
-                     buckets: int | None = DEFAULT_ID_BUCKETS) -> DataFrame:
+                     buckets: int | None = DEFAULT_ID_BUCKETS, keep_loads: bool = False) -> DataFrame:
     """Merge ``changes`` into the stored journal by entry id; return the ten merged columns."""
-    stored = stage_merge(spark, changes, namespace, table, buckets=buckets).apply()
+    stored = stage_merge(spark, changes, namespace, table, buckets=buckets, keep_loads=keep_loads).apply()
     return stored.select(*MERGED_COLUMNS)

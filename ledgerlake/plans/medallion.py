@@ -27,12 +27,11 @@ from ledgerlake.operators.preview import preview
 from ledgerlake.plans.corrections import extract_outcomes
 from ledgerlake.plans.gold import journal_summary
 from ledgerlake.plans.history import JOURNAL_COLUMNS
-from ledgerlake.plans.journal_store import (DEFAULT_ID_BUCKETS, ID_BUCKET, merge_into_store,
-                                            overwrite_partitions, stage_merge)
+from ledgerlake.plans.journal_store import DEFAULT_ID_BUCKETS, ID_BUCKET, merge_into_store, stage_merge
 from ledgerlake.plans.silver import journal_entry_enriched
-from ledgerlake.sources.catalog import (Layers, ensure_layers, ensure_namespace, finish_swap,
-                                        overwrite_table, publish_view, qualified,
-                                        read_table, table_exists, table_inventory, write_staging)
+from ledgerlake.sources.catalog import (Layers, data_table, ensure_layers, ensure_namespace, overwrite_partitions,
+                                        overwrite_table, publish_view, qualified, read_table, table_exists,
+                                        table_inventory, write_staging)
 
 SUMMARY_TABLE = "journal_summary_snapshot"
 PARTITIONED_JOURNAL_TABLE = "journal_entry_by_month"
@@ -79,7 +78,6 @@ def bronze_load(spark: SparkSession, sources: Mapping[str, DataFrame], layers: L
 def load_missing(spark: SparkSession, sources: Mapping[str, DataFrame], layers: Layers) -> None:
     """Load the Bronze tables that aren't stored yet; stored ones, merges included, stay as they are."""
     for table, df in sources.items():
-        finish_swap(spark, layers.bronze, table)
         if not table_exists(spark, layers.bronze, table):
             load_bronze(spark, df, table, layers)
 
@@ -267,12 +265,12 @@ def refresh_summary_incremental(spark: SparkSession, changes: DataFrame, posting
 
 def _replace_months(spark: SparkSession, rows: DataFrame, months: list, namespace: str, table: str) -> None:
     """Make ``rows`` the content of ``months`` in a table partitioned by month; a month without rows goes."""
-    target = qualified(namespace, table)
+    target = qualified(namespace, data_table(spark, namespace, table))
     staging = write_staging(spark, _by_month(rows), namespace, table, partition_by=[MONTH])
     try:
         staged = read_table(spark, namespace, staging)
         filled = {r[0] for r in staged.select(MONTH).distinct().collect()}
-        overwrite_partitions(spark, staged.select(*read_table(spark, namespace, table).columns), target)
+        overwrite_partitions(spark, staged.select(*spark.table(target).columns), target)
         for month in set(months) - filled:
             spark.sql(f"ALTER TABLE {target} DROP IF EXISTS PARTITION ({MONTH} = DATE'{month}')")
     finally:
@@ -282,7 +280,6 @@ def _replace_months(spark: SparkSession, rows: DataFrame, months: list, namespac
 
 def summarise_missing(spark: SparkSession, layers: Layers) -> None:
     """Store the Gold summary of the stored Bronze tables, unless there is one."""
-    finish_swap(spark, layers.gold, SUMMARY_TABLE)
     if not table_exists(spark, layers.gold, SUMMARY_TABLE):
         facts, types, centres = (read_table(spark, layers.bronze, t)
                                  for t in ("journal_entry", "posting_type", "cost_centre"))

@@ -2,9 +2,9 @@
 
 Journal files are read as a file stream under the declared schema.  Progress
 is checkpointed in the given folder, so a stopped or failed query resumes
-where it left off.  Appends go to ordinary tables that batch jobs share, which
-record the last batch of each stream; whole-table results (the running summary,
-the merged journal) are written per micro-batch by an idempotent replace, so a
+where it left off.  Appends go to ordinary tables that batch jobs share, where a
+replayed batch replaces itself; whole-table results (the running summary, the
+merged journal) are written per micro-batch by an idempotent replace.  So a
 replayed batch changes nothing.
 """
 
@@ -20,18 +20,16 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerlake import schemas
 from ledgerlake.operators.conform import conform
 from ledgerlake.plans.gold import journal_summary
-from ledgerlake.plans.journal_store import DEFAULT_ID_BUCKETS, merge_into_store, table_properties
+from ledgerlake.plans.journal_store import DEFAULT_ID_BUCKETS, merge_into_store
 from ledgerlake.plans.medallion import SUMMARY_TABLE, refresh_summary_incremental
 from ledgerlake.plans.silver import (label_entries, silver_cost_centre, silver_journal_entry,
                                      silver_posting_type)
-from ledgerlake.sources.catalog import Layers, overwrite_table, qualified, read_table, table_exists
+from ledgerlake.sources.catalog import Layers, append_batch, overwrite_table, qualified, read_table
 
 # Tables that streams keep, named apart from the views over the batch tables.
 STREAMED_SILVER = "journal_entry_streamed"
 STREAMED_ENRICHED = "journal_entry_enriched_streamed"
 STREAMED_SUMMARY = "journal_summary_streamed"
-# Table property under which each stream records its last batch.
-STREAM_PROPERTY = "ledgerlake.last_batch"
 
 
 def _nullable(schema: T.StructType) -> T.StructType:
@@ -68,24 +66,15 @@ def append_to_table(stream: DataFrame, namespace: str, table: str, checkpoint: s
                     available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Append a stream to a table, which batch jobs may have written and may go on writing.
 
-    The table is created on first use.  It records the last batch of each stream
-    (by checkpoint), so a batch that is replayed after a restart isn't appended
-    again; only a stop between an append and its record can repeat that batch.
+    The table is created on first use.  Each micro-batch is written as a whole and
+    replaced when it is replayed, so every row counts once, wherever a run stops.
     """
-    name = qualified(namespace, table)
-    mark = f"{STREAM_PROPERTY}.{hashlib.sha256(checkpoint.encode()).hexdigest()[:16]}"
+    writer = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if table_exists(spark, namespace, table):
-            if int(table_properties(spark, namespace, table).get(mark, -1)) >= batch_id:
-                return
-            batch.select(*spark.table(name).columns).write.insertInto(name)
-        else:
-            batch.write.format("parquet").saveAsTable(name)
-        spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{mark}' = '{batch_id}')")
+        append_batch(batch.sparkSession, batch, namespace, table, writer, batch_id)
         # Batches run in a session of their own; the caller's still lists the earlier files.
-        stream.sparkSession.catalog.refreshTable(name)
+        stream.sparkSession.catalog.refreshTable(qualified(namespace, table))
 
     return for_each_batch(stream, append, checkpoint, available_now=available_now,
                           processing_time=processing_time)

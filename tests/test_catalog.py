@@ -43,7 +43,7 @@ def test_null_in_required_column_fails_and_keeps_table(spark, raw, layers):
     with pytest.raises(Exception, match="journal_date"):
         medallion.load_bronze(spark, broken, "journal_entry", layers)
     assert_same_bags(read_table(spark, layers.bronze, "journal_entry").collect(), before)
-    assert [t for t in spark.catalog.listTables(layers.bronze) if "staging" in t.name] == []
+    assert [t for t in spark.catalog.listTables(layers.bronze) if catalog.DATA_MARK in t.name][1:] == []
 
 
 def test_reload_replaces_rows_and_schema_views_follow(spark, raw, layers):
@@ -152,7 +152,8 @@ def test_upsert_rerun_is_noop(spark, raw, layers):
 
 def test_partitioned_store_one_folder_per_month(spark, raw, layers):
     stored = medallion.store_journal_by_month(spark, raw.journal_entry, layers.bronze)
-    parts = {r[0] for r in spark.sql(f"SHOW PARTITIONS `{layers.bronze}`.`{medallion.PARTITIONED_JOURNAL_TABLE}`").collect()}
+    data = catalog.data_table(spark, layers.bronze, medallion.PARTITIONED_JOURNAL_TABLE)
+    parts = {r[0] for r in spark.sql(f"SHOW PARTITIONS {catalog.qualified(layers.bronze, data)}").collect()}
     months = {r[0] for r in raw.journal_entry.select(F.trunc("journal_date", "month")).distinct().collect()}
     assert parts == {f"journal_month={m.isoformat()}" for m in months}
     month = sorted(months)[3]
@@ -231,25 +232,68 @@ def test_gold_view_equals_dataframe_summary(spark, raw, layers, exact_cents):
     assert_same_bags(view.collect(), frame.collect())
 
 
-@pytest.mark.parametrize("stop_at", [1, 2])
-def test_a_stopped_replacement_loses_no_table(spark, monkeypatch, stop_at):
-    """Stop before each catalog change of a swap: a rerun finishes it, and only the table is listed."""
+@pytest.mark.parametrize("stop_at", range(1, 12))
+def test_a_stopped_replacement_leaves_the_old_or_the_new_table(spark, monkeypatch, stop_at):
+    """Stop before each statement of a replacement: a plain read finds one of the two tables."""
     layers = Layers.fresh(spark, "swap")
     ensure_layers(spark, layers)
     overwrite_table(spark, spark.range(3), layers.bronze, "t")
-    calls, real = [], catalog._rename
+    calls, real = [], type(spark).sql
 
-    def stopping(*args):
-        calls.append(args)
+    def stopping(self, query, *args, **kwargs):
+        calls.append(query)
         if len(calls) == stop_at:
             raise KeyboardInterrupt
-        real(*args)
+        return real(self, query, *args, **kwargs)
 
-    monkeypatch.setattr(catalog, "_rename", stopping)
-    with pytest.raises(KeyboardInterrupt):
+    monkeypatch.setattr(type(spark), "sql", stopping)
+    try:
         overwrite_table(spark, spark.range(5), layers.bronze, "t")
-    monkeypatch.setattr(catalog, "_rename", real)
-    catalog.finish_swap(spark, layers.bronze, "t")
-    assert read_table(spark, layers.bronze, "t").count() == 3
+        stopped = False
+    except KeyboardInterrupt:
+        stopped = True
+    monkeypatch.setattr(type(spark), "sql", real)
+    switched = any(query.startswith("CREATE OR REPLACE VIEW") for query in calls[:stop_at - stopped])
+    assert read_table(spark, layers.bronze, "t").count() == (5 if switched else 3)
     assert overwrite_table(spark, spark.range(7), layers.bronze, "t").count() == 7
     assert catalog.list_tables(spark, layers.bronze) == ["t"]
+
+
+def test_loads_stay_readable_and_can_be_restored(spark, layers):
+    ns = layers.bronze
+    overwrite_table(spark, spark.range(3), ns, "t", keep_loads=True)
+    overwrite_table(spark, spark.range(5).withColumn("b c", F.lit(1)), ns, "t", keep_loads=True)
+    assert catalog.restore_load(spark, ns, "t", 1).columns == ["id"]
+    assert [catalog.read_load(spark, ns, "t", n).count() for n in (1, 2, 3)] == [3, 5, 3]
+    assert read_table(spark, ns, "t").count() == 3
+    with pytest.raises(ValueError, match="no load 9"):
+        catalog.read_load(spark, ns, "t", 9)
+    overwrite_table(spark, spark.range(1), ns, "t")
+    assert len([t for t in spark.catalog.listTables(ns) if catalog.DATA_MARK in t.name]) == 1
+
+
+def test_a_batch_that_is_appended_again_counts_once(spark, layers):
+    ns = layers.bronze
+    overwrite_table(spark, spark.range(3), ns, "t")
+    for writer, batch, rows in (("a", 0, 10), ("a", 1, 20), ("b", 0, 30), ("a", 1, 20), ("a", 0, 10)):
+        catalog.append_batch(spark, spark.range(rows), ns, "t", writer, batch)
+    assert read_table(spark, ns, "t").count() == 63
+    assert read_table(spark, ns, "t").columns == ["id"]
+    folded = catalog.appended_batches(spark, ns, "t")
+    assert folded == {"a": 1, "b": 0}
+    staging = catalog.write_staging(spark, read_table(spark, ns, "t"), ns, "t")
+    catalog.append_batch(spark, spark.range(40), ns, "t", "b", 1)  # arrives while the new load is written
+    catalog.promote_staging(spark, ns, staging, "t", folded=folded)
+    catalog.append_batch(spark, spark.range(20), ns, "t", "a", 1)
+    assert read_table(spark, ns, "t").count() == 103
+    assert catalog.appended_batches(spark, ns, "t") == {"b": 1}
+
+
+def test_a_foreign_table_or_view_is_not_replaced(spark, layers):
+    spark.range(3).write.saveAsTable(f"{layers.bronze}.plain")
+    with pytest.raises(ValueError, match="plain"):
+        overwrite_table(spark, spark.range(5), layers.bronze, "plain")
+    assert read_table(spark, layers.bronze, "plain").count() == 3
+    overwrite_table(spark, spark.range(5), layers.bronze, "t")
+    with pytest.raises(ValueError, match="stored table"):
+        catalog.publish_view(spark, layers.bronze, "t", "SELECT 1 AS id")

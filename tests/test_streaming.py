@@ -74,6 +74,29 @@ def test_ingest_survives_restart_and_replay(spark, raw, landing):
     assert_same_bags(read_table(spark, layers.bronze, "journal_entry").collect(), raw.journal_entry.collect())
 
 
+def test_ingest_counts_a_batch_once_that_stopped_right_after_its_append(spark, raw, landing, monkeypatch):
+    folder, drop = landing
+    layers, ckpt = fresh_layers(spark)
+    drop()
+    drop()
+    real, calls = journal.append_batch, []
+
+    def stopping(*args):
+        real(*args)
+        calls.append(args)
+        if len(calls) in (1, 3):
+            raise RuntimeError("stopped")
+
+    monkeypatch.setattr(journal, "append_batch", stopping)
+    for _ in range(2):
+        with pytest.raises(Exception, match="stopped"):
+            run_to_end(journal.ingest_journal(stream_of(spark, folder), layers.bronze, ckpt))
+    drop()
+    drop()
+    run_to_end(journal.ingest_journal(stream_of(spark, folder), layers.bronze, ckpt))
+    assert_same_bags(read_table(spark, layers.bronze, "journal_entry").collect(), raw.journal_entry.collect())
+
+
 def test_ingest_fails_naming_required_column(spark, raw):
     folder = tempfile.mkdtemp(prefix="run-landing-", dir="/tmp")
     raw.journal_entry.withColumn("journal_entry_id", F.lit(None).cast("bigint")).limit(5) \
