@@ -35,12 +35,13 @@ def _runs(batch: pa.RecordBatch) -> Iterator[tuple[tuple, bool, pa.RecordBatch]]
             yield (shard[begin], width[begin]), bool(asks[begin]), batch.slice(begin, end - begin)
 
 
-def searched(held: DataFrame, queries: DataFrame, shards: int, index: Callable[[pa.Table], Any],
+def searched(held: DataFrame, queries: DataFrame, parts: int, index: Callable[[pa.Table], Any],
              search: Callable[[Any, pa.RecordBatch], pa.RecordBatch], result: str) -> DataFrame:
     """``search(index(rows of a shard), queries dealt to it)`` for every shard, in blocks of queries.
 
-    Both tables have the same columns, ``shard`` (from 0) and ``width`` among them.
-    Vectors of different width never meet.  A task holds one shard and one block.
+    Both tables have the same columns, ``shard`` (any whole number) and ``width`` among
+    them.  They are dealt to ``parts`` tasks.  Vectors of different width never meet.
+    A task holds one shard and one block at a time.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place, rows, built = None, [], None
@@ -57,5 +58,5 @@ def searched(held: DataFrame, queries: DataFrame, shards: int, index: Callable[[
                     yield search(built, part.slice(at, AT_ONCE))
 
     both = held.withColumn("asks", F.lit(False)).unionByName(queries.withColumn("asks", F.lit(True)))
-    return (both.repartitionById(shards, F.col("shard")).sortWithinPartitions("shard", "width", "asks")
+    return (both.repartitionById(parts, F.pmod("shard", F.lit(parts)).cast("int")).sortWithinPartitions("shard", "width", "asks")
             .mapInArrow(run, result))

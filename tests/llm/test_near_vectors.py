@@ -27,7 +27,7 @@ def test_vectors_equal_comparing_all(spark):
 
 
 def test_large_groups_and_odd_vectors(spark, monkeypatch):
-    monkeypatch.setattr(near_vectors, "BLOCK", 40)  # many blocks
+    monkeypatch.setattr(near_vectors, "FAMILY_BLOCK", 40)  # many blocks
     rng = np.random.default_rng(4)
     centres = rng.standard_normal((3, 16))
     vectors = np.concatenate([centres[0] + 0.25 * rng.standard_normal((150, 16)), np.repeat(centres[1:2], 60, 0),
