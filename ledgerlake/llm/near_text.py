@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.components import components
@@ -83,7 +83,8 @@ def _canopies(nodes: DataFrame) -> DataFrame:
     whose values are the most common: in a group of copies, what they copy.
     """
     values = nodes.select("node", "n", F.explode("sketch").alias("value"))
-    shared = values.groupBy("value").agg(F.count("*").alias("copies")).filter("copies > 1")
+    # Counts are stored before they are joined: then a value that very many share is split over several tasks.
+    shared = stored(values.groupBy("value").agg(F.count("*").alias("copies")).filter("copies > 1"), "shared-values")
     least = F.least(F.lit(LEAST), F.ceil(F.col("n") * ALL / COMMON))
     own = F.least(F.lit(SKETCH), F.col("n")) - F.size("common")
     rare = (values.join(shared, "value").groupBy("node", "n")
@@ -93,8 +94,8 @@ def _canopies(nodes: DataFrame) -> DataFrame:
             .filter("take > 0")
             .select("node", "weight", F.explode(F.slice("common", F.lit(1), F.col("take"))["value"]).alias("value")))
     rare = stored(rare, "inverted-lists")
-    hubs = (rare.groupBy("value").agg(F.max(F.struct("weight", "node")).alias("hub"), F.count("*").alias("members"))
-            .filter("members > 1").select("value", F.col("hub.node").alias("hub")))
+    hubs = stored(rare.groupBy("value").agg(F.max(F.struct("weight", "node")).alias("hub"), F.count("*").alias("members"))
+                  .filter("members > 1").select("value", F.col("hub.node").alias("hub")), "hubs")
     return stored(rare.join(hubs, "value").select("hub", "node").distinct(), "canopies")
 
 
@@ -155,10 +156,10 @@ def _remaining(canopies: DataFrame, labels: DataFrame, sets: DataFrame) -> DataF
                   .withColumn("component", F.coalesce("component", "node"))
                   .withColumn("outside", F.col("component") != F.coalesce("of_hub", "hub"))
                   .select("hub", "node", "component", "outside", "n"), "canopy-members")
-    blocks = (rows.groupBy("hub").agg(
+    blocks = stored(rows.groupBy("hub").agg(
         F.ceil(F.sum("n") / BLOCK).cast("int").alias("member_blocks"),
         F.ceil(F.sum(F.when(F.col("outside"), F.col("n"))) / BLOCK).cast("int").alias("stray_blocks"))
-        .filter("stray_blocks > 0"))
+        .filter("stray_blocks > 0"), "canopy-blocks")
     rows = rows.join(blocks, "hub")
     spread = F.xxhash64("node")
 
@@ -223,10 +224,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` with one document of each component, once each; rows with a NULL id all stay."""
-    dropped = near_duplicates(docs, id_col, text_col).filter(~F.col("kept"))
-    in_id = Window.partitionBy(F.col(id_col)).orderBy(F.col(text_col))
-    without = dropped.filter(F.col(id_col).isNotNull()).select(F.col(id_col).alias("_id")).distinct()
-    return (docs.join(without, F.col(id_col) == F.col("_id"), "left_anti")
-            .withColumn("_row", F.row_number().over(in_id))
-            .filter((F.col("_row") == 1) | F.col(id_col).isNull()).select(*docs.columns))
+    """The rows of ``docs`` with one document of each component, once each.
+
+    It is the one with the smallest id; rows without an id stay only if no row with
+    one is in their component.  A repeated id with another text is another document.
+    """
+    key = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))
+    keyed = docs.withColumn("_key", key)
+    kept = near_duplicates(keyed, "_key", text_col).filter("kept").select(F.xxhash64("_key").alias("_kept")).distinct()
+    once = keyed.withColumn("_key", F.xxhash64("_key")).dropDuplicates(["_key"])
+    return once.join(kept, F.col("_key") == F.col("_kept"), "left_semi").select(*docs.columns)
