@@ -14,13 +14,13 @@ import json
 import struct
 import uuid
 import zlib
-from bisect import bisect_right
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.tables import stored
@@ -29,8 +29,8 @@ from ledgerlake.llm.tables import stored
 REVISIT_BYTES = 1000
 #: Captures in a block of the index.
 BLOCK = 3000
-#: An archive file is closed once it has this many bytes.
-ARCHIVE_BYTES = 1 << 30
+#: An archive file is closed once it has this many bytes, and a task reads about so many back.
+ARCHIVE_BYTES, READ_BYTES = 1 << 30, 8 << 20
 
 #: Stands for a NULL id in the index, which sorts by (key, id).
 _NO_ID = -(1 << 63)
@@ -94,8 +94,18 @@ def key_of(url: Column) -> Column:
         F.coalesce(url, F.lit("")))
 
 
-def _opened(path: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(path) if "://" in path or path.startswith("file:") else (fs.LocalFileSystem(), path)
+def shared_uri(spark: SparkSession, folder: str) -> str:
+    """The folder as a URI in the file system that Spark means by it, which may not be the local disk."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+
+
+def _opened(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system and the path in it; s3a and s3n are other names of s3."""
+    scheme, _, rest = uri.partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(), "/" + rest.lstrip("/")
+    return fs.FileSystem.from_uri(f"{'s3' if scheme in ('s3a', 's3n') else scheme}:{rest}")
 
 
 def write_archives(pages: DataFrame, folder: str, date: str, id_col: str = "page_id", url_col: str = "url",
@@ -104,14 +114,18 @@ def write_archives(pages: DataFrame, folder: str, date: str, id_col: str = "page
 
     Of rows with equal payloads of REVISIT_BYTES or more, the one with the largest
     id holds the payload and the others refer to it.  NULL payloads and URLs count
-    as empty; the id must be a whole number or NULL.  A task that runs again writes
+    as empty; the id must be a whole number or NULL.  Every row has a record of its
+    own, repeated ones too.  A task that runs again writes
     new files, and only those of the attempt that succeeded are in the result.
     """
     payload = F.coalesce(F.col(payload_col), F.lit(""))
     rows = pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).alias("url"), payload.alias("payload"),
                         F.sha1(payload.cast("binary")).alias("digest"))
-    held = (rows.filter(F.octet_length("payload") >= REVISIT_BYTES).groupBy("digest")
-            .agg(F.max("id").alias("original"), F.count("*").alias("n")).filter("n > 1").drop("n"))
+    # Stored before it is joined: then Spark splits the pages of a payload that very many have.  Of several rows
+    # with the largest id, one holds the payload.
+    held = stored(rows.filter(F.octet_length("payload") >= REVISIT_BYTES).groupBy("digest")
+                  .agg(F.max("id").alias("original"), F.count("*").alias("n")).filter("n > 1").drop("n"), "payloads")
+    folder = shared_uri(pages.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out, path, at = None, "", 0
@@ -147,7 +161,7 @@ def write_archives(pages: DataFrame, folder: str, date: str, id_col: str = "page
 
 def write_index(captures: DataFrame, folder: str) -> Index:
     """Sort the captures into shards of compressed blocks, each with its directory at the end."""
-    by = ["key", "sort_id"]
+    by, folder = ["key", "sort_id"], shared_uri(captures.sparkSession, folder)
     ordered = captures.withColumn("sort_id", F.coalesce("id", F.lit(_NO_ID)))
     ordered = ordered.repartitionByRange(*by).sortWithinPartitions(*by).select(*by, "path", "offset", "length")
 
@@ -181,43 +195,56 @@ class _Reader:
     """Looks captures up, keeping the last directory and block at hand."""
 
     def __init__(self, index: Index):
-        self.index, self.shard, self.block_at = index, -1, -1
+        self.index, self.shard, self.block_at = index, -1, (-1, -1)
 
-    def find(self, key: str, page: int) -> list | None:
-        shard = bisect_right(self.index.first, (key, page)) - 1
-        if shard < 0:
-            return None
+    def _directory(self, shard: int) -> list:
         if shard != self.shard:
             store, name = _opened(self.index.paths[shard])
-            self.file, self.shard, self.block_at = store.open_input_file(name), shard, -1
+            self.file, self.shard = store.open_input_file(name), shard
             size = self.file.size()
             length, = struct.unpack("<Q", self.file.read_at(8, size - 8))
             self.directory = json.loads(zlib.decompress(self.file.read_at(length, size - 8 - length)))
-        block = bisect_right(self.directory, [key, page], key=lambda entry: entry[0]) - 1
-        if block != self.block_at:
+        return self.directory
+
+    def _block(self, block: int) -> list:
+        if (self.shard, block) != self.block_at:
             _, at, length = self.directory[block]
-            self.block, self.block_at = json.loads(zlib.decompress(self.file.read_at(length, at))), block
-        i = bisect_right(self.block, [key, page], key=lambda row: row[:2]) - 1
-        return self.block[i][2:] if i >= 0 and self.block[i][:2] == [key, page] else None
+            self.block, self.block_at = json.loads(zlib.decompress(self.file.read_at(length, at))), (self.shard, block)
+        return self.block
+
+    def find(self, key: str, page: int) -> Iterator[list]:
+        """The places of all captures of a key and id, which may go on in later blocks and shards."""
+        wanted = [key, page]
+        for shard in range(max(0, bisect_left(self.index.first, (key, page)) - 1), len(self.index.first)):
+            if self.index.first[shard] > (key, page):
+                return
+            firsts = self._directory(shard)
+            for block in range(max(0, bisect_left(firsts, wanted, key=lambda entry: entry[0]) - 1), len(firsts)):
+                if firsts[block][0] > wanted:
+                    return
+                rows = self._block(block)
+                for row in rows[bisect_left(rows, wanted, key=lambda row: row[:2]):]:
+                    if row[:2] != wanted:
+                        return
+                    yield row[2:]
 
 
 def located(wanted: DataFrame, index: Index, id_col: str = "page_id", url_col: str = "url") -> DataFrame:
-    """(path, offset, length) of the capture of each (id, url); captures that the index lacks give no row."""
+    """(path, offset, length) of all captures of each distinct (id, url); those that the index lacks give no row."""
     shared = wanted.sparkSession.sparkContext.broadcast(index)
     keys = (wanted.select(key_of(F.col(url_col)).alias("key"),
-                          F.coalesce(F.col(id_col).cast("long"), F.lit(_NO_ID)).alias("id"))
+                          F.coalesce(F.col(id_col).cast("long"), F.lit(_NO_ID)).alias("id")).distinct()
             .repartitionByRange("key", "id").sortWithinPartitions("key", "id"))
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = _Reader(shared.value)
         for batch in batches:
-            found = [reader.find(*row.values()) for row in batch.to_pylist()]
-            found = [f for f in found if f]
+            found = [place for row in batch.to_pylist() for place in reader.find(*row.values())]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([f[i] for f in found], kind) for i, kind in enumerate((pa.string(), pa.int64(), pa.int64()))],
                 ["path", "offset", "length"])
 
-    return keys.mapInArrow(look, "path string, offset long, length long")
+    return stored(keys.mapInArrow(look, "path string, offset long, length long"), "places")
 
 
 def read_records(places: DataFrame) -> DataFrame:
@@ -237,5 +264,6 @@ def read_records(places: DataFrame) -> DataFrame:
                     rows.append(parsed(gzip.decompress(file.read_at(place["length"], place["offset"]))))
                 yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in kinds.items()], list(kinds))
 
-    return (places.repartitionByRange("path", "offset").sortWithinPartitions("path", "offset")
+    held = places.agg(F.sum("length")).first()[0] or 0
+    return (places.repartitionByRange(-(-held // READ_BYTES) or 1, "path", "offset").sortWithinPartitions("path", "offset")
             .mapInArrow(read, "page long, type string, bytes long, digest string, refers_to long, payload binary"))
