@@ -8,17 +8,18 @@ shard to the others.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.shard_search import matrix, searched
 from ledgerlake.llm.tables import stored
 
-#: Vectors in a shard, queries in a block, and vectors in a leaf of a tree.
-SHARD, QUERIES, LEAF = 20_000, 4_000, 200
-
-_RESULT = "query_id long, vec_id long, score double"
+#: Vectors in a shard, and in a leaf of its tree.
+SHARD, LEAF = 20_000, 200
 
 
 def usable(vector: Column) -> Column:
@@ -48,17 +49,22 @@ class BallTree:
         return centre, radius, begin, end, children
 
 
-def search(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids: np.ndarray, kth: np.ndarray,
-           k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(query row, vector row, score) of all that may be among the k best; ``kth``: scores to reach."""
-    tree, length = BallTree(vectors), np.sqrt((queries ** 2).sum(1))
+def search(tree: BallTree, ids: np.ndarray, queries: np.ndarray, query_ids: np.ndarray, kth: np.ndarray,
+           k: int) -> tuple[np.ndarray, np.ndarray]:
+    """(query row, vector row) of all that may be among the k best; ``kth``: scores to reach.
+
+    Scores are rounded here, so what comes within the error of the k-th best stays.
+    """
+    length = np.sqrt((queries ** 2).sum(1))
     best = np.full((len(queries), k), -np.inf)
     kth = kth.copy()
     found = []
 
+    def error(node: tuple, rows: np.ndarray) -> np.ndarray:
+        return 1e-12 * length[rows] * (node[1] + np.sqrt(node[0] @ node[0]))
+
     def bound(node: tuple, rows: np.ndarray) -> np.ndarray:
-        exact = queries[rows] @ node[0] + length[rows] * node[1]
-        return exact + 1e-9 * (1 + np.abs(exact) + length[rows] * (node[1] + np.sqrt(node[0] @ node[0])))
+        return queries[rows] @ node[0] + length[rows] * node[1] * (1 + 1e-9) + error(node, rows)
 
     open_nodes = [(tree.root, np.arange(len(queries)))]
     while open_nodes:
@@ -70,68 +76,85 @@ def search(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids:
             open_nodes += [(child, rows) for child in sorted(node[4], key=lambda c: bound(c, rows).mean())]
             continue
         leaf = tree.order[node[2]:node[3]]
-        scores = queries[rows] @ vectors[leaf].T
+        scores = queries[rows] @ tree.vectors[leaf].T
         scores[query_ids[rows][:, None] == ids[leaf]] = -np.inf
-        at, of = np.nonzero((scores >= kth[rows][:, None]) & (scores > -np.inf))
-        found.append((rows[at], leaf[of], scores[at, of]))
+        slack = error(node, rows)
+        at, of = np.nonzero((scores >= (kth[rows] - slack)[:, None]) & (scores > -np.inf))
+        found.append((rows[at], leaf[of], scores[at, of], slack[at]))
         both = np.concatenate([best[rows], scores], axis=1)
         best[rows] = np.partition(both, both.shape[1] - k, axis=1)[:, -k:]
-        kth[rows] = np.maximum(kth[rows], best[rows].min(1))
+        kth[rows] = np.maximum(kth[rows], best[rows].min(1) - slack)
     if not found:
-        return np.zeros(0, int), np.zeros(0, int), np.zeros(0)
-    row, vector, score = (np.concatenate(x) for x in zip(*found))
-    order = np.lexsort((ids[vector], -score, row))
-    row, vector, score = row[order], vector[order], score[order]
-    rank = np.arange(len(row)) - np.searchsorted(row, row)
-    return row[rank < k], vector[rank < k], score[rank < k]
+        return np.zeros(0, int), np.zeros(0, int)
+    row, vector, score, slack = (np.concatenate(x) for x in zip(*found))
+    near = score >= kth[row] - 2 * slack
+    return row[near], vector[near]
+
+
+def _whole_products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """Inner products of rows of whole numbers, exactly; beyond 64 bits they count as the largest such number."""
+    largest = max((np.abs(x).max(initial=0.0) for x in (queries, vectors)))
+    if largest ** 2 * queries.shape[1] < 2 ** 53:
+        return np.einsum("ij,ij->i", queries, vectors).astype(np.int64)
+    exact = [sum(int(a) * int(b) for a, b in zip(q, v)) for q, v in zip(queries.tolist(), vectors.tolist())]
+    return np.array([min(max(x, -(1 << 63)), (1 << 63) - 1) for x in exact], np.int64)
+
 
+@dataclass
+class _Shard:
+    """Vectors with their ids and a ball tree, which is built once for all queries."""
 
-def _searched(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
-    """The k best of every shard for the queries dealt to it."""
-    def run(shard: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
-        if shard.empty or block.empty:
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        ids, query_ids = shard["id"].to_numpy(), block["id"].to_numpy()
-        row, vector, score = search(np.stack(shard["vector"]), ids, np.stack(block["vector"]), query_ids,
-                                    block["kth"].to_numpy(float), k)
-        return pd.DataFrame({"query_id": query_ids[row], "vec_id": ids[vector], "score": score})
+    ids: np.ndarray
+    tree: BallTree
 
-    by = ["width", "shard", "block"]
-    return vectors.groupBy(*by).cogroup(queries.groupBy(*by)).applyInPandas(run, _RESULT)
+    @classmethod
+    def of(cls, rows: pa.Table) -> "_Shard":
+        return cls(rows.column("id").to_numpy(), BallTree(matrix(rows.column("vector").combine_chunks())))
 
 
 def top_products(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec_id",
                  vector_col: str = "embedding") -> DataFrame:
     """The k rows with the largest inner products for each query row: (query_id, rank, vec_id, score).
 
-    ``is_query`` is a condition on the id.  A query is no result of its own; ties
-    go to the smaller id; fewer than k rows are returned if there are fewer.
-    Vectors that are NULL or hold NULL or non-finite components take no part, nor
-    do rows with a NULL id; vectors of different lengths don't meet.  Repeated rows
-    count once.
+    Components must be whole numbers, and scores are exact; one beyond 64 bits counts
+    as the largest such number.  ``is_query`` is a condition on the id.  Rows with a
+    query's own id are no result; ties go to the smaller id; fewer than k rows are
+    returned if there are fewer.  Vectors that are NULL or hold NULL or non-finite
+    components take no part, nor do rows with a NULL id; vectors of different lengths
+    don't meet.  Equal rows count once, and other rows of a repeated id each.
     """
     rows = stored(vectors.filter(F.col(id_col).isNotNull() & usable(F.col(vector_col)) & (F.size(vector_col) > 0)).select(
         F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"),
-        F.size(vector_col).alias("width"), is_query.alias("asks")).dropDuplicates(["id"]), "vectors")
-    sizes = rows.agg(F.count("*").alias("n"), F.count(F.when(F.col("asks"), 1)).alias("asks")).first()
-    shards, blocks = -(-sizes["n"] // SHARD) or 1, -(-sizes["asks"] // QUERIES) or 1
-
-    def part(n: int, seed: int) -> Column:
-        return F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(n)).cast("int")
-
-    every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    every_shard = F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
-    held = rows.select("id", "vector", "width", part(shards, 1).alias("shard"), every_block.alias("block"))
-    # Aliases, as both sides of the search come from one table.
-    asked = rows.filter("asks").select(*(F.col(c).alias(c) for c in ("id", "vector", "width")),
-                                       part(blocks, 2).alias("block"))
-    home = F.col("shard") == F.col("block") % shards
-    first = stored(_searched(held.filter(home), asked.withColumn("shard", F.col("block") % shards)
-                             .withColumn("kth", F.lit(float("-inf"))), k), "first-shard")
-    kth = first.groupBy(F.col("query_id").alias("id")).agg(
-        F.when(F.count("*") >= k, F.min("score")).otherwise(float("-inf")).alias("kth"))
-    others = asked.join(kth, "id", "left").fillna(float("-inf"), "kth").withColumn("shard", every_shard)
-    found = first.unionAll(_searched(held.filter(~home), others.filter(~home), k))
-    order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
+        F.size(vector_col).alias("width"), is_query.alias("asks")).distinct(), "vectors")
+    shards = -(-rows.count() // SHARD) or 1
+
+    def part(seed: int) -> Column:
+        return F.pmod(F.xxhash64("id", "vector", F.lit(seed)), F.lit(shards)).cast("int")
+
+    def look(shard: _Shard, block: pa.RecordBatch) -> pa.RecordBatch:
+        queries, asked = matrix(block.column("vector")), block.column("query").to_numpy()
+        query_ids = block.column("id").to_numpy()
+        row, vector = search(shard.tree, shard.ids, queries, query_ids, block.column("kth").to_numpy(), k)
+        score = _whole_products(queries[row], shard.tree.vectors[vector])
+        order = np.lexsort((shard.ids[vector], ~score, row))
+        row, vector, score = row[order], vector[order], score[order]
+        best = np.arange(len(row)) - np.searchsorted(row, row) < k
+        return pa.RecordBatch.from_arrays(
+            [pa.array(x[best]) for x in (asked[row], query_ids[row], shard.ids[vector], score)],
+            ["query", "query_id", "vec_id", "score"])
+
+    result = "query long, query_id long, vec_id long, score long"
+    query = F.xxhash64("id", "vector").alias("query")
+    held = rows.select("id", query, "vector", "width", F.lit(0.0).alias("kth"), part(1).alias("shard"))
+    asked = rows.filter("asks").select("id", query, "vector", "width", part(2).alias("home"))
+    # One shard each gives a score to reach in all others.
+    first = stored(searched(held, asked.withColumn("kth", F.lit(float("-inf"))).withColumnRenamed("home", "shard"), shards,
+                            _Shard.of, look, result), "first-shard")
+    kth = first.groupBy("query").agg(
+        F.when(F.count("*") >= k, F.min("score").cast("double")).otherwise(float("-inf")).alias("kth"))
+    others = (asked.join(kth, "query", "left").fillna(float("-inf"), "kth")
+              .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))).filter("shard <> home").drop("home"))
+    found = first.unionAll(searched(held, others, shards, _Shard.of, look, result)) if shards > 1 else first
+    order = Window.partitionBy("query").orderBy(F.col("score").desc(), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

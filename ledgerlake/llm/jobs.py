@@ -87,10 +87,12 @@ def web_archive(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def top_inner_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 5 largest inner products with all other vectors, in whole steps of 1/256, for every 50th id."""
-    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double"))
+    # Numbers from 2 ** 53 on are whole, and may exceed what FLOOR returns.
+    steps = F.transform(F.transform("embedding", lambda x: x.cast("double") * 256),
+                        lambda x: F.when(F.abs(x) < 2.0 ** 53, F.floor(x).cast("double")).otherwise(x))
     whole = read_raw(spark, source_dir, "embeddings").filter(inner_products.usable(F.col("embedding"))).select(
         "vec_id", steps.alias("embedding"))
-    return inner_products.top_products(whole, F.col("vec_id") % 50 == 0).withColumn("score", F.col("score").cast("long"))
+    return inner_products.top_products(whole, F.col("vec_id") % 50 == 0)
 
 
 def near_duplicate_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
