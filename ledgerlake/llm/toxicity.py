@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.tables import stored
 from ledgerlake.llm.words import Words, word_slices
 
 #: Labelled texts that teach the model, at most; the sample is drawn by a hash of the id.
@@ -161,8 +162,8 @@ def learned(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_RO
     """
     known = (labels.select(F.col(id_col).alias("key"), (F.col(label_col) == 1).alias("toxic")).dropna()
              .dropDuplicates(["key"]).orderBy(F.xxhash64("key"), "key").limit(training_rows))
-    taught = (docs.select(F.col(id_col).alias("key"), F.col(text_col).alias("text"))
-              .join(F.broadcast(known), "key").withColumn("apart", F.pmod(F.xxhash64("key", F.lit(1)), F.lit(4)) == 0))
+    taught = stored(docs.select(F.col(id_col).alias("key"), F.col(text_col).alias("text")).join(F.broadcast(known), "key")
+                    .withColumn("apart", F.pmod(F.xxhash64("key", F.lit(1)), F.lit(4)) == 0), "labelled-texts")
     seen = _counts(taught.filter(~F.col("apart")))
     tables = np.zeros((2, 1 << TABLE_BITS), np.float32)
     tables[:, seen["slot"].to_numpy(np.int64)] = seen[["toxic", "clean"]].to_numpy(np.float32).T
