@@ -99,8 +99,14 @@ def mixed(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: float = 3
                     .cast("int").alias("copies")))
 
 
-def emitted(docs: DataFrame, copies: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """Each row of ``docs`` as often as ``copies`` (of ``mixed``) says; rows with one id are taken alike."""
-    times = (copies.groupBy(F.col(id_col).alias("_id")).agg(F.max("copies").alias("_copies")).filter("_copies > 0"))
-    return (docs.join(times, F.col(id_col).eqNullSafe(F.col("_id")))
+def emitted(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+            **options) -> DataFrame:
+    """Each row of ``docs`` as often as the mix takes it (``options`` are those of ``mixed``).
+
+    Rows are told apart by id, text and source, so NULL and repeated ids do no harm.
+    """
+    keyed = docs.withColumn("_key", F.xxhash64(id_col, text_col, source_col))
+    times = (mixed(keyed, id_col="_key", text_col=text_col, source_col=source_col, **options)
+             .groupBy(F.col("_key").alias("_taken")).agg(F.sum("copies").cast("int").alias("_copies")).filter("_copies > 0"))
+    return (keyed.dropDuplicates(["_key"]).join(times, F.col("_key") == F.col("_taken"))
             .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns))

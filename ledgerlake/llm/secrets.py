@@ -9,7 +9,9 @@ nearby.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -52,8 +54,9 @@ def spans_of(text: str) -> tuple[list[dict], list[dict]]:
                       for m in pattern.finditer(text) if m.end(group) - m.start(group) >= least])
     strong, weak = found
     if weak:
-        taken = {at for s in strong for at in range(s["start"], s["end"])}
-        weak = [w for w in weak if taken.isdisjoint(range(w["start"], w["end"]))]
+        begins = sorted((s["start"], s["end"]) for s in strong)
+        reached = [0, *accumulate((end for _, end in begins), max)]  # how far the first n strong spans reach
+        weak = [w for w in weak if reached[bisect_left(begins, (w["end"],))] <= w["start"]]
     return strong, weak
 
 

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-#: Bytes hashed together; it bounds the working memory unless one text is longer.
+#: Bytes hashed together.  A longer text takes little more than its bytes and some numbers for each word.
 SLICE_BYTES = 2_000_000
 
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -33,21 +33,12 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
-class _Powers:
-    """Powers of the hash base and of its inverse, extended as longer slices arrive."""
+def _powers(base: int, n: int) -> np.ndarray:
+    """The first ``n`` powers of a number, modulo 2 ** 64."""
+    return np.cumprod(np.concatenate([[np.uint64(1)], np.full(n - 1, base, np.uint64)]), dtype=np.uint64)
 
-    def __init__(self):
-        self.up = self.down = np.ones(1, dtype=np.uint64)
 
-    def reach(self, n: int) -> None:
-        if len(self.up) < n:
-            size = max(n, SLICE_BYTES + 1)
-            self.up, self.down = (
-                np.cumprod(np.concatenate([[np.uint64(1)], np.full(size - 1, base, np.uint64)]))
-                for base in (_BASE, _BASE_INVERSE))
-
-
-_powers = _Powers()
+_UP, _DOWN = _powers(_BASE, SLICE_BYTES), _powers(_BASE_INVERSE, SLICE_BYTES)
 
 
 class Words:
@@ -64,15 +55,28 @@ class Words:
         self.first = np.searchsorted(self.starts, offsets)
         self._sums: np.ndarray | None = None
 
+    def _sums_at(self, places: np.ndarray) -> np.ndarray:
+        """The polynomial's sum over all bytes before each place; places ascend.  One slice is summed at a time."""
+        if len(self.data) < SLICE_BYTES and self._sums is not None:
+            return self._sums[places]
+        found, before = np.empty(len(places), np.uint64), np.uint64(0)
+        for i, begin in enumerate(range(0, len(self.data) + 1, SLICE_BYTES)):
+            part = self.data[begin:begin + SLICE_BYTES]
+            sums = np.concatenate([[np.uint64(0)], np.cumsum(_BYTE_VALUES[part] * _UP[:len(part)], dtype=np.uint64)])
+            sums = sums * np.uint64(pow(_BASE, begin, 1 << 64)) + before
+            first, last = np.searchsorted(places, [begin, begin + SLICE_BYTES])
+            found[first:last] = sums[places[first:last] - begin]
+            before = sums[-1]
+            self._sums = sums if len(self.data) < SLICE_BYTES else None
+        return found
+
     def hashes(self, longest: int | None = None) -> np.ndarray:
         """A hash of each word, or of its first ``longest`` bytes."""
-        n = len(self.data)
-        _powers.reach(n + 1)
-        if self._sums is None:
-            self._sums = np.concatenate(
-                [[np.uint64(0)], np.cumsum(_BYTE_VALUES[self.data] * _powers.up[:n], dtype=np.uint64)])
         ends = self.ends if longest is None else np.minimum(self.ends, self.starts + longest)
-        return mixed((self._sums[ends] - self._sums[self.starts]) * _powers.down[self.starts])
+        sums = self._sums_at(ends) - self._sums_at(self.starts)
+        slices = np.array([pow(_BASE_INVERSE, i * SLICE_BYTES, 1 << 64)
+                           for i in range(len(self.data) // SLICE_BYTES + 1)], np.uint64)
+        return mixed(sums * _DOWN[self.starts % SLICE_BYTES] * slices[self.starts // SLICE_BYTES])
 
 
 def word_slices(texts: pa.Array) -> Iterator[tuple[int, Words]]:
