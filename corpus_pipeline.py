@@ -36,7 +36,7 @@ def blank_credentials(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents as often as the mix takes them."""
-    return mixing.emitted(docs, mixing.mixed(docs))
+    return mixing.emitted(docs)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
