@@ -150,8 +150,9 @@ def descended(nodes: DataFrame, near: float, seed: int) -> DataFrame:
 def families(nodes: DataFrame, near: float, seed: int = 0, known: DataFrame | None = None) -> DataFrame:
     """(id, family) of all vectors with a neighbour of cosine ``near`` or more, of (id, width, code).
 
-    The lists of a tight group hold its own members only, so groups are compared
-    again through a few members each, other ones every time, until none unite.
+    The lists of a tight group may hold its own members only, so groups larger than a
+    list are compared again through a few members each, other ones every time, until
+    none unite.  Smaller ones have room for what lies beside them.
     ``known`` has families found before, which these are added to.
     """
     links = descended(nodes, near, seed).filter(F.col("cosine") >= near).select("a", "b")
@@ -160,9 +161,11 @@ def families(nodes: DataFrame, near: float, seed: int = 0, known: DataFrame | No
     found = stored(components(links).select(F.col("node").alias("id"), F.col("component").alias("family")), "families")
     while True:
         seed += 1
-        speaks = F.row_number().over(Window.partitionBy("family").orderBy(F.xxhash64("id", F.lit(seed)))) <= SPEAKERS
-        speakers = stored(nodes.join(found, "id", "left").withColumn("family", F.coalesce("family", "id"))
-                          .withColumn("speaks", speaks).filter("speaks").drop("speaks"), "speakers")
+        large = found.groupBy("family").count().filter(F.col("count") > NEIGHBOURS).select("family")
+        turn = F.row_number().over(Window.partitionBy("family").orderBy(F.xxhash64("id", F.lit(seed))))
+        chosen = (found.join(large, "family", "left_semi").withColumn("turn", turn)
+                  .filter(F.col("turn") <= SPEAKERS).drop("turn"))
+        speakers = stored(nodes.join(chosen, "id"), "speakers")
         of_a, of_b = (speakers.select(F.col("id").alias(x), F.col("family").alias(f"of_{x}")) for x in "ab")
         links = stored(descended(speakers, near, seed).filter(F.col("cosine") >= near).join(of_a, "a").join(of_b, "b")
                        .filter("of_a <> of_b").select(F.col("of_a").alias("a"), F.col("of_b").alias("b")).distinct(), "links")
