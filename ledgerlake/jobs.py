@@ -2,7 +2,7 @@
 
 Every job reads the raw extracts ``<source_dir>/<table>.parquet`` and returns a
 DataFrame (nothing is collected).  Jobs that store tables take a ``Layers``
-set; without one they create a fresh, uniquely named set of namespaces under
+set; without one, all but the two deployments create a fresh, uniquely named set of namespaces under
 the session's shared folder (``spark.checkpoint.dir``), so runs never collide.
 """
 
@@ -299,8 +299,11 @@ def journal_entry_reload(spark: SparkSession, source_dir: str,
 
 
 def medallion_deploy(spark: SparkSession, source_dir: str, layers: Layers | None = None) -> DataFrame:
-    """Store the Bronze tables, publish the Silver and Gold views, return the Gold view."""
-    chosen = _layers(spark, layers, "medallion")
+    """Store the Bronze tables, publish the Silver and Gold views, return the Gold view.
+
+    The layers are named bronze, silver and gold unless told otherwise.
+    """
+    chosen = _layers(spark, layers or Layers(), "medallion")
     raw = _raw(spark, source_dir)
     for table in schemas.LOAD_ORDER:
         medallion.load_bronze(spark, raw.table(table), table, chosen)
@@ -308,8 +311,11 @@ def medallion_deploy(spark: SparkSession, source_dir: str, layers: Layers | None
 
 
 def ledger_refresh(spark: SparkSession, source_dir: str, layers: Layers | None = None) -> DataFrame:
-    """Bronze load, view deployment and the Gold summary in one run."""
-    chosen = _layers(spark, layers, "ledger-refresh")
+    """Bronze load, view deployment and the Gold summary in one run.
+
+    The layers are named bronze, silver and gold unless told otherwise.
+    """
+    chosen = _layers(spark, layers or Layers(), "ledger-refresh")
     return medallion.ledger_refresh(spark, _sources(_raw(spark, source_dir)), chosen)
 
 

@@ -79,10 +79,15 @@ def lookup(fact: DataFrame, dim: DataFrame, key: str, columns: Sequence[str], *,
 
 @dataclass(frozen=True)
 class Lookup:
-    """One dimension of a star join: its rows, join key and the columns it adds."""
+    """One dimension of a star join: its rows, join key and the columns it adds.
+
+    ``aggregated`` tells that the rows come from an aggregate over the key.  Adaptive
+    execution splits a hot key only if they are stored before a join by shuffle.
+    """
     dim: DataFrame
     key: str
     columns: tuple[str, ...]
+    aggregated: bool = False
 
 
 def enrich(fact: DataFrame, lookups: Sequence[Lookup], *,
@@ -98,6 +103,8 @@ def enrich(fact: DataFrame, lookups: Sequence[Lookup], *,
     for lk, side, size in zip(lookups, sides, sizes):
         if size is not None and size.bytes <= broadcast_limit_bytes:
             side = F.broadcast(side)
+        elif lk.aggregated:
+            side = side.checkpoint()
         out = out.join(side, lk.key, "left").select(*out.columns, *lk.columns)
     return out
 

@@ -56,17 +56,40 @@ def suspected_double_postings(journal_entry: DataFrame) -> DataFrame:
             .select(*same, F.size("entry_ids").cast("long").alias("entry_count"), "entry_ids"))
 
 
-def unusual_entries(journal_entry: DataFrame, factor: float = 100.0) -> DataFrame:
-    """Entries over ``factor`` times the median absolute amount of their posting type and currency.
+def exact_medians(values: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """The median of ``value`` (above zero) for each group of ``keys``, NULL being a value: (keys, median).
 
-    The median is exact: amounts are counted per value first, so the values of a
-    very common type are not held row by row.
+    Values are counted per step of about one percent first, which tells the step that
+    holds the middle.  Only the distinct values of that step are put in order, so no
+    task holds a group.
     """
+    step = F.when(F.col("value") < float("inf"), F.floor(F.log2("value") * 64)).otherwise(F.lit(1 << 20))
+    counted = (values.groupBy(*keys, F.col(value).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+               .withColumn("step", step).checkpoint())
+    in_group = Window.partitionBy(*keys)
+    steps = (counted.groupBy(*keys, "step").agg(F.sum("n").alias("held"))
+             .withColumn("to", F.sum("held").over(in_group.orderBy("step"))).withColumn("all", F.sum("held").over(in_group))
+             .withColumn("before", F.expr("to - held"))
+             # The middle one, or the middle two, counted from 1.
+             .withColumn("low", F.expr("(all + 1) div 2")).withColumn("high", F.expr("all div 2 + 1"))
+             .where("(low > before AND low <= to) OR (high > before AND high <= to)")
+             .select(*[F.col(k).alias(f"{k}_of") for k in keys], F.col("step").alias("step_of"), "before", "low", "high"))
+    same = F.col("step") == F.col("step_of")
+    for key in keys:
+        same = same & F.col(key).eqNullSafe(F.col(f"{key}_of"))
+    to = F.col("before") + F.sum("n").over(Window.partitionBy(*keys, "step").orderBy("value"))
+    return (counted.join(steps, same).withColumn("to", to).withColumn("from", F.expr("to - n"))
+            .groupBy(*keys).agg((F.max(F.expr("CASE WHEN low > from AND low <= to THEN value END")) / 2
+                                 + F.max(F.expr("CASE WHEN high > from AND high <= to THEN value END")) / 2).alias("median")))
+
+
+def unusual_entries(journal_entry: DataFrame, factor: float = 100.0) -> DataFrame:
+    """Entries over ``factor`` times the exact median absolute amount of their posting type and currency."""
     facts = journal_entry_latest(journal_entry).where("amount <> 0 AND NOT isnan(amount)")
-    typical = (facts.groupBy("posting_type_id", "currency_code", F.abs("amount").alias("size"))
-               .agg(F.count(F.lit(1)).alias("n")).groupBy("posting_type_id", "currency_code")
-               .agg(F.percentile("size", F.lit(0.5), F.col("n")).alias("typical_amount"))
-               .withColumnsRenamed({"posting_type_id": "type_key", "currency_code": "currency_key"}))
+    keys = ["posting_type_id", "currency_code"]
+    typical = (exact_medians(facts.select(*keys, F.abs("amount").alias("size")), keys, "size")
+               .withColumnsRenamed({"posting_type_id": "type_key", "currency_code": "currency_key",
+                                    "median": "typical_amount"}))
     return (facts.join(typical, F.col("posting_type_id").eqNullSafe(F.col("type_key"))
                        & F.col("currency_code").eqNullSafe(F.col("currency_key")))
             .where(F.abs("amount") > F.lit(factor) * F.col("typical_amount"))

@@ -17,7 +17,7 @@ from ledgerlake import schemas
 from ledgerlake.functions.dates import days_between_utc, timestamp_literal, whole_seconds_between
 from ledgerlake.functions.status import MATCHED, freshness_status, key_status
 from ledgerlake.operators.filters import require_present
-from ledgerlake.operators.joins import DEFAULT_BROADCAST_LIMIT_BYTES, lookup
+from ledgerlake.operators.joins import DEFAULT_BROADCAST_LIMIT_BYTES, Lookup, enrich
 from ledgerlake.operators.versions import duplicate_profile
 from ledgerlake.plans.gold import JOURNAL_SUMMARY_SQL
 from ledgerlake.plans.silver import JOURNAL_ENTRY_ENRICHED_SQL, SILVER_JOURNAL_ENTRY_SQL
@@ -100,11 +100,10 @@ def label_status(journal_entry: DataFrame, posting_type: DataFrame, cost_centre:
     entries = require_present(journal_entry, ["amount"]).select(
         "journal_entry_id", "journal_date", "posting_type_id", "cost_centre_id", "amount",
         "currency_code")
-    opts = dict(broadcast_limit_bytes=broadcast_limit_bytes)
-    out = lookup(entries, key_presence(posting_type, "posting_type_id", "pt"), "posting_type_id",
-                 ["pt_found", "pt_active"], **opts)
-    out = lookup(out, key_presence(cost_centre, "cost_centre_id", "cc"), "cost_centre_id",
-                 ["cc_found", "cc_active"], **opts)
+    out = enrich(entries, [
+        Lookup(key_presence(dim, key, prefix), key, (f"{prefix}_found", f"{prefix}_active"), aggregated=True)
+        for dim, key, prefix in ((posting_type, "posting_type_id", "pt"), (cost_centre, "cost_centre_id", "cc"))],
+        broadcast_limit_bytes=broadcast_limit_bytes)
     pt_status = key_status(F.col("posting_type_id"), F.col("pt_found"), F.col("pt_active"))
     cc_status = key_status(F.col("cost_centre_id"), F.col("cc_found"), F.col("cc_active"))
     return out.select(*entries.columns, pt_status.alias("posting_type_status"),

@@ -18,6 +18,7 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.operators.aggregates import row_count
 from ledgerlake.session import checkpoint_dir, new_run_dir
 
 DATA_MARK = "__data_"
@@ -310,8 +311,7 @@ def table_inventory(spark: SparkSession, namespace: str) -> DataFrame:
     names = list_tables(spark, namespace)
     if not names:
         return spark.createDataFrame([], "table_name string, row_count bigint")
-    parts = [read_table(spark, namespace, n).agg(F.count(F.lit(1)).alias("row_count"))
-             .select(F.lit(n).alias("table_name"), "row_count") for n in names]
+    parts = [row_count(read_table(spark, namespace, n)).select(F.lit(n).alias("table_name"), "row_count") for n in names]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from conftest import assert_same_bags, data_dir, duck_for
 from ledgerlake.operators.joins import lookup, measure
-from ledgerlake.plans import gold, quality, silver
+from ledgerlake.plans import gold, history, quality, silver
 from ledgerlake.sources.raw import RawLedger
 
 
@@ -153,3 +153,36 @@ def test_period_filter_reaches_scan(raw):
     assert "PushedFilters: [IsNotNull(journal_date), IsNotNull(currency_code), IsNotNull(amount), " \
            "GreaterThanOrEqual(journal" in plan
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_exact_medians_of_odd_and_even_groups(spark):
+    import statistics
+    groups = {("a", None): [1.0, 2.0, 2.0, 900.0], ("a", 1): [5.0], (None, 1): [0.01 * i for i in range(1, 1000)],
+              ("b", 2): [1e-3, 1e12], ("c", 3): [7.0] * 500 + [8.0] * 500}
+    rows = [(*key, x) for key, values in groups.items() for x in values]
+    got = history.exact_medians(spark.createDataFrame(rows, "k string, l int, size double"), ["k", "l"], "size").collect()
+    assert {(r.k, r.l): r.median for r in got} == pytest.approx({k: statistics.median(v) for k, v in groups.items()})
+
+
+def test_a_hot_centre_is_labelled_by_several_tasks(spark, no_auto_broadcast):
+    """The dimension is reduced to a row per id first, which must not keep its join from being split."""
+    small = {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
+             "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "8"}
+    old = {k: spark.conf.get(k, None) for k in small}
+    try:
+        for k, v in small.items():
+            spark.conf.set(k, v)
+        hot = F.when(F.col("id") % 2 == 0, 7).otherwise(F.col("id") % 1000)
+        fact = spark.range(0, 300_000, 1, 8).selectExpr(
+            "id AS journal_entry_id", "DATE'2024-01-01' AS journal_date", "1L AS posting_type_id",
+            "CAST(id AS double) AS amount", "'GBP' AS currency_code", "id").withColumn("cost_centre_id", hot.cast("long"))
+        centres = spark.range(1000).selectExpr("id AS cost_centre_id", "true AS is_active")
+        types = spark.range(3).selectExpr("id AS posting_type_id", "true AS is_active")
+        status = quality.label_status(fact, types, centres, broadcast_limit_bytes=0)
+        tasks = (status.withColumn("task", F.spark_partition_id()).where("cost_centre_id = 7").select("task").distinct())
+        assert tasks.count() > 1
+        assert status.where("cost_centre_status = 'matched'").count() == 300_000
+    finally:
+        for k, v in old.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
