@@ -6,8 +6,10 @@ import base64
 import hashlib
 import random
 import re
+import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -134,6 +136,15 @@ def test_tokens_equal_the_public_encoder(spark, odd_docs, ranks_file):
     assert bpe.encoded(docs.limit(0), ranks_file).count() == 0
 
 
+def test_new_words_are_encoded_in_bulk(ranks_file):
+    rng = random.Random(8)
+    texts = [" ".join("".join(rng.choices("aeinorstlé", k=9)) for _ in range(1000)) for _ in range(200)]
+    codec, begin = bpe._codec(ranks_file), time.process_time()
+    ids = [row for part in codec.encode(pa.array(texts)) for row in part.to_pylist()]
+    assert time.process_time() - begin < 3  # merging one word after another takes more than twice as long
+    assert codec.decode(pa.array(ids, pa.list_(pa.int32()))).to_pylist() == [t.encode() for t in texts]
+
+
 def test_rank_queue_is_ordered():
     rng = random.Random(4)
     queue, waiting = bpe.RankQueue(50_000), []
