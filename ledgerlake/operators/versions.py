@@ -18,15 +18,23 @@ _COPIES = "__copies"
 _ROWS = "__rows"
 
 
-def latest_versions(df: DataFrame, key: str, version: str = "modified_date") -> DataFrame:
+def latest_versions(df: DataFrame, key: str, version: str = "modified_date", *,
+                    dealt_by: str | None = None) -> DataFrame:
     """Rows that carry the latest ``version`` of their ``key``, exact repeats collapsed.
 
     Exact copies are removed first by a hash aggregate whose map-side partial
     step collapses copies before the shuffle; the latest version per key is a
     second, pre-aggregated max; the two meet in an equi-join on the key (AQE
     splits a skewed key on the large side).
+
+    ``dealt_by`` names a column that follows from the key and that the rows are
+    partitioned by already.  Then no row is moved, and one task holds all rows of a key.
     """
     distinct = df.dropDuplicates()
+    if dealt_by:
+        newest = F.max(version).over(Window.partitionBy(dealt_by, key))
+        return (distinct.withColumn(_LATEST, newest).where(F.col(version).eqNullSafe(F.col(_LATEST)))
+                .select(*df.columns))
     latest = distinct.groupBy(key).agg(F.max(version).alias(_LATEST))
     kept = (distinct.join(latest, key)
             .where(F.col(version).eqNullSafe(F.col(_LATEST))))

@@ -104,16 +104,24 @@ def with_source_system(journal: DataFrame) -> DataFrame:
     return journal.select(*JOURNAL_COLUMNS, F.lit(None).cast("string").alias("source_system"))
 
 
-def merge_journal(target: DataFrame, changes: DataFrame) -> DataFrame:
+def merge_journal(target: DataFrame, changes: DataFrame, slots: int | None = None) -> DataFrame:
     """Merge corrections and new entries into the journal by id, newest version winning.
 
     Ids only in the target keep their latest rows, new ids are inserted and a
     change older than the target's latest row for its id loses.  The merge is
     idempotent and order independent: merging the same changes again, or in
     other batches, gives the same rows.
+
+    With ``slots``, the rows are moved once: they are dealt to as many partitions by
+    ``pmod(xxhash64(journal_entry_id), slots)``, and the result stays dealt so.  No id
+    may have more rows than one task can hold.
     """
     union = with_source_system(target).unionByName(with_source_system(changes))
-    return latest_versions(union, "journal_entry_id")
+    if slots is None:
+        return latest_versions(union, "journal_entry_id")
+    slot = F.pmod(F.xxhash64("journal_entry_id"), F.lit(slots)).cast("int")
+    dealt = union.withColumn("__slot", slot).repartitionById(slots, F.col("__slot"))
+    return latest_versions(dealt, "journal_entry_id", dealt_by="__slot").drop("__slot")
 
 
 def journal_summary_deduplicated(journal_entry: DataFrame, posting_type: DataFrame,
