@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 from ledgerlake import schemas
 from ledgerlake.operators.conform import conform
 from ledgerlake.plans.history import MERGED_COLUMNS, merge_journal
-from ledgerlake.sources.catalog import (appended_batches, data_table, overwrite_partitions, promote_staging,
-                                        qualified, read_table, table_exists, table_properties, write_staging)
+from ledgerlake.sources.catalog import (appended_batches, data_table, overwrite_partitions, pointer,
+                                        promote_staging, qualified, read_table, table_exists, table_properties, write_staging)
 
 ID_BUCKET = "id_bucket"
 # Bucket count chosen on the first merge: about ROWS_PER_BUCKET rows each, so
@@ -38,6 +38,9 @@ ID_BUCKET = "id_bucket"
 ROWS_PER_BUCKET = 2_000_000
 MIN_ID_BUCKETS = 16
 DEFAULT_ID_BUCKETS = None
+# Rows that one task merges.  Ids are counted in groups; those of a group with far more rows are spread over tasks.
+ROWS_PER_TASK = 500_000
+COUNTED_GROUPS = 4096
 LATEST_PROPERTY = "ledgerlake.latest_versions"
 BUCKETS_PROPERTY = "ledgerlake.id_buckets"
 
@@ -53,6 +56,31 @@ def choose_buckets(rows: int) -> int:
     return max(MIN_ID_BUCKETS, wanted)
 
 
+def _merged_by_bucket(old_rows: DataFrame, changes: DataFrame, buckets: int | None,
+                      touched: list[int]) -> tuple[DataFrame, int]:
+    """The merged rows with their bucket, dealt for a table partitioned by it, and the bucket count.
+
+    Rows move once, to the task that merges and writes their part of a bucket.  Only
+    ids with more rows than a task should hold go through the joins that split them.
+    """
+    group = id_bucket(F.col("journal_entry_id"), COUNTED_GROUPS)
+    ids = old_rows.select("journal_entry_id").unionAll(changes.select("journal_entry_id"))
+    counts = dict(ids.groupBy(group).count().collect())
+    total = sum(counts.values())
+    crowded = [g for g, n in counts.items() if n > ROWS_PER_TASK + 4 * total // COUNTED_GROUPS]
+    chosen = buckets or choose_buckets(total)
+    slots = chosen * max(1, -(-total // (ROWS_PER_TASK * (len(touched) or chosen))))
+
+    def bucketed(merged: DataFrame) -> DataFrame:
+        return merged.select(*MERGED_COLUMNS, id_bucket(F.col("journal_entry_id"), chosen).alias(ID_BUCKET))
+
+    if not crowded:
+        return bucketed(merge_journal(old_rows, changes, slots)), chosen
+    few, many = ~group.isin(crowded), group.isin(crowded)
+    return (bucketed(merge_journal(old_rows.where(few), changes.where(few), slots)).unionByName(
+        bucketed(merge_journal(old_rows.where(many), changes.where(many))).hint("rebalance", ID_BUCKET)), chosen)
+
+
 def _bucketed_layout(spark: SparkSession, namespace: str, table: str) -> int | None:
     """The bucket count when the table is bucketed and holds latest versions only."""
     if appended_batches(spark, namespace, table):
@@ -84,7 +112,9 @@ class MergePlan:
     def apply(self) -> DataFrame:
         """Replace the affected part of the stored journal with the staged rows."""
         spark, ns = self.spark, self.namespace
-        if self.full:
+        found = pointer(spark, ns, self.table)
+        # Staged rows of all buckets are the whole table, which need not be copied; kept loads stay.
+        if self.full or (len(self.touched) == self.buckets and found and len(found.data) == 1):
             spark.sql(f"ALTER TABLE {qualified(ns, self.staging)} SET TBLPROPERTIES "
                       f"('{LATEST_PROPERTY}' = 'true', '{BUCKETS_PROPERTY}' = '{self.buckets}')")
             return promote_staging(spark, ns, self.staging, self.table, keep_loads=self.keep_loads, folded=self.folded)
@@ -119,24 +149,18 @@ def stage_merge(spark: SparkSession, changes: DataFrame, namespace: str,
     layout = None if keep_loads else _bucketed_layout(spark, namespace, table)
     if layout is None:
         old_rows = target.select(*[c for c in target.columns if c != ID_BUCKET])
-        merged = merge_journal(old_rows, typed)
         touched: list[int] = []
-        chosen = buckets or choose_buckets(target.count())
     else:
-        chosen = layout
-        touched = sorted(r[0] for r in typed.select(id_bucket(F.col("journal_entry_id"), chosen))
+        touched = sorted(r[0] for r in typed.select(id_bucket(F.col("journal_entry_id"), layout))
                          .distinct().collect())
         old_rows = (target.where(F.col(ID_BUCKET).isin(touched))
                     .select(*[c for c in target.columns if c != ID_BUCKET]))
-        merged = merge_journal(old_rows, typed)
+    merged, chosen = _merged_by_bucket(old_rows, typed, layout or buckets, touched)
     # Rows are ordered by date inside each written file, so readers that filter
     # on journal_date (the incremental Gold refresh) skip row groups by their
     # statistics; the sort is local to each write task.
-    out = (merged.select(*MERGED_COLUMNS)
-           .withColumn(ID_BUCKET, id_bucket(F.col("journal_entry_id"), chosen))
-           .hint("rebalance", ID_BUCKET)
-           .sortWithinPartitions(ID_BUCKET, "journal_date"))
-    staging = write_staging(spark, out, namespace, table, partition_by=[ID_BUCKET])
+    staging = write_staging(spark, merged.sortWithinPartitions(ID_BUCKET, "journal_date"), namespace, table,
+                            partition_by=[ID_BUCKET])
     return MergePlan(spark, namespace, table, chosen, layout is None, old_rows, staging, touched, folded,
                      keep_loads)
 

@@ -34,3 +34,18 @@ def test_a_merge_moves_each_row_once(spark):
     merged = merge_journal(old.unionAll(old), new, 8)
     assert len(exchanges(merged)) == 1
     assert_same_bags(merged.collect(), merge_journal(old, new).collect())
+
+
+@pytest.mark.parametrize("rows_per_task", [500_000, 30])
+def test_an_id_with_very_many_rows_is_merged_alike(spark, monkeypatch, rows_per_task):
+    monkeypatch.setattr(journal_store, "ROWS_PER_TASK", rows_per_task)
+    layers = Layers.fresh(spark, "crowded")
+    ensure_layers(spark, layers)
+    old = entries(spark, 90, "2024-02-01")
+    old = old.unionAll(old.withColumns({"amount": F.col("journal_entry_id") + 0.5, "journal_entry_id": F.lit(7).cast("long")}))
+    new = entries(spark, 40, "2024-03-01", "2.5D").where("journal_entry_id <> 7")
+    overwrite_table(spark, old, layers.bronze, "journal_entry")
+    for changes in (new.limit(0), new, new):
+        journal_store.merge_into_store(spark, changes, layers.bronze)
+        assert_same_bags(read_table(spark, layers.bronze, "journal_entry").select(*MERGED_COLUMNS).collect(),
+                         merge_journal(old, changes if changes is new else new.limit(0)).collect())
