@@ -204,13 +204,18 @@ def changed_dates(before: DataFrame, after: DataFrame, columns=tuple(JOURNAL_COL
                   date_column: str = "journal_date") -> DataFrame:
     """Dates of the rows whose multiplicity differs between two versions of the facts.
 
-    Both sides are tagged +1 / -1 and summed per distinct row in one
-    pre-aggregated shuffle; a non-zero sum marks a row added or removed.
+    Both sides are summed per date, so only sums are shuffled: the number of rows and
+    the halves of two 64-bit hashes of each row.  A change leaves all five alike about
+    once in 2 ** 128 dates.
     """
-    signed = (before.select(*columns, F.lit(1).alias("__sign"))
-              .unionByName(after.select(*columns, F.lit(-1).alias("__sign"))))
-    return (signed.groupBy(*columns).agg(F.sum("__sign").alias("__net"))
-            .where(F.col("__net") != 0).select(date_column).distinct())
+    held = [part for c in columns for part in (F.col(c), F.col(c).isNull())]
+    hashes = [F.xxhash64(F.lit(seed), *held) for seed in (1, 2)]
+    parts = {"rows": F.lit(1), **{f"part_{i}{half}": value for i, h in enumerate(hashes) for half, value in (
+        ("a", F.shiftright(h, 32)), ("b", h.bitwiseAND(F.lit(0xFFFFFFFF))))}}
+    signed = (before.select(date_column, *[value.alias(name) for name, value in parts.items()])
+              .unionByName(after.select(date_column, *[(-value).alias(name) for name, value in parts.items()])))
+    return (signed.groupBy(date_column).agg(*[F.sum(name).alias(name) for name in parts])
+            .where(" OR ".join(f"{name} <> 0" for name in parts)).select(date_column))
 
 
 def _restrict(df: DataFrame, keys: DataFrame, key: str, how: str) -> DataFrame:

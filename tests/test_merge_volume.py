@@ -36,6 +36,18 @@ def test_a_merge_moves_each_row_once(spark):
     assert_same_bags(merged.collect(), merge_journal(old, new).collect())
 
 
+def test_changed_dates_are_found_by_sums(spark):
+    old = entries(spark, 90, "2024-02-01")
+    new = old.withColumn("description", F.when(F.col("journal_entry_id") == 12, "late"))
+    found = changed_dates(old.unionAll(old.where("journal_entry_id = 4")), new)
+    moved = exchanges(found)
+    assert len(moved) == 1 and "hashpartitioning(journal_date" in moved[0]
+    assert sorted(r[0] for r in found.collect()) == [dt.date(2024, 1, 4), dt.date(2024, 1, 5)]
+    swapped = old.withColumns({"posting_type_id": F.lit(None).cast("long"), "cost_centre_id": F.lit(1).cast("long")})
+    other = old.withColumns({"posting_type_id": F.lit(1).cast("long"), "cost_centre_id": F.lit(None).cast("long")})
+    assert changed_dates(swapped, other).count() == 9 and changed_dates(old, old).isEmpty()
+
+
 @pytest.mark.parametrize("rows_per_task", [500_000, 30])
 def test_an_id_with_very_many_rows_is_merged_alike(spark, monkeypatch, rows_per_task):
     monkeypatch.setattr(journal_store, "ROWS_PER_TASK", rows_per_task)
