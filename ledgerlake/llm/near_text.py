@@ -61,11 +61,13 @@ def _digests(sets: list[np.ndarray]) -> pa.Array:
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sets = list(shingle_sets(batch.column("text")))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("id"), batch.column("text_key"), _digests(sets), pa.array([len(s) for s in sets], pa.int64()),
-             _lists([np.sort(s.view(np.uint64))[:SKETCH].view(np.int64) for s in sets])],
-            ["id", "text_key", "node", "n", "sketch"])
+        for at in range(0, len(batch), 1000):
+            rows = batch.slice(at, 1000)
+            sets = list(shingle_sets(rows.column("text")))
+            yield pa.RecordBatch.from_arrays(
+                [rows.column("id"), rows.column("text_key"), _digests(sets), pa.array([len(s) for s in sets], pa.int64()),
+                 _lists([np.sort(s.view(np.uint64))[:SKETCH].view(np.int64) for s in sets])],
+                ["id", "text_key", "node", "n", "sketch"])
 
 
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
