@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import re
 
+import pyarrow as pa
+
 from ledgerlake.llm import jobs, near_text
 from ledgerlake.llm.components import components
 from tests.conftest import data_dir
@@ -89,3 +91,11 @@ def test_a_row_without_id_links_two_others(spark):
     rows = [(1, " ".join(words)), (None, " ".join(begun)), (2, " ".join(both))]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert {(r.doc_id, r.component_id) for r in near_text.near_duplicates(docs).collect()} == {(1, 1), (None, 1), (2, 1)}
+
+
+def test_few_documents_are_sketched_at_a_time():
+    n = 2500
+    batch = pa.RecordBatch.from_pydict({"id": range(n), "text_key": range(n), "text": [f"a b c d e f {i}" for i in range(n)]})
+    parts = list(near_text._sketches(iter([batch])))
+    assert max(map(len, parts)) <= 1000
+    assert [i for part in parts for i in part.column("id").to_pylist()] == list(range(n))
